@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 INT64_MAX_TEXT = "9223372036854775807"
 INT64_MIN_TEXT = "-9223372036854775808"
 
-# Integer text accepted as an epoch-milliseconds value: optional sign, digits.
-STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Integer text accepted as an epoch-milliseconds value: optional sign, then
+# digits, and nothing else.  ``\z`` anchors at the very end of the text; a
+# plain ``$`` would also accept a trailing line break such as ``\r``.
+STRICT_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A comma followed by anything but a comma: a second non-empty field exists.
 SECOND_FIELD_PATTERN = r",[^,]"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Text shape of entry times in score records (24-hour clock).
 ENTRY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The same shape as a strict pattern; anything else is not a date-time.
-ENTRY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ENTRY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Rendering of report times, to the millisecond.
 MILLIS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # Rendering of a time of day.

@@ -7,6 +7,7 @@ and never fall back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Falls back to the folder set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set, so no job silently writes state to a
-    machine-local folder.
+    On a cluster it raises when neither is set, so no job silently writes
+    state to a machine-local folder.  Only a ``local`` master, where the
+    driver and every task share one machine, gets a fresh temporary folder,
+    which is then registered as the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -47,6 +50,10 @@ def shared_root(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tumbleweed-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; streaming jobs need a shared folder "
         "for checkpoints and outputs"

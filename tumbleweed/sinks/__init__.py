@@ -1,0 +1 @@
+"""Sinks: idempotent micro-batch folders, exactly-once callbacks, text files."""

@@ -1,0 +1,57 @@
+"""End-of-input flushing for event-time windows in append mode.
+
+Spark emits an appended window only once the watermark passes its end, and
+the watermark moves only with new rows, so the last windows of a finished
+input would stay open forever.  ``EndOfInput`` adds a control stream, a
+folder the job owns, to the data stream before the watermark is applied.
+When the input has ended, ``signal`` writes one marker row whose event time
+lies at the end of the representable range; the next run of the query moves
+the watermark there and closes every open window.  The marker's own window
+can never close (its end is beyond any watermark), so it never reaches the
+output.  After a flush the query's watermark is final: the checkpoint is
+not meant to take more input.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Event time of the marker row: the first instant of the year 9999.
+MARKER_TIME = dt.datetime(9999, 1, 1)
+
+
+class EndOfInput:
+    """A marker stream of ``schema`` living in ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType,
+                 time_column: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.schema = schema
+        self.time_column = time_column
+        # An empty file gives the stream a folder to watch from the start.
+        spark.createDataFrame([], schema).write.mode("append").parquet(self.folder)
+
+    def stream(self) -> DataFrame:
+        """The control stream, to be unioned with the data stream."""
+        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+
+    def attach(self, data: DataFrame) -> DataFrame:
+        """``data`` with the control stream added (columns by name)."""
+        return data.unionByName(self.stream().select(*data.columns))
+
+    def signal(self) -> None:
+        """Write the marker row: every column null but the event time."""
+        row = {f.name: None for f in self.schema.fields}
+        row[self.time_column] = MARKER_TIME
+        marker = self.spark.createDataFrame([row], self.schema)
+        marker.write.mode("append").parquet(self.folder)
+
+
+def before_marker(df: DataFrame, time_column: str) -> DataFrame:
+    """Rows of an output whose event time lies before the marker's."""
+    return df.filter(F.col(time_column) < F.lit(MARKER_TIME))
