@@ -253,3 +253,29 @@ BY_REPORT = {
     "click_counts_delimited": CLICK_COUNTS_DELIMITED,
     "window_report_text": WINDOW_REPORT_TEXT,
 }
+
+# Jobs and stream forms whose final output is exactly a batch report.
+CLICK_FEED_JOB = f"""
+WITH {_CLICKS}
+SELECT line_id, "user", cTime, url FROM clicks"""
+
+CLICK_FEED_DELIMITED = f"""
+WITH {_CLICKS}
+SELECT line_id, "user" || '|' || strftime(cTime AT TIME ZONE 'UTC', '%H:%M:%S') || '|' || url
+       AS line FROM clicks"""
+
+BY_JOB = {
+    "score_totals_job": SCORE_TOTALS,
+    "score_totals_upsert": SCORE_TOTALS,
+    "live_score_totals_job": SCORE_CHANGELOG,
+    "changelog_custom_sink": SCORE_CHANGELOG,
+    "click_feed_job": CLICK_FEED_JOB,
+    "click_feed_delimited": CLICK_FEED_DELIMITED,
+    "click_counts_sql": CLICK_COUNTS,
+    "edit_totals_job": EDIT_TOTALS,
+    "stream_click_feed": PARSE_CLICK_LINES,
+    "stream_edit_totals": EDIT_TOTALS,
+    "stream_score_totals": SCORE_TOTALS,
+    "stream_running_url_counts": RUNNING_URL_COUNTS,
+    "stream_rejected_keyed_lines": REJECTED_KEYED_LINES,
+}
