@@ -25,8 +25,9 @@ module computes the same values as a classic two-level parallel scan:
 The block count follows the data size, capped by ``max_blocks``, so the
 plan has one wide shuffle of the rows (on key and block) plus shuffles of
 block-sized summaries, and never a single-partition exchange of raw rows.
-Equal order values are processed in an arbitrary but fixed order; callers
-use this only where such rows are interchangeable copies.
+Rows with equal order values share a block and are taken in an arbitrary
+order; callers use this only where such rows are identical copies, whose
+results are then the same whichever copy comes first.
 """
 
 from __future__ import annotations
@@ -141,20 +142,13 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
         work = work.withColumn(f"_kn{i}", F.col(k).isNull())
         kcols += [f"_kv{i}", f"_kn{i}"]
 
-    # Tie-break for equal order values; fixed by the input split layout.
-    work = work.withColumn("_tb", F.monotonically_increasing_id())
     if dtypes[order] in ("double", "float"):
         raise TypeError("order column must be integral")
-    order_key = F.col(order).cast("double") + F.pmod(F.col("_tb"), F.lit(1024)) / F.lit(2048.0)
-    work = work.withColumn("_od", order_key)
+    work = work.withColumn("_od", F.col(order).cast("double"))
 
-    if bounds_source is None:
-        n, bounds = _block_bounds(work, F.col("_od"), max_blocks, min_block_rows)
-    else:
-        src = bounds_source.select(
-            (F.col(order).cast("double")
-             + F.pmod(F.monotonically_increasing_id(), F.lit(1024)) / F.lit(2048.0)).alias("_od"))
-        n, bounds = _block_bounds(src, F.col("_od"), max_blocks, min_block_rows)
+    source = work if bounds_source is None else bounds_source.select(
+        F.col(order).cast("double").alias("_od"))
+    n, bounds = _block_bounds(source, F.col("_od"), max_blocks, min_block_rows)
     if bounds:
         work = Bucketizer(
             splits=[-math.inf, *bounds, math.inf], inputCol="_od", outputCol="_bd"
@@ -176,7 +170,7 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
         work = work.drop("_hot")
 
     part = [*kcols, "_bd"]
-    in_block = Window.partitionBy(*part).orderBy(order, "_tb").rowsBetween(
+    in_block = Window.partitionBy(*part).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
     cols = []
     for m in measures:
