@@ -94,3 +94,35 @@ def test_entry_times_strict(spark):
     assert got == [B] + [None] * 8
     shanghai = df.select(entry_time_ms("t", "Asia/Shanghai").alias("ms")).first().ms
     assert shanghai == B - 8 * 3600 * 1000
+
+
+def test_window_functions_see_whole_windows(spark):
+    import pandas as pd
+
+    from tumbleweed.operators.windows import apply_window_batches, apply_window_function
+    # Made-up kept events: a busy key over two windows plus a quiet one.
+    rows = [("a", 5000, t) for t in range(0, 5000, 7)] + \
+           [("a", 10000, t) for t in range(5000, 10000, 11)] + [("b", 5000, 42), ("b", 5000, 42)]
+    kept = spark.createDataFrame(rows, "key string, w_end long, ts_ms long")
+    expected = pd.DataFrame(rows, columns=["key", "w_end", "ts_ms"]).groupby(
+        ["key", "w_end"]).ts_ms.agg(["size", "min", "max"]).reset_index()
+    want = {(r.key, r.w_end): (r["size"], r["min"], r["max"]) for _, r in expected.iterrows()}
+
+    def per_batch(pdf):
+        g = pdf.groupby(["key", "w_start", "w_end"], sort=False)
+        out = g.ts_ms.agg(n="size", lo="min", hi="max").reset_index()
+        return out[["key", "w_end", "n", "lo", "hi"]]
+
+    schema = "key string, w_end long, n long, lo long, hi long"
+    for partitions in (1, 3):
+        got = apply_window_batches(kept, per_batch, schema, partitions=partitions).collect()
+        assert {(r.key, r.w_end): (r.n, r.lo, r.hi) for r in got} == want
+
+    def per_window(group, pdf):
+        key, w_start, w_end = group
+        assert w_end - w_start == 5000 and (pdf["key"] == key).all()
+        return pd.DataFrame({"key": [key], "w_end": [w_end], "n": [len(pdf)],
+                             "lo": [pdf.ts_ms.min()], "hi": [pdf.ts_ms.max()]})
+
+    got = apply_window_function(kept, per_window, schema, partitions=2).collect()
+    assert {(r.key, r.w_end): (r.n, r.lo, r.hi) for r in got} == want

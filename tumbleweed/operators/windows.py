@@ -192,16 +192,69 @@ def late_row_report(labelled: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
+def apply_window_batches(kept: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                         schema: T.StructType | str, key: str = "key",
+                         window_ms: int = SUMMARY_WINDOW_MS, order: str | None = None,
+                         partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` over batches of complete windows; it may emit any rows.
+
+    ``fn`` receives a pandas DataFrame holding one or more whole windows
+    (columns of ``kept`` plus ``w_start``), sorted by key, window and then
+    ``order``, and never a part of a window; it returns a pandas DataFrame
+    of ``schema``.  Handing over many windows per call lets ``fn`` work
+    vectorised (for example with a pandas ``groupby``) instead of paying
+    per-window overhead.
+
+    Rows are hash-partitioned by key and window into an explicit number of
+    partitions (the session's shuffle partitions by default), so a busy
+    key's windows spread over tasks and the Python work keeps its
+    parallelism; each worker walks its sorted Arrow batches and carries a
+    window cut by a batch boundary over to the next call.  One window is
+    never split, as a whole-window function requires; prefer the algebraic
+    operators above when a single window can be huge.
+    """
+    rows = kept.withColumn("w_start", F.col("w_end") - F.lit(window_ms))
+    groups = [key, "w_start", "w_end"]
+    n = partitions or int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, *groups).sortWithinPartitions(
+        *groups, *([order] if order else []))
+
+    def run(batches):
+        # Runs in the Python workers.
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf[groups].iloc[-1]
+            tail = (pdf[groups] == last).all(axis=1).to_numpy()
+            cut = int(tail.argmax())
+            carry = pdf.iloc[cut:].reset_index(drop=True)
+            if cut:
+                yield fn(pdf.iloc[:cut].reset_index(drop=True))
+        if carry is not None and not carry.empty:
+            yield fn(carry)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def apply_window_function(kept: DataFrame, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
                           schema: T.StructType | str, key: str = "key",
-                          window_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
-    """Run ``fn`` over all rows of each key's window; it may emit any rows.
-
-    ``fn`` receives the grouping values ``(key, w_start, w_end)`` and the
-    window's rows as a pandas DataFrame, like a whole-window function.  The
-    rows of one window are held in one Python worker, so this suits windows
-    of bounded size; prefer the algebraic operators above for hot keys.
+                          window_ms: int = SUMMARY_WINDOW_MS,
+                          partitions: int | None = None) -> DataFrame:
+    """Run ``fn(group, rows)`` once per key and window; it may emit any rows.
+
+    ``group`` is ``(key, w_start, w_end)`` and ``rows`` that window's rows,
+    like a whole-window function.  Built on ``apply_window_batches``; each
+    call costs some pandas overhead, so prefer the batch form for many small
+    windows.
     """
-    grouped = kept.withColumn("w_start", F.col("w_end") - F.lit(window_ms))
-    return grouped.groupBy(key, "w_start", "w_end").applyInPandas(
-        lambda k, pdf: fn(k, pdf), schema)
+    groups = [key, "w_start", "w_end"]
+
+    def per_window(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [fn(group, rows.reset_index(drop=True))
+                 for group, rows in pdf.groupby(groups, sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True)
+
+    return apply_window_batches(kept, per_window, schema, key, window_ms, None, partitions)

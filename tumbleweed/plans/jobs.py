@@ -10,6 +10,7 @@ is taken under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +63,7 @@ def merged_hours(spark: SparkSession, ledger: str) -> list[int]:
     """Hours (epoch ms) already merged, from the ledger: one row per hour."""
     try:
         rows = spark.read.parquet(ledger).select("hour_ms").distinct().collect()
-    except Exception:
+    except AnalysisException:
         return []
     return sorted(r.hour_ms for r in rows)
 
@@ -91,31 +92,31 @@ def merge_increment(current: DataFrame | None, increment: DataFrame) -> DataFram
 def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fold hourly increments of score records into a totals table by upsert.
 
-    The records are aggregated once into per-hour, per-name sums (written
-    under ``<out>/increments``, partitioned by hour).  Hours are then merged
-    in order; each merge writes a new version of the totals table and then
-    records the hour in ``<out>/ledger``.  An hour found in the ledger is
+    Increments are the records of one UTC hour of arrival.  The hours with
+    records (one small aggregate over the arrival column) that are not yet
+    in the ledger (``<out>/ledger``) are pending.  Their per-name sums are
+    computed in one aggregate over the records of those hours and upserted into
+    the current totals by name, as one merge: adding increments commutes,
+    so merging the pending hours in order one by one gives the same table,
+    and a job run every hour has exactly one pending hour.  The merge writes
+    a new version of the totals table, and only then are the merged hours
+    recorded in the ledger, one row each.  Hours already in the ledger are
     skipped, so re-running the job, or resuming it after a failure, changes
     nothing already merged.  Returns the current totals.
     """
     out = out or fresh_folder(spark, "score_totals_upsert")
-    scores = tables.score_events(spark, folder)
-    increments = f"{out}/increments"
+    scores = tables.score_events(spark, folder).withColumn("hour_ms", _hour_ms("arrival_ts"))
     ledger = f"{out}/ledger"
     done = set(merged_hours(spark, ledger))
-    (scores.groupBy(_hour_ms("arrival_ts").alias("hour_ms"), "name")
-     .agg(F.sum(F.col("score").cast("bigint")).alias("sumNum"))
-     .write.mode("overwrite").partitionBy("hour_ms").parquet(increments))
-    hourly = spark.read.parquet(increments)
-    hours = sorted(r.hour_ms for r in hourly.select("hour_ms").distinct().collect())
+    hours = sorted(r.hour_ms for r in scores.select("hour_ms").distinct().collect())
+    pending = [h for h in hours if h not in done]
     current = _current_totals(spark, out, ledger)
-    for hour in hours:
-        if hour in done:
-            continue
-        increment = hourly.filter(F.col("hour_ms") == hour).select("name", "sumNum")
-        version = f"{out}/totals/hour_ms={hour}"
+    if pending:
+        increment = (scores.filter(F.col("hour_ms").isin(pending))
+                     .groupBy("name").agg(F.sum(F.col("score").cast("bigint")).alias("sumNum")))
+        version = f"{out}/totals/hour_ms={pending[-1]}"
         merge_increment(current, increment).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(hour, version)], "hour_ms long, version string") \
+        spark.createDataFrame([(h, version) for h in pending], "hour_ms long, version string") \
             .write.mode("append").parquet(ledger)
         current = spark.read.schema(TOTALS).parquet(version)
     if current is None:
@@ -124,10 +125,11 @@ def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None
 
 
 def _current_totals(spark: SparkSession, out: str, ledger: str) -> DataFrame | None:
-    hours = merged_hours(spark, ledger)
-    if not hours:
+    try:
+        rows = spark.read.parquet(ledger).orderBy(F.col("hour_ms").desc()).limit(1).collect()
+    except AnalysisException:
         return None
-    return spark.read.schema(TOTALS).parquet(f"{out}/totals/hour_ms={hours[-1]}")
+    return spark.read.schema(TOTALS).parquet(rows[0].version) if rows else None
 
 
 def click_feed_delimited(spark: SparkSession, folder: str, out: str | None = None,

@@ -220,26 +220,25 @@ def window_report_text(spark: SparkSession, folder: str,
 def custom_window_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A whole-window function over each key's 5 s window of kept events.
 
-    The function sorts the window's times and reports their number, the
-    first and last, and the median gap between consecutive events, as a
-    caller-written window function would.
+    The function sees every kept event time of a window and reports their
+    number, the first and last, and the median gap between consecutive
+    events, which no algebraic aggregate gives.  It is written against
+    batches of complete windows, so pandas does the per-window work in bulk.
     """
-    import numpy as np
     import pandas as pd
 
-    def summarise(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        key, w_start, w_end = group
-        times = np.sort(pdf["ts_ms"].to_numpy())
-        gaps = np.diff(times)
-        return pd.DataFrame({
-            "key": [key], "w_start": [w_start], "w_end": [w_end],
-            "n": [len(times)], "first_ms": [int(times[0])], "last_ms": [int(times[-1])],
-            "median_gap_ms": [float(np.median(gaps)) if len(gaps) else None],
-        })
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        gaps = pdf["ts_ms"].diff()
+        first_in_window = pdf[["key", "w_start"]].ne(pdf[["key", "w_start"]].shift()).any(axis=1)
+        pdf = pdf.assign(gap=gaps.where(~first_in_window))
+        grouped = pdf.groupby(["key", "w_start", "w_end"], sort=False, dropna=False)
+        out = grouped.agg(n=("ts_ms", "size"), first_ms=("ts_ms", "min"),
+                          last_ms=("ts_ms", "max"), median_gap_ms=("gap", "median"))
+        return out.reset_index()
 
     kept = late_labels(tables.keyed_events(spark, folder), windows.SUMMARY_DELAY_MS,
                        windows.SUMMARY_WINDOW_MS).filter(F.col("status") == "on_time")
-    return windows.apply_window_function(
+    return windows.apply_window_batches(
         kept.select("key", "w_end", "ts_ms"), summarise,
         "key string, w_start bigint, w_end bigint, n long, first_ms long, last_ms long, "
-        "median_gap_ms double")
+        "median_gap_ms double", order="ts_ms")
