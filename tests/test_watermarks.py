@@ -96,3 +96,28 @@ def test_prefix_scan_matches_brute_force(spark, keys):
         expected.setdefault((o, k if keys else None), []).append(want[pos])
     assert {k: sorted(v, key=str) for k, v in result.items()} == \
         {k: sorted(v, key=str) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("keys", [(), ("key",)])
+def test_prefix_scan_of_copies_spreads_a_huge_copy_group(spark, keys):
+    from tumbleweed.operators.scan import ordered_prefix_of_copies
+
+    rng = random.Random(11)
+    base = [(o, rng.choice(["a", "b", None]), rng.randrange(-9, 9)) for o in range(300)]
+    # Order value 150 is re-sent 900 times: the largest group by far.
+    rows = [r for r in base for _ in range(900 if r[0] == 150 else rng.choice([1, 1, 2, 3]))]
+    df = spark.createDataFrame(rows, "ord long, key string, v long").repartition(4)
+    got = ordered_prefix_of_copies(
+        df, "ord", [Measure("s", "sum", "v"), Measure("n", "count"), Measure("m", "max", "v")],
+        keys=keys, max_blocks=8, min_block_rows=40, chunk=64)
+    assert got.count() == len(rows)
+    result = {}
+    for r in got.collect():
+        result.setdefault((r.ord, r.key if keys else None), []).append(
+            (r.s_before, r.n_before, r.m_before))
+    expected = {}
+    want = _brute(rows, keys)
+    for pos, (o, k, v) in enumerate(rows):
+        expected.setdefault((o, k if keys else None), []).append(want[pos])
+    assert {k: sorted(v, key=str) for k, v in result.items()} == \
+        {k: sorted(v, key=str) for k, v in expected.items()}

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbleweed.operators.scan import Measure, ordered_prefix
+from tumbleweed.operators.scan import Measure, ordered_prefix, ordered_prefix_of_copies
 
 
 def _emit(seq, flag, key, value):
@@ -49,14 +49,15 @@ def running_sum_changelog(df: DataFrame, key: str = "name", value: str = "score"
 
 
 def running_count_changelog(df: DataFrame, key: str = "user", order: str = "line_id",
-                            out_value: str = "cnt") -> DataFrame:
+                            out_value: str = "cnt", copies: bool = False) -> DataFrame:
     """Changelog of the running row count per key, every row a change.
 
     The k-th row of a key adds ``k`` and, when ``k > 1``, retracts ``k - 1``.
-    Rows with equal ``order`` (re-sent copies) each count.
+    Rows with equal ``order`` (re-sent copies) each count; pass
+    ``copies=True`` when such copies can be many.
     """
-    scanned = ordered_prefix(df.select(order, key), order, [Measure("n", "count")],
-                             keys=(key,))
+    scan = ordered_prefix_of_copies if copies else ordered_prefix
+    scanned = scan(df.select(order, key), order, [Measure("n", "count")], keys=(key,))
     seq, k = F.col(order), F.col(key)
     n = F.col("n_before") + F.lit(1)
     changes = F.when(

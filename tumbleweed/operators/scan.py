@@ -46,6 +46,9 @@ KINDS = ("sum", "count", "max", "min")
 
 # Rows per block below which splitting into more blocks is not worth it.
 DEFAULT_MIN_BLOCK_ROWS = 8_192
+# Copies of one row expanded by one task at most; larger groups are cut
+# into chunks of this size and spread over tasks first.
+DEFAULT_COPY_CHUNK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,8 @@ def _block_bounds(df: DataFrame, order_key: Column, max_blocks: int,
     fractions = [i / max_blocks for i in range(1, max_blocks)]
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(order_key, fractions, 10_000).alias("q"),
+        # Rank error is about rows / accuracy; keep it well under a block.
+        F.percentile_approx(order_key, fractions, max(10_000, 16 * max_blocks)).alias("q"),
     ).first()
     n, quantiles = row["n"], row["q"] or []
     blocks = max(1, min(max_blocks, math.ceil(n / max(1, min_block_rows))))
@@ -211,3 +215,67 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
             _merge(m.kind, F.col(f"_pb_{m.name}"), F.col(f"_ib_{m.name}")),
         )
     return out.select(*df.columns, *[f"{m.name}_before" for m in measures])
+
+
+def ordered_prefix_of_copies(df: DataFrame, order: str, measures: list[Measure],
+                             keys: tuple[str, ...] = (), max_blocks: int | None = None,
+                             min_block_rows: int = DEFAULT_MIN_BLOCK_ROWS,
+                             chunk: int = DEFAULT_COPY_CHUNK) -> DataFrame:
+    """``ordered_prefix`` for inputs where rows may repeat as exact copies.
+
+    Rows sharing an order value must be exact copies (re-sent rows), as for
+    ``ordered_prefix``.  Copies are indistinguishable, so no
+    layout-independent tie-break can spread them over blocks.  Instead
+    they are first collapsed, by their order value, to one row with a
+    multiplicity ``m`` (an aggregate on one integer key, combined
+    map-side), the scan
+    runs over the distinct rows with weighted measures, and each row is
+    expanded back into its ``m`` copies, copy ``i`` seeing the ``i``
+    copies before it.  A group of more than ``chunk`` copies is cut into
+    chunks that are spread over tasks before they are expanded, so even a
+    group holding a large share of all rows never lands whole on one task.
+    Returns every input row, copies included, with ``<name>_before``.
+    """
+    cols = df.columns
+    counted = df.groupBy(order).agg(
+        *[F.first(c).alias(c) for c in cols if c != order],
+        F.count(F.lit(1)).alias("_m")).select(*cols, "_m")
+    weighted = []
+    for m in measures:
+        if m.kind == "count":
+            weighted.append(Measure(m.name, "sum", "_m"))
+        elif m.kind == "sum":
+            counted = counted.withColumn(f"_w_{m.name}", F.col(m.value) * F.col("_m"))
+            weighted.append(Measure(m.name, "sum", f"_w_{m.name}"))
+        else:
+            weighted.append(m)
+    scanned = ordered_prefix(counted, order, weighted, keys, max_blocks, min_block_rows)
+    scanned = scanned.select(*cols, "_m", *[f"{m.name}_before" for m in measures])
+
+    n_parts = shuffle_partitions(df.sparkSession)
+    big = (scanned.filter(F.col("_m") > chunk)
+           .withColumn("_c", F.explode(F.sequence(F.lit(0), ((F.col("_m") - 1) / chunk)
+                                                   .cast("long"))))
+           .repartition(n_parts)
+           .withColumn("_i", F.explode(F.sequence(
+               F.col("_c") * chunk, F.least((F.col("_c") + 1) * chunk, F.col("_m")) - 1)))
+           .drop("_c"))
+    small = (scanned.filter(F.col("_m") <= chunk)
+             .withColumn("_i", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                    F.col("_m") - 1))))
+    copies = small.unionByName(big)
+
+    i = F.col("_i")
+    out = []
+    for m in measures:
+        before = F.col(f"{m.name}_before")
+        if m.kind == "count":
+            value = F.coalesce(before, F.lit(0)) + i
+        elif m.kind == "sum":
+            value = F.when(i == 0, before).otherwise(
+                F.coalesce(before, F.lit(0)) + F.col(m.value) * i)
+        else:
+            pick = F.greatest if m.kind == "max" else F.least
+            value = F.when(i == 0, before).otherwise(pick(before, F.col(m.value)))
+        out.append(value.alias(f"{m.name}_before"))
+    return copies.select(*cols, *out)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tumbleweed.functions.times import window_end
-from tumbleweed.operators.scan import Measure, ordered_prefix
+from tumbleweed.operators.scan import Measure, ordered_prefix, ordered_prefix_of_copies
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -29,17 +29,18 @@ DROPPED = "dropped"
 
 def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
                     order: str = "line_id", time: str = "ts_ms",
-                    max_blocks: int | None = None) -> DataFrame:
+                    max_blocks: int | None = None, copies: bool = False) -> DataFrame:
     """Add ``w_end, max_ms, wm_before, wm_after`` to every event row.
 
     ``max_ms`` is the largest time of this and all earlier rows (at least
     0); ``wm_before`` is the watermark just before the row and ``wm_after``
     just after it.  Rows sharing an order value are treated as adjacent
-    copies: a later copy sees the earlier one.
+    copies: a later copy sees the earlier one.  Pass ``copies=True`` when
+    rows may repeat as exact copies, so a large group of copies is spread
+    over tasks (see ``scan.ordered_prefix_of_copies``).
     """
-    scanned = ordered_prefix(
-        events, order, [Measure("_seen", "max", time)], max_blocks=max_blocks
-    )
+    scan = ordered_prefix_of_copies if copies else ordered_prefix
+    scanned = scan(events, order, [Measure("_seen", "max", time)], max_blocks=max_blocks)
     delay = F.lit(delay_ms).cast("bigint")
     zero = F.lit(0).cast("bigint")
     before = F.greatest(zero, F.coalesce(F.col("_seen_before"), zero))
@@ -63,9 +64,9 @@ def lateness_status(wm_before: str, w_end: str, lateness_ms: int = 0) -> F.Colum
 
 def late_labels(events: DataFrame, delay_ms: int, window_ms: int,
                 lateness_ms: int = 0, order: str = "line_id", time: str = "ts_ms",
-                max_blocks: int | None = None) -> DataFrame:
+                max_blocks: int | None = None, copies: bool = False) -> DataFrame:
     """Every event with ``w_end``, ``wm_before`` and its ``status``."""
-    traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks)
+    traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies)
     return traced.withColumn("status", lateness_status("wm_before", "w_end", lateness_ms))
 
 

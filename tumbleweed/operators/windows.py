@@ -35,12 +35,14 @@ EDIT_WINDOW_MS = 5_000
 
 def tumbling_counts(events: DataFrame, key: str = "user", value: str = "url",
                     delay_ms: int = CLICK_DELAY_MS, window_ms: int = CLICK_WINDOW_MS,
-                    order: str = "line_id", time: str = "ts_ms") -> DataFrame:
+                    order: str = "line_id", time: str = "ts_ms",
+                    copies: bool = False) -> DataFrame:
     """Non-null ``value`` per key per event-time window: ``key, endT, cnt``.
 
-    Rows the disorder bound drops do not count; every kept copy does.
+    Rows the disorder bound drops do not count; every kept copy does.  Pass
+    ``copies=True`` when rows may repeat as exact copies.
     """
-    kept = late_labels(events, delay_ms, window_ms, 0, order, time).filter(
+    kept = late_labels(events, delay_ms, window_ms, 0, order, time, copies=copies).filter(
         F.col("status") == ON_TIME)
     return (
         kept.groupBy(key, "w_end")

@@ -163,7 +163,7 @@ def register_clicks_view(clicks: DataFrame, name: str = "clicks") -> None:
         labelled = late_labels(
             clicks.select("line_id", "user", "cTime", "url",
                           F.unix_millis("cTime").alias("ts_ms")),
-            CLICK_DELAY_MS, CLICK_WINDOW_MS)
+            CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
         rows = labelled.filter(F.col("status") == ON_TIME).select(
             "user", "cTime", "url", F.col("cTime").alias("rowtime"))
     rows.createOrReplaceTempView(name)

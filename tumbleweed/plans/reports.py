@@ -51,7 +51,7 @@ def score_changelog_values(spark: SparkSession, folder: str) -> DataFrame:
 def running_url_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Retraction changelog of each user's running click count."""
     return cl.running_count_changelog(
-        parsing.parse_click_lines(tables.click_lines(spark, folder)))
+        parsing.parse_click_lines(tables.click_lines(spark, folder)), copies=True)
 
 
 def totals_upsert_from_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def normalise_entered_times(spark: SparkSession, folder: str,
 
 def click_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per user per 60 s click-time window, 1 s disorder bound."""
-    return windows.tumbling_counts(tables.clicks(spark, folder))
+    return windows.tumbling_counts(tables.clicks(spark, folder), copies=True)
 
 
 def window_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +121,7 @@ def edit_totals_event_time(spark: SparkSession, folder: str) -> DataFrame:
 def click_watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per click in arrival order: time, window end, maximum, watermarks."""
     traced = watermark_trace(tables.clicks(spark, folder), windows.CLICK_DELAY_MS,
-                             windows.CLICK_WINDOW_MS)
+                             windows.CLICK_WINDOW_MS, copies=True)
     return traced.select("line_id", "user", "ts_ms", "w_end", "max_ms",
                          "wm_before", "wm_after")
 
@@ -129,7 +129,7 @@ def click_watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
 def click_late_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each click labelled on time or dropped under the 1 s bound."""
     labelled = late_labels(tables.clicks(spark, folder), windows.CLICK_DELAY_MS,
-                           windows.CLICK_WINDOW_MS)
+                           windows.CLICK_WINDOW_MS, copies=True)
     return labelled.select("line_id", "user", "ts_ms", "w_end", "status")
 
 
