@@ -55,7 +55,7 @@ def test_changelog_survives_restarts(spark, sf_small, scratch_dir):
     expected = reports.score_changelog(spark, sf_small)
     assert _same(got, expected)
     assert got.groupBy("seq", "is_add").count().filter("count > 1").count() == 0
-    lines = spark.read.parquet(f"{out}/lines").drop("batch_id")
+    lines = spark.read.parquet(f"{out}/changelog").select("seq", "is_add", "line")
     assert _same(lines, reports.changelog_report_lines(spark, sf_small))
 
 

@@ -93,15 +93,19 @@ def stream_click_feed(spark: SparkSession, folder: str, out: str | None = None,
 
 def click_counts_query(spark: SparkSession, folder: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the windowed click count to end of input; returns its output."""
+    """Run the windowed click count to end of input; returns its output.
+
+    Bad lines go to ``<out>/quarantine`` through a second query on the same
+    source, running alongside the count.
+    """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     end = EndOfInput(spark, f"{out}/end", CLICK_MARKER, "cTime")
     counts = so.windowed_counts(parsing.parse_click_lines(lines), end, CLICK_DELAY_MS,
                                 CLICK_WINDOW_MS)
     quarantine = file_sink(parsing.rejected_click_lines(lines), f"{out}/quarantine",
-                           f"{out}/checkpoint-quarantine")
-    run_available(quarantine)
+                           f"{out}/checkpoint-quarantine").trigger(availableNow=True).start()
     run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end)
+    quarantine.awaitTermination()
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -206,23 +210,28 @@ def stream_lateness_firings(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- changelog
 
 def changelog_query(spark: SparkSession, folder: str, out: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The live totals changelog as a stream, with its outputs per batch.
-
-    Writes ``changelog`` (``seq, is_add, name, sumNum``), ``values`` (the
-    same rows without the flag) and ``lines`` (each change as text) under
-    ``out``; the state lives in ``out/checkpoint``.
+                    max_files_per_trigger: int | None = None,
+                    with_values: bool = False) -> DataFrame:
+    """The live totals changelog as a stream, written per micro-batch.
+
+    ``<out>/changelog`` receives ``seq, is_add, name, sumNum`` and ``line``,
+    the change printed as text (``UserResult{name='n', sumNum=t}``, flag
+    not shown).  With ``with_values`` the same rows without the flag also
+    go to ``<out>/values``.  The state lives in ``<out>/checkpoint``.
+    Returns the changelog rows written so far.
     """
     scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
-    changes = so.running_sum_changelog(scores)
-    writer = split_batch_writer({
-        "changelog": (f"{out}/changelog", lambda b: b),
-        "values": (f"{out}/values", lambda b: b.drop("is_add")),
-        "lines": (f"{out}/lines", lambda b: b.select(
-            "seq", "is_add", render.totals_record_text("name", "sumNum").alias("line"))),
-    })
-    run_available(batch_sink(changes, writer, f"{out}/checkpoint", mode="append"))
-    return without_batch(read_batches(spark, f"{out}/changelog", TOTALS_CHANGELOG))
+    changes = so.running_sum_changelog(scores).withColumn(
+        "line", render.totals_record_text("name", "sumNum"))
+    outputs = {"changelog": (f"{out}/changelog", lambda b: b)}
+    if with_values:
+        outputs["values"] = (f"{out}/values", lambda b: b.drop("is_add", "line"))
+    run_available(batch_sink(changes, split_batch_writer(outputs), f"{out}/checkpoint",
+                             mode="append"))
+    written = read_batches(spark, f"{out}/changelog",
+                           T.StructType([*TOTALS_CHANGELOG.fields,
+                                         T.StructField("line", T.StringType())]))
+    return written.select(*TOTALS_CHANGELOG.fieldNames())
 
 
 def live_score_totals_job(spark: SparkSession, folder: str, out: str | None = None,

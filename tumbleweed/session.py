@@ -13,13 +13,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (all times are instants in
-# epoch milliseconds) and adaptive execution for runtime re-planning.
+# epoch milliseconds), adaptive execution for runtime re-planning and skewed
+# joins, and the RocksDB state store, which keeps streaming state (one total
+# per name, one summary per open window) off the JVM heap, with changelog
+# checkpointing so each micro-batch uploads only what changed.  A stream's
+# state store cannot change once its checkpoint exists.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
