@@ -168,3 +168,38 @@ def test_sql_text_runs_on_table_and_stream(spark, odd_dir):
 def test_changelog_applied_equals_stream_totals(spark, odd_dir):
     log = streams.live_score_totals_job(spark, odd_dir)
     assert _same(cl.apply_changelog(log), streams.stream_score_totals(spark, odd_dir))
+
+
+def test_stream_firings_follow_the_rules_with_one_line_per_batch(spark, scratch_dir):
+    from tumbleweed.plans.streams import KEYED_MARKER_WITH_ORDER, keyed_event_stream
+    from tumbleweed.streaming import operators as so
+    from tumbleweed.streaming.flush import EndOfInput
+    from tumbleweed.streaming.runs import file_sink, run_available
+
+    # Made-up keyed lines: (offset after B in ms), all key "a"; the same rows
+    # the table rules label in test_watermarks, plus a late row for a window
+    # that had no on-time row.
+    offsets = [1000, 4000, 7998, 2000, 7999, 3000, 8000, 3500, 10000, 4500, 13000, 9000,
+               20000, 14999]
+    t0 = dt.datetime(2026, 3, 2)
+    feed = os.path.join(scratch_dir, "feed")
+    out = os.path.join(scratch_dir, "out")
+    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_ORDER, "rowtime")
+    lines = spark.readStream.schema(KEYED_LINES).parquet(f"{feed}/*")
+    firings = so.lateness_firings(keyed_event_stream(lines), end, 3000, 5000, 2000)
+    rows = [(i + 1, t0, "gw-1", f"a,{B + off}") for i, off in enumerate(offsets)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], KEYED_LINES).write.parquet(f"{feed}/keyed_lines-{i}")
+        run_available(file_sink(firings, f"{out}/firings", f"{out}/checkpoint"))
+    end.signal()
+    run_available(file_sink(firings, f"{out}/firings", f"{out}/checkpoint"))
+    got = sorted((r.w_end - B, r.late_seq, r.cnt, r.first_ms - B, r.last_ms - B)
+                 for r in spark.read.parquet(f"{out}/firings").collect())
+
+    table_rows = spark.createDataFrame([(i + 1, "a", B + off) for i, off in enumerate(offsets)],
+                                       "line_id long, key string, ts_ms long")
+    want = sorted((r.w_end - B, r.late_seq, r.cnt, r.first_ms - B, r.last_ms - B)
+                  for r in windows.lateness_firings(windows.lateness_labels(table_rows))
+                  .collect())
+    assert got == want
+    assert (5000, 6, 4, 1000, 4000) in got and (5000, 8, 5, 1000, 4000) in got

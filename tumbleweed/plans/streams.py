@@ -59,6 +59,9 @@ KEYED_MARKER = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("ts_ms", T.LongType()),
     T.StructField("rowtime", T.TimestampType()),
 ])
+KEYED_MARKER_WITH_ORDER = T.StructType([
+    T.StructField("line_id", T.LongType()), *KEYED_MARKER.fields,
+])
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -188,23 +191,21 @@ def stream_running_url_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _update_run(spark, counts, out, ["user"], ["cnt"])
 
 
-def stream_lateness_firings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every emission of each key's window with 2 s allowed lateness.
+def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every firing of each key's 5 s window on the stream, 2 s lateness.
 
-    Each micro-batch that adds rows to a window emits it again, so a window
-    fires once when first filled and once more per batch bringing late rows
-    until the watermark passes ``end - 1 + lateness``.  Returns one row per
-    emission: ``key, w_end, batch_id, cnt, first_ms, last_ms``.
+    The on-time firing (``late_seq = -1``) and one re-firing per late row,
+    judged per micro-batch; the last windows fire at end of input.  Returns
+    ``key, w_end, late_seq, cnt, first_ms, last_ms``.
     """
-    out = fresh_folder(spark, "lateness_firings")
-    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES)
-    result = so.window_summary_with_lateness(
-        keyed_event_stream(lines), SUMMARY_DELAY_MS, SUMMARY_LATENESS_MS, SUMMARY_WINDOW_MS)
-    run_available(batch_sink(result, batch_folder_writer(f"{out}/batches"),
-                             f"{out}/checkpoint", mode="update"))
-    batches = read_batches(spark, f"{out}/batches", result.schema)
-    return batches.select("key", "w_end", F.col("batch_id").cast("bigint").alias("batch_id"),
-                          "cnt", "first_ms", "last_ms")
+    out = out or fresh_folder(spark, "lateness_firings")
+    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
+    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_ORDER, "rowtime")
+    firings = so.lateness_firings(keyed_event_stream(lines), end, SUMMARY_DELAY_MS,
+                                  SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    run_to_end(lambda: file_sink(firings, f"{out}/firings", f"{out}/checkpoint"), end)
+    return spark.read.parquet(f"{out}/firings")
 
 
 # --------------------------------------------------------------- changelog

@@ -30,6 +30,7 @@ class EndOfInput:
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType,
                  time_column: str):
         self.spark = spark
+        self.marker_time = MARKER_TIME
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.time_column = time_column

@@ -161,3 +161,97 @@ def running_sum_changelog(scores: DataFrame, key: str = "name", value: str = "sc
         .applyInPandasWithState(step, TOTALS_CHANGELOG, "total long", "append",
                                 GroupStateTimeout.NoTimeout)
     )
+
+
+LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms long, "
+                    "last_ms long")
+
+
+def lateness_firings(events: DataFrame, end: EndOfInput | None, delay_ms: int,
+                     window_ms: int, lateness_ms: int, key: str = "key",
+                     order: str = "line_id", time_ms: str = "ts_ms",
+                     rowtime: str = "rowtime") -> DataFrame:
+    """Each firing of each key's window under allowed lateness, on a stream.
+
+    Append mode; one row per firing: ``key, w_end, late_seq, cnt, first_ms,
+    last_ms``.  A window fires once when the watermark reaches ``end - 1``
+    (``late_seq = -1``, over its on-time rows, if it has any); each later
+    row arriving before the watermark reaches ``end - 1 + lateness``
+    re-fires it (``late_seq`` = the row's ``order``), counting every row so
+    far; rows after that are dropped.
+
+    Keyed state holds, per key, a small summary of each open window (those
+    within the lateness horizon of the watermark).  Spark's own watermark
+    runs ``window + lateness`` behind the disorder bound, so Spark never
+    discards a row these rules keep; the state function judges rows itself
+    against the batch's watermark (all rows of a micro-batch see the same
+    watermark) and uses an event-time timeout at the key's next deadline for
+    on-time firings and expiry.  A key's rows of one micro-batch are handled
+    in one call, so the trigger size bounds that work.  With ``end`` the
+    last windows fire at end of input.
+    """
+    S, D, L = window_ms, delay_ms, lateness_ms
+    rows = events.select(order, key, time_ms, rowtime)
+    if end is not None:
+        rows = end.attach(rows)
+    rows = rows.withWatermark(rowtime, f"{D + S + L} milliseconds")
+    if end is not None:
+        # Refers to the event-time column, so it stays above the watermark.
+        rows = rows.filter(F.col(rowtime) < F.lit(end.marker_time))
+
+    def step(group, chunks, state):
+        # Runs in the Python workers; it needs nothing beyond numpy and pandas.
+        k = group[0]
+        wm = int(state.getCurrentWatermarkMs())
+        # Watermark of the rules: the largest earlier time minus the delay.
+        w = wm + S + L if wm > 0 else None
+        windows = {}
+        if state.exists:
+            ends, cnts, los, his, fired = state.get
+            for e, c, lo, hi, f in zip(ends, cnts, los, his, fired):
+                windows[int(e)] = [int(c), int(lo), int(hi), bool(f)]
+        out = []
+        if w is not None:
+            for e in sorted(windows):
+                c, lo, hi, f = windows[e]
+                if not f and w >= e - 1:
+                    if c:
+                        out.append((k, e, -1, c, lo, hi))
+                    windows[e][3] = True
+                if w >= e - 1 + L:
+                    del windows[e]
+        if not state.hasTimedOut:
+            frames = [c for c in chunks if len(c)]
+            pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
+            seqs = pdf[order].to_numpy(np.int64)
+            times = pdf[time_ms].to_numpy(np.int64)
+            ends_of = times - np.mod(times, S) + S
+            for seq, t, e in zip(seqs.tolist(), times.tolist(), ends_of.tolist()):
+                win = windows.get(e)
+                if win is None:
+                    if w is not None and w >= e - 1 + L:
+                        continue
+                    win = windows[e] = [0, t, t, w is not None and w >= e - 1]
+                elif win[3] and w is not None and w >= e - 1 + L:
+                    continue
+                win[0] += 1
+                win[1] = min(win[1], t)
+                win[2] = max(win[2], t)
+                if win[3]:
+                    out.append((k, e, seq, win[0], win[1], win[2]))
+        if windows:
+            ends = sorted(windows)
+            state.update((ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
+                          [windows[e][2] for e in ends], [windows[e][3] for e in ends]))
+            deadline = min(e - 2 - S if windows[e][3] else e - 2 - S - L for e in ends)
+            state.setTimeoutTimestamp(max(deadline, wm))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=["key", "w_end", "late_seq", "cnt", "first_ms",
+                                             "last_ms"])
+
+    state_schema = ("ends array<long>, cnts array<long>, los array<long>, his array<long>, "
+                    "fired array<boolean>")
+    return rows.groupBy(key).applyInPandasWithState(
+        step, LATENESS_FIRINGS, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
