@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,6 +194,26 @@ def late_row_report(labelled: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
+def window_fold(rows: DataFrame, value: str, seed: Column, step: Callable[[Column, Column], Column],
+                key: str = "key", window: str = "w_end", order: str = "line_id",
+                alias: str = "folded") -> DataFrame:
+    """Fold each key's window from ``seed`` in arrival order.
+
+    ``step(acc, x)`` is a column function of the accumulator and one row's
+    ``value`` (for example ``lambda acc, x: acc + x``), applied in
+    ``order``, as a fold function is.  The window's values are gathered
+    with their order, sorted and folded by ``aggregate`` in the JVM.  The
+    gathered list holds one window, so use a built-in aggregate instead
+    whenever the step is associative and order does not matter (a sum, a
+    count, a maximum): those combine map-side and never hold a window.
+    """
+    gathered = rows.groupBy(key, window).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"),
+                                             F.col(value).alias("v")))).alias("_rows"))
+    return gathered.select(key, window, F.aggregate(
+        "_rows", seed, lambda acc, r: step(acc, r["v"])).alias(alias))
+
+
 def apply_window_batches(kept: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                          schema: T.StructType | str, key: str = "key",
                          window_ms: int = SUMMARY_WINDOW_MS, order: str | None = None,

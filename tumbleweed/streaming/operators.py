@@ -89,6 +89,49 @@ def window_summary_with_lateness(events: DataFrame, delay_ms: int, lateness_ms:
                           time_ms, rowtime)
 
 
+def window_rows(events: DataFrame, end: EndOfInput | None, delay_ms: int, window_ms: int,
+                values: list[str], key: str = "key", time_ms: str = "ts_ms",
+                rowtime: str = "rowtime") -> DataFrame:
+    """All rows of each key's closed window, for a whole-window function.
+
+    Append mode: one row per key and window once it closes, ``key,
+    w_start, w_end, rows`` with ``rows`` an array of ``values`` structs in
+    event-time order.  Pass the result to ``apply_to_windows``.  The array
+    holds one window, as a whole-window function needs; prefer the
+    algebraic summaries for windows that can grow large.
+    """
+    rows = events.select(key, time_ms, rowtime, *[v for v in values if v not in (key, time_ms)])
+    if end is not None:
+        rows = end.attach(rows)
+    return (
+        rows.withWatermark(rowtime, _delay(delay_ms))
+        .groupBy(F.col(key), F.window(rowtime, f"{window_ms} milliseconds"))
+        .agg(F.sort_array(F.collect_list(F.struct(time_ms, *[v for v in values
+                                                             if v != time_ms]))).alias("rows"))
+        .select(key, epoch_ms("window.start").alias("w_start"),
+                epoch_ms("window.end").alias("w_end"), "rows")
+    )
+
+
+def apply_to_windows(windows: DataFrame, fn, schema, key: str = "key") -> DataFrame:
+    """Run ``fn(group, rows)`` over each gathered window of ``window_rows``.
+
+    ``group`` is ``(key, w_start, w_end)`` and ``rows`` a pandas DataFrame
+    of the window's rows; ``fn`` returns a pandas DataFrame of ``schema``.
+    A stateless map, so it works on the appended windows of a stream as on
+    a table.
+    """
+    def run(batches):
+        # Runs in the Python workers.
+        for pdf in batches:
+            parts = [fn((k, s, e), pd.DataFrame(list(r)))
+                     for k, s, e, r in zip(pdf[key], pdf["w_start"], pdf["w_end"], pdf["rows"])]
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return windows.mapInPandas(run, schema)
+
+
 def processing_time_totals(edits: DataFrame, key: str = "user", value: str = "byte_diff",
                            arrival: str = "arrival_ts", window_ms: int = 5_000,
                            horizon: str = "1 hour") -> DataFrame:
