@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tumbleweed.functions.times import epoch_ms, from_epoch_ms, window_start
 from tumbleweed.operators.scan import Measure, ordered_prefix
 from tumbleweed.operators.watermarks import DROPPED, LATE, ON_TIME, late_labels
+from tumbleweed.session import materialize
 
 # Window size and disorder bound of the click count.
 CLICK_WINDOW_MS = 60_000
@@ -139,9 +140,12 @@ def lateness_firings(labelled: DataFrame, key: str = "key", order: str = "line_i
     The on-time firing (``late_seq = -1``) summarises a window's on-time
     rows; each late row re-fires the window with all on-time and late rows
     up to and including it in arrival order.  Running values per window come
-    from a keyed prefix scan, so a busy window is split across tasks.
+    from a keyed prefix scan, so a busy window is split across tasks.  The
+    scan reads its input several times, so the labelled rows it needs are
+    materialised once first.
     """
-    alive = labelled.filter(F.col("status") != DROPPED)
+    alive = materialize(labelled.filter(F.col("status") != DROPPED)
+                        .select(key, "w_end", order, time, "status"), "late-windows")
     on_time = (
         alive.filter(F.col("status") == ON_TIME)
         .groupBy(key, "w_end")
@@ -151,7 +155,7 @@ def lateness_firings(labelled: DataFrame, key: str = "key", order: str = "line_i
                 "cnt", "first_ms", "last_ms")
     )
     scanned = ordered_prefix(
-        alive.select(key, "w_end", order, time, "status"), order,
+        alive, order,
         [Measure("n", "count"), Measure("lo", "min", time), Measure("hi", "max", time)],
         keys=(key, "w_end"),
     )

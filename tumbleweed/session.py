@@ -75,3 +75,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, purpose: str = "materialized"):
+    """Write ``df`` once as a Parquet table in the shared folder; read it back.
+
+    For a result that several later branches of a plan read: each would
+    otherwise recompute it from the source.  The table lives in a fresh
+    folder under the shared checkpoint folder (never a machine-local one),
+    so it survives the loss of the executors that wrote it, and Parquet
+    keeps the reads columnar and compressed.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
