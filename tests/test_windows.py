@@ -126,3 +126,22 @@ def test_window_functions_see_whole_windows(spark):
 
     got = apply_window_function(kept, per_window, schema, partitions=2).collect()
     assert {(r.key, r.w_end): (r.n, r.lo, r.hi) for r in got} == want
+
+
+def test_renderings_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([(B, "2019-02-01 10:30:20")], "ms long, t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            from tumbleweed.functions.times import format_ms
+            row = df.select(format_ms("ms", "yyyy-MM-dd HH:mm:ss.SSS").alias("utc"),
+                            format_ms("ms", "HH:mm", "Asia/Shanghai").alias("sh"),
+                            entry_time_ms("t").alias("e"),
+                            entry_time_ms("t", "Asia/Shanghai").alias("es")).first()
+            results.append(tuple(row))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == ("2019-02-01 10:30:20.000", "18:30", B, B - 8 * 3600 * 1000)
+    assert len(set(results)) == 1

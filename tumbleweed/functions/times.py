@@ -47,24 +47,32 @@ def window_end(ms: Column | str, size_ms: int) -> Column:
     return window_start(ms, size_ms) + F.lit(size_ms).cast("bigint")
 
 
-def format_ms(ms: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
-    """Render epoch milliseconds with a datetime pattern in a time zone."""
-    ts = from_epoch_ms(ms)
-    if time_zone != "UTC":
-        ts = F.from_utc_timestamp(ts, time_zone)
-    # The session zone is UTC, so formatting the shifted instant gives the
-    # wall clock of ``time_zone``.
-    return F.date_format(ts, pattern)
+def _session_zone() -> str:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
 
 
 def format_ts(ts: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
-    """Render a timestamp with a datetime pattern in a time zone."""
+    """Render a timestamp's wall clock in ``time_zone`` with a pattern.
+
+    ``date_format`` renders in the session zone, so the instant is first
+    shifted to the one whose session-zone wall clock equals its wall clock
+    in ``time_zone``; the result does not depend on the session zone.
+    """
     t = _col(ts)
-    if time_zone != "UTC":
-        t = F.from_utc_timestamp(t, time_zone)
+    session = _session_zone()
+    if time_zone != session:
+        t = F.to_utc_timestamp(F.from_utc_timestamp(t, time_zone), session)
     return F.date_format(t, pattern)
 
 
+def format_ms(ms: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
+    """Render epoch milliseconds with a datetime pattern in a time zone."""
+    return format_ts(from_epoch_ms(ms), pattern, time_zone)
+
+
 def entry_time_ms(text: Column | str, time_zone: str = "UTC") -> Column:
     """Epoch ms of ``yyyy-MM-dd HH:mm:ss`` wall-clock text in a zone.
 
@@ -74,7 +82,9 @@ def entry_time_ms(text: Column | str, time_zone: str = "UTC") -> Column:
     values.
     """
     t = _col(text)
+    # Parsing reads the wall clock in the session zone; move it to ``time_zone``.
     parsed = F.try_to_timestamp(t, F.lit(ENTRY_TIME_FORMAT))
-    if time_zone != "UTC":
-        parsed = F.to_utc_timestamp(parsed, time_zone)
+    session = _session_zone()
+    if time_zone != session:
+        parsed = F.to_utc_timestamp(F.from_utc_timestamp(parsed, session), time_zone)
     return F.when(t.rlike(ENTRY_TIME_PATTERN), F.unix_millis(parsed))

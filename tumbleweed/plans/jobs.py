@@ -56,7 +56,9 @@ def score_totals_job(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def _hour_ms(ts: str) -> F.Column:
-    return F.unix_millis(F.date_trunc("hour", F.col(ts)))
+    """Start of the UTC hour holding ``ts``, in epoch ms (zone independent)."""
+    ms = F.unix_millis(F.col(ts))
+    return ms - F.pmod(ms, F.lit(3_600_000))
 
 
 def merged_hours(spark: SparkSession, ledger: str) -> list[int]:
