@@ -203,3 +203,14 @@ def test_stream_firings_follow_the_rules_with_one_line_per_batch(spark, scratch_
                   .collect())
     assert got == want
     assert (5000, 6, 4, 1000, 4000) in got and (5000, 8, 5, 1000, 4000) in got
+
+
+def test_watermark_progress_accounts_for_every_row(spark, odd_dir):
+    report = streams.stream_watermark_progress(spark, odd_dir).orderBy("batch_id").collect()
+    parsed = spark.read.parquet(f"{odd_dir}/keyed_lines.parquet").count()
+    # Every raw line is read once, plus the end-of-input marker row.
+    assert sum(r.input_rows for r in report) == parsed + 1
+    marks = [r.watermark for r in report if r.watermark is not None]
+    assert marks == sorted(marks)
+    assert all(r.late_rows >= 0 for r in report)
+    assert report[-1].watermark.year >= 9998

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tumbleweed.functions import render
@@ -97,8 +99,6 @@ def test_entry_times_strict(spark):
 
 
 def test_window_functions_see_whole_windows(spark):
-    import pandas as pd
-
     from tumbleweed.operators.windows import apply_window_batches, apply_window_function
     # Made-up kept events: a busy key over two windows plus a quiet one.
     rows = [("a", 5000, t) for t in range(0, 5000, 7)] + \
@@ -145,3 +145,22 @@ def test_renderings_ignore_the_session_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == ("2019-02-01 10:30:20.000", "18:30", B, B - 8 * 3600 * 1000)
     assert len(set(results)) == 1
+
+
+def test_custom_window_summary_matches_pandas(spark, sf_small):
+    from tumbleweed.plans import reports
+
+    got = reports.custom_window_summary(spark, sf_small).toPandas()
+    labels = reports.keyed_late_labels(spark, sf_small).filter("status = 'on_time'").toPandas()
+    want = {}
+    for (key, w_end), grp in labels.groupby(["key", "w_end"]):
+        times = grp.ts_ms.sort_values().to_numpy()
+        gaps = times[1:] - times[:-1]
+        want[(key, w_end)] = (len(times), times[0], times[-1],
+                              float(np.median(gaps)) if len(gaps) else None)
+    have = {}
+    for r in got.itertuples(index=False):
+        gap = None if pd.isna(r.median_gap_ms) else float(r.median_gap_ms)
+        have[(r.key, r.w_end)] = (r.n, r.first_ms, r.last_ms, gap)
+        assert r.w_end - r.w_start == 5000
+    assert have == want
