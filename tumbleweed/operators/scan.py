@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tumbleweed.session import shuffle_partitions
+from tumbleweed.session import materialize, shuffle_partitions
 
 KINDS = ("sum", "count", "max", "min")
 
@@ -220,7 +220,8 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
 def ordered_prefix_of_copies(df: DataFrame, order: str, measures: list[Measure],
                              keys: tuple[str, ...] = (), max_blocks: int | None = None,
                              min_block_rows: int = DEFAULT_MIN_BLOCK_ROWS,
-                             chunk: int = DEFAULT_COPY_CHUNK) -> DataFrame:
+                             chunk: int = DEFAULT_COPY_CHUNK,
+                             expand: bool = True) -> DataFrame:
     """``ordered_prefix`` for inputs where rows may repeat as exact copies.
 
     Rows sharing an order value must be exact copies (re-sent rows), as for
@@ -234,6 +235,8 @@ def ordered_prefix_of_copies(df: DataFrame, order: str, measures: list[Measure],
     copies before it.  A group of more than ``chunk`` copies is cut into
     chunks that are spread over tasks before they are expanded, so even a
     group holding a large share of all rows never lands whole on one task.
+    The scanned distinct rows are written once (``session.materialize``)
+    because both expansions read them.
     Returns every input row, copies included, with ``<name>_before``.
     """
     cols = df.columns
@@ -249,8 +252,17 @@ def ordered_prefix_of_copies(df: DataFrame, order: str, measures: list[Measure],
             weighted.append(Measure(m.name, "sum", f"_w_{m.name}"))
         else:
             weighted.append(m)
-    scanned = ordered_prefix(counted, order, weighted, keys, max_blocks, min_block_rows)
-    scanned = scanned.select(*cols, "_m", *[f"{m.name}_before" for m in measures])
+    # Block bounds only balance the work; the uncollapsed order column gives
+    # them without computing the collapse a second time.
+    scanned = ordered_prefix(counted, order, weighted, keys, max_blocks, min_block_rows,
+                             bounds_source=df)
+    if not expand:
+        return scanned.select(*cols, F.col("_m").alias("_copies"),
+                              *[f"{m.name}_before" for m in measures])
+    # Both expansions below read the scanned rows; writing them once keeps
+    # the plan from running the whole scan twice.
+    scanned = materialize(
+        scanned.select(*cols, "_m", *[f"{m.name}_before" for m in measures]), "copies-scan")
 
     n_parts = shuffle_partitions(df.sparkSession)
     big = (scanned.filter(F.col("_m") > chunk)

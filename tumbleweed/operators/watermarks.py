@@ -29,7 +29,8 @@ DROPPED = "dropped"
 
 def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
                     order: str = "line_id", time: str = "ts_ms",
-                    max_blocks: int | None = None, copies: bool = False) -> DataFrame:
+                    max_blocks: int | None = None, copies: bool = False,
+                    expand: bool = True) -> DataFrame:
     """Add ``w_end, max_ms, wm_before, wm_after`` to every event row.
 
     ``max_ms`` is the largest time of this and all earlier rows (at least
@@ -37,15 +38,24 @@ def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
     just after it.  Rows sharing an order value are treated as adjacent
     copies: a later copy sees the earlier one.  Pass ``copies=True`` when
     rows may repeat as exact copies, so a large group of copies is spread
-    over tasks (see ``scan.ordered_prefix_of_copies``).
+    over tasks (see ``scan.ordered_prefix_of_copies``).  With
+    ``expand=False`` as well, each group of copies stays one row carrying
+    its count in ``_copies`` and the watermarks of its first copy; copies
+    of a row always share its lateness status, so aggregates can weigh
+    rows by ``_copies`` instead of expanding them.
     """
-    scan = ordered_prefix_of_copies if copies else ordered_prefix
-    scanned = scan(events, order, [Measure("_seen", "max", time)], max_blocks=max_blocks)
+    measures = [Measure("_seen", "max", time)]
+    if copies:
+        scanned = ordered_prefix_of_copies(events, order, measures, max_blocks=max_blocks,
+                                           expand=expand)
+    else:
+        scanned = ordered_prefix(events, order, measures, max_blocks=max_blocks)
+    extra = ["_copies"] if copies and not expand else []
     delay = F.lit(delay_ms).cast("bigint")
     zero = F.lit(0).cast("bigint")
     before = F.greatest(zero, F.coalesce(F.col("_seen_before"), zero))
     return scanned.select(
-        *events.columns,
+        *events.columns, *extra,
         window_end(time, window_ms).alias("w_end"),
         F.greatest(before, F.col(time)).alias("max_ms"),
         (before - delay).alias("wm_before"),
@@ -64,9 +74,14 @@ def lateness_status(wm_before: str, w_end: str, lateness_ms: int = 0) -> F.Colum
 
 def late_labels(events: DataFrame, delay_ms: int, window_ms: int,
                 lateness_ms: int = 0, order: str = "line_id", time: str = "ts_ms",
-                max_blocks: int | None = None, copies: bool = False) -> DataFrame:
-    """Every event with ``w_end``, ``wm_before`` and its ``status``."""
-    traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies)
+                max_blocks: int | None = None, copies: bool = False,
+                expand: bool = True) -> DataFrame:
+    """Every event with ``w_end``, ``wm_before`` and its ``status``.
+
+    ``copies`` and ``expand`` are as for ``watermark_trace``.
+    """
+    traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies,
+                             expand)
     return traced.withColumn("status", lateness_status("wm_before", "w_end", lateness_ms))
 
 

@@ -41,13 +41,17 @@ def tumbling_counts(events: DataFrame, key: str = "user", value: str = "url",
     """Non-null ``value`` per key per event-time window: ``key, endT, cnt``.
 
     Rows the disorder bound drops do not count; every kept copy does.  Pass
-    ``copies=True`` when rows may repeat as exact copies.
+    ``copies=True`` when rows may repeat as exact copies: each group of
+    copies is then judged once and counted with its multiplicity, so no
+    copy is ever materialised.
     """
-    kept = late_labels(events, delay_ms, window_ms, 0, order, time, copies=copies).filter(
-        F.col("status") == ON_TIME)
+    kept = late_labels(events, delay_ms, window_ms, 0, order, time, copies=copies,
+                       expand=False).filter(F.col("status") == ON_TIME)
+    weight = F.col("_copies") if copies else F.lit(1)
+    cnt = F.coalesce(F.sum(F.when(F.col(value).isNotNull(), weight)), F.lit(0))
     return (
         kept.groupBy(key, "w_end")
-        .agg(F.count(value).alias("cnt"))
+        .agg(cnt.cast("bigint").alias("cnt"))
         .select(key, from_epoch_ms("w_end").alias("endT"), "cnt")
     )
 
