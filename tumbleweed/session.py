@@ -33,11 +33,22 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "tumbleweed", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings applied."""
+    """Create or get a session with the recommended settings applied.
+
+    Settings already given to the application (for example by
+    ``spark-submit --conf``) win over the recommendations; ``conf`` wins
+    over both.
+    """
+    from pyspark import SparkConf
+
+    given = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in RECOMMENDED_CONF.items():
+        if not given.contains(key):
+            builder = builder.config(key, value)
+    for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
