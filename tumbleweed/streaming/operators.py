@@ -175,12 +175,17 @@ def running_sum_changelog(scores: DataFrame, key: str = "name", value: str = "sc
     """
     def step(key_values, chunks, state):
         # Runs in the Python workers; it needs nothing beyond numpy and pandas.
-        frames = [c for c in chunks if len(c)]
-        if not frames:
+        seq_parts, val_parts = [], []
+        for chunk in chunks:
+            seq_parts.append(chunk[order].to_numpy(dtype=np.int64))
+            val_parts.append(chunk[value].to_numpy(dtype=np.int64))
+        seqs = seq_parts[0] if len(seq_parts) == 1 else np.concatenate(seq_parts)
+        vals = val_parts[0] if len(val_parts) == 1 else np.concatenate(val_parts)
+        if not len(seqs):
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-        seqs = pdf[order].to_numpy(dtype=np.int64)
-        vals = pdf[value].to_numpy(dtype=np.int64)
+        if len(seqs) > 1 and (np.diff(seqs) < 0).any():
+            rank = np.argsort(seqs, kind="stable")
+            seqs, vals = seqs[rank], vals[rank]
         new_key = not state.exists
         totals = (0 if new_key else int(state.get[0])) + np.cumsum(vals, dtype=np.int64)
         first = np.zeros(len(vals), dtype=bool)
