@@ -214,3 +214,17 @@ def test_watermark_progress_accounts_for_every_row(spark, odd_dir):
     assert marks == sorted(marks)
     assert all(r.late_rows >= 0 for r in report)
     assert report[-1].watermark.year >= 9998
+
+
+def test_update_stream_resumes_without_double_counting(spark, odd_dir, scratch_dir):
+    feed = _feed_folder(scratch_dir)
+    out = os.path.join(scratch_dir, "out")
+    for _ in _land(spark, odd_dir, "score_events", "seq", feed, 3):
+        totals = streams.stream_score_totals(spark, f"{feed}/*", out)
+    assert _same(totals, reports.score_totals(spark, odd_dir))
+    out = os.path.join(scratch_dir, "out-clicks")
+    feed = os.path.join(scratch_dir, "feed-clicks")
+    for _ in _land(spark, odd_dir, "click_lines", "line_id", feed, 2):
+        counts = streams.stream_running_url_counts(spark, f"{feed}/*", out,
+                                                   max_files_per_trigger=1)
+    assert _same(counts, reports.running_url_counts(spark, odd_dir))

@@ -112,9 +112,11 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
     return spark.read.parquet(f"{out}/counts")
 
 
-def stream_click_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_click_counts(spark: SparkSession, folder: str, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Clicks per user per 60 s window on the stream, flushed at the end."""
-    return click_counts_query(spark, folder, fresh_folder(spark, "click_counts"))
+    return click_counts_query(spark, folder, out or fresh_folder(spark, "click_counts"),
+                              max_files_per_trigger)
 
 
 def window_summary_query(spark: SparkSession, folder: str, out: str,
@@ -135,9 +137,11 @@ def window_summary_query(spark: SparkSession, folder: str, out: str,
     return spark.read.parquet(f"{out}/summary")
 
 
-def stream_window_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_summary(spark: SparkSession, folder: str, out: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per key and 5 s window on the stream, flushed at the end."""
-    return window_summary_query(spark, folder, fresh_folder(spark, "window_summary"))
+    return window_summary_query(spark, folder, out or fresh_folder(spark, "window_summary"),
+                                max_files_per_trigger)
 
 
 def stream_rejected_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +161,11 @@ def _update_run(spark: SparkSession, result: DataFrame, out: str, keys: list[str
     return latest_per_key(batches, keys, values)
 
 
-def stream_window_lateness_final(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_lateness_final(spark: SparkSession, folder: str, out: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Final window summaries on the stream with 2 s allowed lateness."""
-    out = fresh_folder(spark, "window_lateness")
-    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES)
+    out = out or fresh_folder(spark, "window_lateness")
+    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
     result = so.window_summary_with_lateness(
         keyed_event_stream(lines), SUMMARY_DELAY_MS, SUMMARY_LATENESS_MS, SUMMARY_WINDOW_MS)
     return _update_run(spark, result, out, ["key", "w_end"],
@@ -168,25 +173,28 @@ def stream_window_lateness_final(spark: SparkSession, folder: str) -> DataFrame:
         "key", "cnt", "first_ms", "last_ms", "w_start", "w_end")
 
 
-def stream_edit_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_edit_totals(spark: SparkSession, folder: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-editor 5 s arrival-window byte totals, updated as edits arrive."""
-    out = fresh_folder(spark, "edit_totals")
-    edits = feed_stream(spark, folder, "wiki_edits", WIKI_EDITS)
+    out = out or fresh_folder(spark, "edit_totals")
+    edits = feed_stream(spark, folder, "wiki_edits", WIKI_EDITS, max_files_per_trigger)
     result = so.processing_time_totals(edits, window_ms=EDIT_WINDOW_MS)
     return _update_run(spark, result, out, ["user", "w_start"], ["bytes"])
 
 
-def stream_score_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_totals(spark: SparkSession, folder: str, out: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per name over the score stream, final values."""
-    out = fresh_folder(spark, "score_totals")
-    scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS)
+    out = out or fresh_folder(spark, "score_totals")
+    scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
     return _update_run(spark, so.running_total(scores), out, ["name"], ["sumNum"])
 
 
-def stream_running_url_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_url_counts(spark: SparkSession, folder: str, out: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of clicked URLs per user on the stream, final values."""
-    out = fresh_folder(spark, "url_counts")
-    lines = feed_stream(spark, folder, "click_lines", CLICK_LINES)
+    out = out or fresh_folder(spark, "url_counts")
+    lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     counts = so.running_count(parsing.parse_click_lines(lines))
     return _update_run(spark, counts, out, ["user"], ["cnt"])
 
