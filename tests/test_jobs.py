@@ -94,3 +94,26 @@ def test_edit_totals_job_prints_pairs(spark, odd_dir, scratch_dir):
     assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
     printed = spark.read.parquet(f"{scratch_dir}/lines").drop("batch_id")
     assert printed.exceptAll(reports.edit_totals_text(spark, odd_dir)).count() == 0
+
+
+def test_declared_delimited_table_round_trips(spark, scratch_dir):
+    import datetime as dt
+
+    from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite
+    # Made-up counts: users with surrounding spaces, a quote and an empty name.
+    rows = [(" u12 ", dt.datetime(2026, 3, 2, 10, 31), 2), ('"q', dt.datetime(2026, 3, 2, 10, 32), 1),
+            ("", dt.datetime(2026, 3, 2, 10, 33), 5), ("Zoë", dt.datetime(2026, 3, 2, 0, 0), 7)]
+    counts = spark.createDataFrame(rows, "user string, endT timestamp, cnt long")
+    path = os.path.join(scratch_dir, "file")
+    declare_delimited_table(spark, "round_trip_counts", "user STRING, endT TIMESTAMP, cnt BIGINT",
+                            path)
+    insert_overwrite(counts, "round_trip_counts")
+    assert sorted(_text_lines(path)) == sorted([
+        " u12 |2026-03-02 10:31:00.0|2", '"q|2026-03-02 10:32:00.0|1',
+        "|2026-03-02 10:33:00.0|5", "Zoë|2026-03-02 00:00:00.0|7"])
+    # Unquoted, the empty user comes back as null; everything else exactly.
+    from pyspark.sql import functions as F
+    back = spark.table("round_trip_counts").withColumn("user", F.coalesce("user", F.lit("")))
+    assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
+    insert_overwrite(counts.limit(1), "round_trip_counts")
+    assert len(_text_lines(path)) == 1

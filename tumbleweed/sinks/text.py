@@ -33,7 +33,10 @@ def declare_delimited_table(spark: SparkSession, name: str, columns: str, path:
 
     Values are written as they are: quoting is off, surrounding white space
     is kept, an empty string stays empty and times use ``timestamp_format``.
-    Rows are added with ``insert_overwrite``.
+    Rows are added with ``insert_overwrite``.  Without quoting, an empty
+    string and a null both write as an empty field, which reads back as
+    null; and a value holding the separator does not read back as one
+    field, as with any unquoted delimited file.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
