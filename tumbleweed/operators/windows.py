@@ -5,8 +5,9 @@ windows emit nothing.  Event-time operators first judge every row with the
 exact per-row watermark rules (``watermarks.late_labels``) and aggregate only
 the rows those rules keep.  All aggregates are algebraic (count, sum, min,
 max), so Spark combines them map-side before the shuffle and a hot key never
-lands whole on one task; only ``window_sorted_times`` and
-``apply_window_function`` hold a window's rows together, by their nature.
+lands whole on one task; only ``window_sorted_times``, ``window_fold`` and
+the whole-window functions (``apply_window_batches``,
+``apply_window_function``) hold one window's rows together, by their nature.
 """
 
 from __future__ import annotations

@@ -114,7 +114,12 @@ def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None
     pending = [h for h in hours if h not in done]
     current = _current_totals(spark, out, ledger)
     if pending:
-        increment = (scores.filter(F.col("hour_ms").isin(pending))
+        # The range on the stored column reaches the Parquet reader, so row
+        # groups outside the pending hours are skipped; the hour test is exact.
+        lo = F.timestamp_millis(F.lit(pending[0]))
+        hi = F.timestamp_millis(F.lit(pending[-1] + 3_600_000))
+        increment = (scores.filter((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
+                     .filter(F.col("hour_ms").isin(pending))
                      .groupBy("name").agg(F.sum(F.col("score").cast("bigint")).alias("sumNum")))
         version = f"{out}/totals/hour_ms={pending[-1]}"
         merge_increment(current, increment).write.mode("overwrite").parquet(version)
