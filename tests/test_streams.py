@@ -228,3 +228,25 @@ def test_update_stream_resumes_without_double_counting(spark, odd_dir, scratch_d
         counts = streams.stream_running_url_counts(spark, f"{feed}/*", out,
                                                    max_files_per_trigger=1)
     assert _same(counts, reports.running_url_counts(spark, odd_dir))
+
+
+def test_two_stage_streams_equal_the_tables_across_batches(spark, odd_dir, scratch_dir):
+    keyed_feed = os.path.join(scratch_dir, "keyed")
+    click_feed = os.path.join(scratch_dir, "clicks")
+    for _ in _land(spark, odd_dir, "keyed_lines", "line_id", keyed_feed, 4):
+        pass
+    for _ in _land(spark, odd_dir, "click_lines", "line_id", click_feed, 3):
+        pass
+    # One landed file per micro-batch: the carried maximum crosses batches.
+    summary = streams.window_summary_query(spark, f"{keyed_feed}/*",
+                                           os.path.join(scratch_dir, "s"), 1)
+    assert _same(summary, reports.window_summary(spark, odd_dir))
+    counts = streams.click_counts_query(spark, f"{click_feed}/*",
+                                        os.path.join(scratch_dir, "c"), 1)
+    assert _same(counts, reports.click_counts(spark, odd_dir))
+    final = streams.stream_window_lateness_final(spark, f"{keyed_feed}/*",
+                                                 os.path.join(scratch_dir, "f"), 1)
+    expected = reports.window_final_with_lateness(spark, odd_dir).drop("late_rows")
+    assert _same(final, expected)
+    sql = jobs.click_counts_sql_stream(spark, odd_dir)
+    assert _same(sql, reports.click_counts(spark, odd_dir))

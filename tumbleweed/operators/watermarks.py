@@ -30,7 +30,7 @@ DROPPED = "dropped"
 def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
                     order: str = "line_id", time: str = "ts_ms",
                     max_blocks: int | None = None, copies: bool = False,
-                    expand: bool = True) -> DataFrame:
+                    expand: bool = True, seed_max: int | None = None) -> DataFrame:
     """Add ``w_end, max_ms, wm_before, wm_after`` to every event row.
 
     ``max_ms`` is the largest time of this and all earlier rows (at least
@@ -42,7 +42,9 @@ def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
     ``expand=False`` as well, each group of copies stays one row carrying
     its count in ``_copies`` and the watermarks of its first copy; copies
     of a row always share its lateness status, so aggregates can weigh
-    rows by ``_copies`` instead of expanding them.
+    rows by ``_copies`` instead of expanding them.  ``seed_max`` is the
+    largest time of rows that came before ``events`` (an earlier
+    micro-batch), so a stream can carry the watermark from batch to batch.
     """
     measures = [Measure("_seen", "max", time)]
     if copies:
@@ -54,6 +56,8 @@ def watermark_trace(events: DataFrame, delay_ms: int, window_ms: int,
     delay = F.lit(delay_ms).cast("bigint")
     zero = F.lit(0).cast("bigint")
     before = F.greatest(zero, F.coalesce(F.col("_seen_before"), zero))
+    if seed_max is not None:
+        before = F.greatest(before, F.lit(seed_max).cast("bigint"))
     return scanned.select(
         *events.columns, *extra,
         window_end(time, window_ms).alias("w_end"),
@@ -75,13 +79,13 @@ def lateness_status(wm_before: str, w_end: str, lateness_ms: int = 0) -> F.Colum
 def late_labels(events: DataFrame, delay_ms: int, window_ms: int,
                 lateness_ms: int = 0, order: str = "line_id", time: str = "ts_ms",
                 max_blocks: int | None = None, copies: bool = False,
-                expand: bool = True) -> DataFrame:
+                expand: bool = True, seed_max: int | None = None) -> DataFrame:
     """Every event with ``w_end``, ``wm_before`` and its ``status``.
 
-    ``copies`` and ``expand`` are as for ``watermark_trace``.
+    ``copies``, ``expand`` and ``seed_max`` are as for ``watermark_trace``.
     """
     traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies,
-                             expand)
+                             expand, seed_max)
     return traced.withColumn("status", lateness_status("wm_before", "w_end", lateness_ms))
 
 

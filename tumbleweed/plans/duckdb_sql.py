@@ -264,6 +264,9 @@ WITH {_CLICKS}
 SELECT line_id, "user" || '|' || strftime(cTime AT TIME ZONE 'UTC', '%H:%M:%S') || '|' || url
        AS line FROM clicks"""
 
+STREAM_WINDOW_LATENESS_FINAL = f"""
+SELECT key, cnt, first_ms, last_ms, w_start, w_end FROM ({WINDOW_FINAL_WITH_LATENESS}) f"""
+
 BY_JOB = {
     "score_totals_job": SCORE_TOTALS,
     "score_totals_upsert": SCORE_TOTALS,
@@ -278,4 +281,9 @@ BY_JOB = {
     "stream_score_totals": SCORE_TOTALS,
     "stream_running_url_counts": RUNNING_URL_COUNTS,
     "stream_rejected_keyed_lines": REJECTED_KEYED_LINES,
+    "stream_click_counts": CLICK_COUNTS,
+    "stream_window_summary": WINDOW_SUMMARY,
+    "stream_window_lateness_final": STREAM_WINDOW_LATENESS_FINAL,
+    "click_counts_job": CLICK_COUNTS,
+    "window_summary_job": WINDOW_SUMMARY,
 }

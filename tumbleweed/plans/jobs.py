@@ -27,6 +27,7 @@ from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite, wri
 from tumbleweed.sources import read_table, table_path
 from tumbleweed.streaming import operators as so
 from tumbleweed.streaming.flush import EndOfInput
+from tumbleweed.streaming.judge import judge_batches, judged_stream
 from tumbleweed.streaming.runs import batch_sink, file_sink, run_available, run_to_end
 
 # The click count as SQL text over a view ``clicks`` with columns ``user``,
@@ -191,11 +192,22 @@ CLICK_MARKER_VIEW = T.StructType([
 
 def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None = None,
                             sql: str = CLICK_COUNTS_WINDOW_SQL) -> DataFrame:
-    """The same SQL text over the ``clicks`` view of the click stream."""
+    """The same SQL text over the ``clicks`` view of the click stream.
+
+    The view holds the clicks that the exact per-row rules keep (the first
+    stage of ``streaming.judge``), with the event-time column and its
+    watermark, so the windows equal those of the table form.
+    """
     out = out or fresh_folder(spark, "click_counts_sql")
     lines = streams.feed_stream(spark, folder, "click_lines", CLICK_LINES)
+    judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
+                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    kept = judged_stream(spark, out)
+    if kept is None:
+        return spark.createDataFrame([], "user string, endT timestamp, cnt long")
     end = EndOfInput(spark, f"{out}/end", CLICK_MARKER_VIEW, "cTime")
-    clicks = end.attach(parsing.parse_click_lines(lines).select("user", "cTime", "url"))
+    clicks = end.attach(kept.select("user", "cTime", "url"))
     register_clicks_view(clicks.withColumn("line_id", F.lit(None).cast("bigint")))
     counts = spark.sql(sql)
     run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end)

@@ -45,6 +45,7 @@ from tumbleweed.sinks.callbacks import ExactlyOnce
 from tumbleweed.sources import read_stream
 from tumbleweed.streaming import operators as so
 from tumbleweed.streaming.flush import EndOfInput
+from tumbleweed.streaming.judge import judge_batches, judged_stream
 from tumbleweed.streaming.runs import batch_sink, file_sink, run_available, run_to_end
 
 PARSED_CLICKS = T.StructType([
@@ -98,17 +99,22 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed click count to end of input; returns its output.
 
-    Bad lines go to ``<out>/quarantine`` through a second query on the same
-    source, running alongside the count.
+    Two stages (``streaming.judge``): each micro-batch of lines is parsed,
+    bad lines go to ``<out>/quarantine``, and the clicks are judged with the
+    exact per-row rules; a windowed stream over the kept clicks then counts
+    them, and is flushed at end of input.  The counts equal the table form
+    however the input is batched.
     """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
+    judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
+                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    kept = judged_stream(spark, out)
+    if kept is None:
+        return spark.createDataFrame([], "user string, endT timestamp, cnt long")
     end = EndOfInput(spark, f"{out}/end", CLICK_MARKER, "cTime")
-    counts = so.windowed_counts(parsing.parse_click_lines(lines), end, CLICK_DELAY_MS,
-                                CLICK_WINDOW_MS)
-    quarantine = file_sink(parsing.rejected_click_lines(lines), f"{out}/quarantine",
-                           f"{out}/checkpoint-quarantine").trigger(availableNow=True).start()
+    counts = so.windowed_counts(kept, end, CLICK_DELAY_MS, CLICK_WINDOW_MS)
     run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end)
-    quarantine.awaitTermination()
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -123,17 +129,23 @@ def window_summary_query(spark: SparkSession, folder: str, out: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the keyed window summary to end of input, with its quarantine.
 
-    The quarantine is a second query on the same source, started first and
-    running while the summary runs.
+    Two stages (``streaming.judge``): each micro-batch of lines is parsed,
+    bad lines go to ``<out>/quarantine`` with a reason, and the events are
+    judged with the exact per-row rules; a windowed stream over the kept
+    events summarises them and is flushed at end of input.
     """
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
-    quarantine = file_sink(parsing.rejected_keyed_lines(lines), f"{out}/quarantine",
-                           f"{out}/checkpoint-quarantine").trigger(availableNow=True).start()
+    judge = judge_batches(out, parsing.parse_keyed_lines, parsing.rejected_keyed_lines,
+                          SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    kept = judged_stream(spark, out)
+    if kept is None:
+        return spark.createDataFrame([], "key string, cnt long, first_ms long, last_ms long, "
+                                         "w_start long, w_end long")
     end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
-    summary = so.window_summary(keyed_event_stream(lines), end, SUMMARY_DELAY_MS,
-                                SUMMARY_WINDOW_MS)
+    summary = so.window_summary(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
+                                SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS)
     run_to_end(lambda: file_sink(summary, f"{out}/summary", f"{out}/checkpoint"), end)
-    quarantine.awaitTermination()
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -145,10 +157,14 @@ def stream_window_summary(spark: SparkSession, folder: str, out: str | None = No
 
 
 def stream_rejected_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of bad keyed lines written beside the summary stream."""
+    """The quarantine of bad keyed lines, written while the summary stream runs.
+
+    The stream's first stage writes each micro-batch's bad lines beside its
+    judged events, from the same read of the source.
+    """
     out = fresh_folder(spark, "keyed_quarantine")
     window_summary_query(spark, folder, out)
-    return spark.read.parquet(f"{out}/quarantine").select(*REJECTS.fieldNames())
+    return read_batches(spark, f"{out}/quarantine", REJECTS).select(*REJECTS.fieldNames())
 
 
 # ----------------------------------------------------------- update streams
@@ -163,14 +179,27 @@ def _update_run(spark: SparkSession, result: DataFrame, out: str, keys: list[str
 
 def stream_window_lateness_final(spark: SparkSession, folder: str, out: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Final window summaries on the stream with 2 s allowed lateness."""
+    """Final window summaries on the stream with 2 s allowed lateness.
+
+    The first stage keeps the on-time and late rows of the exact per-row
+    rules; the second sums them per window in update mode, and the last
+    value per key and window is final.
+    """
     out = out or fresh_folder(spark, "window_lateness")
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
+    judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS,
+                          SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    kept = judged_stream(spark, out)
+    columns = ["key", "cnt", "first_ms", "last_ms", "w_start", "w_end"]
+    if kept is None:
+        return spark.createDataFrame([], "key string, cnt long, first_ms long, last_ms long, "
+                                         "w_start long, w_end long")
     result = so.window_summary_with_lateness(
-        keyed_event_stream(lines), SUMMARY_DELAY_MS, SUMMARY_LATENESS_MS, SUMMARY_WINDOW_MS)
+        kept.withColumn("rowtime", so.event_time("ts_ms")), SUMMARY_DELAY_MS,
+        SUMMARY_LATENESS_MS, SUMMARY_WINDOW_MS)
     return _update_run(spark, result, out, ["key", "w_end"],
-                       ["cnt", "first_ms", "last_ms", "w_start"]).select(
-        "key", "cnt", "first_ms", "last_ms", "w_start", "w_end")
+                       ["cnt", "first_ms", "last_ms", "w_start"]).select(*columns)
 
 
 def stream_edit_totals(spark: SparkSession, folder: str, out: str | None = None,

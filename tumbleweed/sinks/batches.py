@@ -33,6 +33,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch unless a completed write of it exists.
+
+    For outputs that another stream reads as they appear: a replayed batch
+    must not replace files that reader may already have taken.  The batch's
+    rows must be the same on every attempt.
+    """
+    if not committed(df.sparkSession, batch_path(path, batch_id)):
+        write_batch(df, path, batch_id)
+
+
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``path``."""
     def write(batch_df: DataFrame, batch_id: int) -> None:
