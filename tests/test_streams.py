@@ -248,5 +248,8 @@ def test_two_stage_streams_equal_the_tables_across_batches(spark, odd_dir, scrat
                                                  os.path.join(scratch_dir, "f"), 1)
     expected = reports.window_final_with_lateness(spark, odd_dir).drop("late_rows")
     assert _same(final, expected)
+    firings = streams.stream_lateness_firings(spark, f"{keyed_feed}/*",
+                                              os.path.join(scratch_dir, "l"), 1)
+    assert _same(firings, reports.window_lateness_firings(spark, odd_dir))
     sql = jobs.click_counts_sql_stream(spark, odd_dir)
     assert _same(sql, reports.click_counts(spark, odd_dir))

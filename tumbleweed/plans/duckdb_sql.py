@@ -286,4 +286,5 @@ BY_JOB = {
     "stream_window_lateness_final": STREAM_WINDOW_LATENESS_FINAL,
     "click_counts_job": CLICK_COUNTS,
     "window_summary_job": WINDOW_SUMMARY,
+    "stream_lateness_firings": WINDOW_LATENESS_FIRINGS,
 }

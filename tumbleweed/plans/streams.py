@@ -63,6 +63,9 @@ KEYED_MARKER = T.StructType([
 KEYED_MARKER_WITH_ORDER = T.StructType([
     T.StructField("line_id", T.LongType()), *KEYED_MARKER.fields,
 ])
+KEYED_MARKER_WITH_STATUS = T.StructType([
+    *KEYED_MARKER_WITH_ORDER.fields, T.StructField("status", T.StringType()),
+])
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -232,15 +235,25 @@ def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None =
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Every firing of each key's 5 s window on the stream, 2 s lateness.
 
-    The on-time firing (``late_seq = -1``) and one re-firing per late row,
-    judged per micro-batch; the last windows fire at end of input.  Returns
-    ``key, w_end, late_seq, cnt, first_ms, last_ms``.
+    The on-time firing (``late_seq = -1``) and one re-firing per late row.
+    The first stage (``streaming.judge``) labels rows with the exact per-row
+    rules; keyed state then turns the on-time and late rows into firings,
+    and the last windows fire at end of input.  Returns ``key, w_end,
+    late_seq, cnt, first_ms, last_ms``, equal to the table form however the
+    input is batched.
     """
     out = out or fresh_folder(spark, "lateness_firings")
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_ORDER, "rowtime")
-    firings = so.lateness_firings(keyed_event_stream(lines), end, SUMMARY_DELAY_MS,
-                                  SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS,
+                          SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    kept = judged_stream(spark, out)
+    if kept is None:
+        return spark.createDataFrame([], so.LATENESS_FIRINGS)
+    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_STATUS, "rowtime")
+    firings = so.lateness_firings(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
+                                  SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS,
+                                  status="status")
     run_to_end(lambda: file_sink(firings, f"{out}/firings", f"{out}/checkpoint"), end)
     return spark.read.parquet(f"{out}/firings")
 

@@ -218,7 +218,7 @@ LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms l
 def lateness_firings(events: DataFrame, end: EndOfInput | None, delay_ms: int,
                      window_ms: int, lateness_ms: int, key: str = "key",
                      order: str = "line_id", time_ms: str = "ts_ms",
-                     rowtime: str = "rowtime") -> DataFrame:
+                     rowtime: str = "rowtime", status: str | None = None) -> DataFrame:
     """Each firing of each key's window under allowed lateness, on a stream.
 
     Append mode; one row per firing: ``key, w_end, late_seq, cnt, first_ms,
@@ -237,9 +237,17 @@ def lateness_firings(events: DataFrame, end: EndOfInput | None, delay_ms: int,
     on-time firings and expiry.  A key's rows of one micro-batch are handled
     in one call, so the trigger size bounds that work.  With ``end`` the
     last windows fire at end of input.
+
+    With ``status``, the rows come already judged by the exact per-row
+    rules (``streaming.judge``, on-time and late rows only) and the labels
+    decide: a window's on-time rows all precede its late rows in arrival
+    order, so the on-time firing is emitted at its first late row, or when
+    the watermark closes it, and each late row re-fires it.  The firings
+    then equal the table form however the input is batched.
     """
     S, D, L = window_ms, delay_ms, lateness_ms
-    rows = events.select(order, key, time_ms, rowtime)
+    judged = status is not None
+    rows = events.select(order, key, time_ms, rowtime, *([status] if judged else []))
     if end is not None:
         rows = end.attach(rows)
     rows = rows.withWatermark(rowtime, f"{D + S + L} milliseconds")
@@ -274,7 +282,20 @@ def lateness_firings(events: DataFrame, end: EndOfInput | None, delay_ms: int,
             seqs = pdf[order].to_numpy(np.int64)
             times = pdf[time_ms].to_numpy(np.int64)
             ends_of = times - np.mod(times, S) + S
-            for seq, t, e in zip(seqs.tolist(), times.tolist(), ends_of.tolist()):
+            labels = pdf[status].tolist() if judged else [None] * len(seqs)
+            for seq, t, e, label in zip(seqs.tolist(), times.tolist(), ends_of.tolist(), labels):
+                if judged:
+                    win = windows.setdefault(e, [0, t, t, False])
+                    if label == "late" and not win[3]:
+                        if win[0]:
+                            out.append((k, e, -1, win[0], win[1], win[2]))
+                        win[3] = True
+                    win[0] += 1
+                    win[1] = min(win[1], t)
+                    win[2] = max(win[2], t)
+                    if win[3]:
+                        out.append((k, e, seq, win[0], win[1], win[2]))
+                    continue
                 win = windows.get(e)
                 if win is None:
                     if w is not None and w >= e - 1 + L:
