@@ -253,3 +253,12 @@ def test_two_stage_streams_equal_the_tables_across_batches(spark, odd_dir, scrat
     assert _same(firings, reports.window_lateness_firings(spark, odd_dir))
     sql = jobs.click_counts_sql_stream(spark, odd_dir)
     assert _same(sql, reports.click_counts(spark, odd_dir))
+
+
+def test_windowed_stream_runs_on_while_input_arrives(spark, odd_dir, scratch_dir):
+    feed = _feed_folder(scratch_dir)
+    out = os.path.join(scratch_dir, "out")
+    pieces = 3
+    for i in _land(spark, odd_dir, "keyed_lines", "line_id", feed, pieces):
+        summary = streams.window_summary_query(spark, f"{feed}/*", out, flush=i == pieces - 1)
+    assert _same(summary, reports.window_summary(spark, odd_dir))

@@ -28,6 +28,7 @@ JOBS = {
 }
 STREAMING = {"click-feed", "click-counts", "window-summary", "edit-totals",
              "live-score-totals", "lateness-firings"}
+FLUSHING = {"click-counts", "window-summary", "lateness-firings"}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -37,11 +38,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", help="folder for results (and checkpoints)")
     parser.add_argument("--max-files-per-trigger", type=int, default=None,
                         help="streaming jobs: files per micro-batch")
+    parser.add_argument("--no-flush", action="store_true",
+                        help="windowed streaming jobs: keep the last windows open for "
+                             "input still to come (a flushed job takes no more input)")
     args = parser.parse_args(argv)
     spark = build_session(f"tumbleweed-{args.job}")
     kwargs = {}
     if args.job in STREAMING:
         kwargs["max_files_per_trigger"] = args.max_files_per_trigger
+    if args.job in FLUSHING:
+        kwargs["flush"] = not args.no_flush
     result = JOBS[args.job](spark, args.input, args.output, **kwargs)
     print(f"{args.job}: {result.count()} rows written under {args.output}")
     return 0

@@ -3,8 +3,10 @@
 Batch jobs take an input folder and an output folder; streaming jobs
 process everything available in the feed, flush open windows at end of
 input, and can be re-run from their checkpoint (under the output folder),
-resuming without losing or repeating output.  Each returns its main result
-read back from where it was written.  Without an output folder a fresh one
+resuming without losing or repeating output.  A windowed job flushed at end
+of input takes no further input; pass ``flush=False`` while input is still
+arriving.  Each returns its main result read back from where it was
+written.  Without an output folder a fresh one
 is taken under the session's shared checkpoint folder.
 """
 
@@ -210,7 +212,8 @@ def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None =
     clicks = end.attach(kept.select("user", "cTime", "url"))
     register_clicks_view(clicks.withColumn("line_id", F.lit(None).cast("bigint")))
     counts = spark.sql(sql)
-    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end)
+    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end,
+               input_complete=True)
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -228,7 +231,7 @@ def click_feed_job(spark: SparkSession, folder: str, out: str | None = None,
 
 def click_counts_job(spark: SparkSession, folder: str, out: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     sink_table: str = "click_counts_file") -> DataFrame:
+                     sink_table: str = "click_counts_file", flush: bool = True) -> DataFrame:
     """Streaming job: windowed click counts written as a pipe-delimited file.
 
     The stream's windows land in ``<out>/counts`` (exactly once, flushed at
@@ -237,7 +240,7 @@ def click_counts_job(spark: SparkSession, folder: str, out: str | None = None,
     ``<out>/file``, replacing its previous contents with one file.
     """
     out = out or fresh_folder(spark, "click_counts_job")
-    counts = streams.click_counts_query(spark, folder, out, max_files_per_trigger)
+    counts = streams.click_counts_query(spark, folder, out, max_files_per_trigger, flush)
     declare_delimited_table(spark, sink_table, "user STRING, endT TIMESTAMP, cnt BIGINT",
                             f"{out}/file")
     insert_overwrite(counts.select("user", "endT", "cnt"), sink_table)
@@ -246,14 +249,14 @@ def click_counts_job(spark: SparkSession, folder: str, out: str | None = None,
 
 def window_summary_job(spark: SparkSession, folder: str, out: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       time_zone: str = "UTC") -> DataFrame:
+                       time_zone: str = "UTC", flush: bool = True) -> DataFrame:
     """Streaming job: keyed window summaries and their text report.
 
     Summaries land in ``<out>/summary``, bad lines in ``<out>/quarantine``,
     and the labelled report lines in ``<out>/report`` (one text file).
     """
     out = out or fresh_folder(spark, "window_summary_job")
-    summary = streams.window_summary_query(spark, folder, out, max_files_per_trigger)
+    summary = streams.window_summary_query(spark, folder, out, max_files_per_trigger, flush)
     report = summary.select(render.window_report_text(
         "key", "cnt", "first_ms", "last_ms", "w_start", "w_end",
         time_zone=time_zone).alias("line"))

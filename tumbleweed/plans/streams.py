@@ -99,14 +99,16 @@ def stream_click_feed(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def click_counts_query(spark: SparkSession, folder: str, out: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       flush: bool = True) -> DataFrame:
     """Run the windowed click count to end of input; returns its output.
 
     Two stages (``streaming.judge``): each micro-batch of lines is parsed,
     bad lines go to ``<out>/quarantine``, and the clicks are judged with the
     exact per-row rules; a windowed stream over the kept clicks then counts
     them, and is flushed at end of input.  The counts equal the table form
-    however the input is batched.
+    however the input is batched.  ``flush=False`` leaves the last windows
+    open for input still to come (a flushed stream takes no more input).
     """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
@@ -115,9 +117,12 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
     kept = judged_stream(spark, out)
     if kept is None:
         return spark.createDataFrame([], "user string, endT timestamp, cnt long")
+    # The marker stream is always part of the query, so its checkpoint fits
+    # every run; it is written only when the input has ended.
     end = EndOfInput(spark, f"{out}/end", CLICK_MARKER, "cTime")
     counts = so.windowed_counts(kept, end, CLICK_DELAY_MS, CLICK_WINDOW_MS)
-    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end)
+    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"),
+               end if flush else None, input_complete=True)
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -129,13 +134,15 @@ def stream_click_counts(spark: SparkSession, folder: str, out: str | None = None
 
 
 def window_summary_query(spark: SparkSession, folder: str, out: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         flush: bool = True) -> DataFrame:
     """Run the keyed window summary to end of input, with its quarantine.
 
     Two stages (``streaming.judge``): each micro-batch of lines is parsed,
     bad lines go to ``<out>/quarantine`` with a reason, and the events are
     judged with the exact per-row rules; a windowed stream over the kept
-    events summarises them and is flushed at end of input.
+    events summarises them and is flushed at end of input (unless
+    ``flush=False``, for input still to come).
     """
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.parse_keyed_lines, parsing.rejected_keyed_lines,
@@ -148,7 +155,8 @@ def window_summary_query(spark: SparkSession, folder: str, out: str,
     end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
     summary = so.window_summary(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
                                 SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS)
-    run_to_end(lambda: file_sink(summary, f"{out}/summary", f"{out}/checkpoint"), end)
+    run_to_end(lambda: file_sink(summary, f"{out}/summary", f"{out}/checkpoint"),
+               end if flush else None, input_complete=True)
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -232,7 +240,8 @@ def stream_running_url_counts(spark: SparkSession, folder: str, out: str | None
 
 
 def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            flush: bool = True) -> DataFrame:
     """Every firing of each key's 5 s window on the stream, 2 s lateness.
 
     The on-time firing (``late_seq = -1``) and one re-firing per late row.
@@ -254,7 +263,8 @@ def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None =
     firings = so.lateness_firings(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
                                   SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS,
                                   status="status")
-    run_to_end(lambda: file_sink(firings, f"{out}/firings", f"{out}/checkpoint"), end)
+    run_to_end(lambda: file_sink(firings, f"{out}/firings", f"{out}/checkpoint"),
+               end if flush else None, input_complete=True)
     return spark.read.parquet(f"{out}/firings")
 
 

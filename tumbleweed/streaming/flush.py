@@ -34,7 +34,8 @@ class EndOfInput:
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.time_column = time_column
-        # An empty file gives the stream a folder to watch from the start.
+        # An empty file gives the stream a folder to watch from the start;
+        # a query resumed from its checkpoint finds the folder as it left it.
         spark.createDataFrame([], schema).write.mode("append").parquet(self.folder)
 
     def stream(self) -> DataFrame:
