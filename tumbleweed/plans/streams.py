@@ -105,14 +105,15 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
 
     Two stages (``streaming.judge``): each micro-batch of lines is parsed,
     bad lines go to ``<out>/quarantine``, and the clicks are judged with the
-    exact per-row rules; a windowed stream over the kept clicks then counts
-    them, and is flushed at end of input.  The counts equal the table form
+    exact per-row rules, each group of re-sent copies once with its count;
+    a windowed stream over the kept clicks then counts them, weighing each
+    by its copies, and is flushed at end of input.  The counts equal the table form
     however the input is batched.  ``flush=False`` leaves the last windows
     open for input still to come (a flushed stream takes no more input).
     """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
-                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
+                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True, expand=False)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
     kept = judged_stream(spark, out)
     if kept is None:
@@ -120,7 +121,7 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
     # The marker stream is always part of the query, so its checkpoint fits
     # every run; it is written only when the input has ended.
     end = EndOfInput(spark, f"{out}/end", CLICK_MARKER, "cTime")
-    counts = so.windowed_counts(kept, end, CLICK_DELAY_MS, CLICK_WINDOW_MS)
+    counts = so.windowed_counts(kept, end, CLICK_DELAY_MS, CLICK_WINDOW_MS, weight="_copies")
     run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"),
                end if flush else None, input_complete=True)
     return spark.read.parquet(f"{out}/counts")

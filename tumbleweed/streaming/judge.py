@@ -47,15 +47,17 @@ def prior_max(spark: SparkSession, maxima: str, batch_id: int) -> int | None:
 def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                   reject: Callable[[DataFrame], DataFrame] | None, delay_ms: int,
                   window_ms: int, lateness_ms: int = 0, order: str = "line_id",
-                  time: str = "ts_ms", copies: bool = False
+                  time: str = "ts_ms", copies: bool = False, expand: bool = True
                   ) -> Callable[[DataFrame, int], None]:
     """The first stage as a ``foreachBatch`` function writing under ``out``.
 
     ``parse`` turns raw lines into events with ``order`` and ``time``;
     ``reject`` gives the quarantined lines (``out/quarantine``).  Kept rows,
     with ``w_end``, ``wm_before`` and ``status``, go to ``out/judged``; the
-    running maximum to ``out/maxima``.  ``copies`` is as for
-    ``late_labels``.
+    running maximum to ``out/maxima``.  ``copies`` and ``expand`` are as
+    for ``late_labels``: with ``expand=False`` each group of re-sent copies
+    is written once with its count in ``_copies``, for a second stage that
+    weighs rows by it.
     """
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -66,7 +68,7 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                 write_batch(reject(batch), f"{out}/quarantine", batch_id)
             events = parse(batch)
             labelled = late_labels(events, delay_ms, window_ms, lateness_ms, order, time,
-                                   copies=copies, seed_max=seed)
+                                   copies=copies, expand=expand, seed_max=seed)
             write_batch_once(labelled.filter(F.col("status") != DROPPED), f"{out}/judged",
                              batch_id)
             top = events.agg(F.max(time)).first()[0]

@@ -38,18 +38,24 @@ def event_time(ms: str) -> F.Column:
 
 def windowed_counts(clicks: DataFrame, end: EndOfInput | None, delay_ms: int,
                     window_ms: int, key: str = "user", value: str = "url",
-                    time: str = "cTime") -> DataFrame:
+                    time: str = "cTime", weight: str | None = None) -> DataFrame:
     """Non-null ``value`` per key per event-time window: ``key, endT, cnt``.
 
     Append mode: each window is emitted once, after the watermark passes it.
+    With ``weight``, each row counts that many times (a group of copies
+    written once with its multiplicity).
     """
-    rows = clicks.select(key, value, time)
+    rows = clicks.select(key, value, time, *([weight] if weight else []))
     if end is not None:
-        rows = end.attach(rows)
+        marker = end.stream().select(key, value, time)
+        if weight:
+            marker = marker.withColumn(weight, F.lit(None).cast("long"))
+        rows = rows.unionByName(marker)
+    counted = F.when(F.col(value).isNotNull(), F.col(weight) if weight else F.lit(1))
     return (
         rows.withWatermark(time, _delay(delay_ms))
         .groupBy(F.col(key), F.window(time, f"{window_ms} milliseconds"))
-        .agg(F.count(value).alias("cnt"))
+        .agg(F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("cnt"))
         .select(key, F.col("window.end").alias("endT"), "cnt")
     )
 
