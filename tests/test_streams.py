@@ -205,16 +205,22 @@ def test_stream_firings_follow_the_rules_with_one_line_per_batch(spark, scratch_
     assert (5000, 6, 4, 1000, 4000) in got and (5000, 8, 5, 1000, 4000) in got
 
 
-def test_watermark_progress_accounts_for_every_row(spark, odd_dir):
-    report = streams.stream_watermark_progress(spark, odd_dir).orderBy("batch_id").collect()
-    parsed = spark.read.parquet(f"{odd_dir}/keyed_lines.parquet").count()
-    # Every raw line is read once, plus the end-of-input marker row.
-    assert sum(r.input_rows for r in report) == parsed + 1
-    marks = [r.watermark for r in report if r.watermark is not None]
-    assert marks == sorted(marks)
-    assert all(r.late_rows >= 0 for r in report)
-    assert report[-1].watermark.year >= 9998
-
+def test_watermark_progress_accounts_for_every_row(spark, odd_dir, scratch_dir):
+    feed = _feed_folder(scratch_dir)
+    for _ in _land(spark, odd_dir, "keyed_lines", "line_id", feed, 3):
+        pass
+    report = streams.stream_watermark_progress(
+        spark, f"{feed}/*", os.path.join(scratch_dir, "out"), 1).orderBy("batch_id").collect()
+    assert len(report) == 3
+    raw = spark.read.parquet(f"{odd_dir}/keyed_lines.parquet").count()
+    assert sum(r.input_rows for r in report) == raw
+    labels = reports.keyed_late_labels_lateness(spark, odd_dir)
+    assert sum(r.parsed_rows for r in report) == labels.count()
+    assert sum(r.late_rows for r in report) == labels.filter("status = 'late'").count()
+    assert sum(r.dropped_rows for r in report) == labels.filter("status = 'dropped'").count()
+    assert report[0].watermark is None
+    marks = [r.watermark for r in report[1:]]
+    assert marks == sorted(marks) and None not in marks
 
 def test_update_stream_resumes_without_double_counting(spark, odd_dir, scratch_dir):
     feed = _feed_folder(scratch_dir)

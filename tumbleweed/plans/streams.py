@@ -45,7 +45,7 @@ from tumbleweed.sinks.callbacks import ExactlyOnce
 from tumbleweed.sources import read_stream
 from tumbleweed.streaming import operators as so
 from tumbleweed.streaming.flush import EndOfInput
-from tumbleweed.streaming.judge import judge_batches, judged_stream
+from tumbleweed.streaming.judge import PROGRESS, judge_batches, judged_stream
 from tumbleweed.streaming.runs import batch_sink, file_sink, run_available, run_to_end
 
 PARSED_CLICKS = T.StructType([
@@ -335,32 +335,22 @@ def changelog_custom_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- progress
 
-def _progress_rows(queries) -> list[tuple]:
-    rows = []
-    for query in queries:
-        for p in query.recentProgress:
-            dropped = sum(s.get("numRowsDroppedByWatermark", 0)
-                          for s in p.get("stateOperators", []))
-            watermark = (p.get("eventTime") or {}).get("watermark")
-            rows.append((p["batchId"], watermark, p["numInputRows"], dropped))
-    return rows
-
-
-def stream_watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Per micro-batch of the keyed summary stream: watermark, rows, late rows.
-
-    ``batch_id, watermark (TIMESTAMP), input_rows, late_rows``, where late
-    rows are those the window state refused as behind the watermark.  The
-    report holds one small row per batch, taken from each run's progress
-    (the last ``spark.sql.streaming.numRecentProgressUpdates`` batches of a
-    run).
+def stream_watermark_progress(spark: SparkSession, folder: str, out: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per processed micro-batch of the keyed stream: watermark and row counts.
+
+    ``batch_id, watermark, input_rows, parsed_rows, late_rows, dropped_rows``:
+    the watermark at the start of the batch (3 s behind the largest earlier
+    event time), the lines read, the events parsed, and the events the
+    per-row rules judged late (within 2 s of allowed lateness) or dropped.
+    Written by the first stage of the judged stream, one row per batch.
     """
-    out = fresh_folder(spark, "watermark_progress")
-    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES)
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
-    summary = so.window_summary(keyed_event_stream(lines), end, SUMMARY_DELAY_MS,
-                                SUMMARY_WINDOW_MS)
-    runs = run_to_end(lambda: file_sink(summary, f"{out}/summary", f"{out}/checkpoint"), end)
-    schema = "batch_id bigint, watermark string, input_rows bigint, late_rows bigint"
-    report = spark.createDataFrame(_progress_rows(runs), schema)
-    return report.withColumn("watermark", F.to_timestamp("watermark"))
+    out = out or fresh_folder(spark, "watermark_progress")
+    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
+    judge = judge_batches(out, parsing.parse_keyed_lines, parsing.rejected_keyed_lines,
+                          SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
+    report = read_batches(spark, f"{out}/progress", T.StructType.fromDDL(PROGRESS))
+    return report.select(
+        F.col("batch").alias("batch_id"), F.timestamp_millis("watermark_ms").alias("watermark"),
+        "input_rows", "parsed_rows", "late_rows", "dropped_rows")

@@ -9,7 +9,8 @@ function that, for each micro-batch,
 * labels the parsed rows with the table operator (``late_labels``), seeded
   with the largest event time of all earlier batches, and writes the rows
   the rules keep, and
-* records the largest event time seen so far, one row per batch.
+* records the largest event time seen so far, and the batch's progress
+  (watermark, rows read, parsed, late and dropped), one row per batch.
 
 Every output goes to a folder named by the batch id, and the seed of batch
 ``n`` is read from the records of batches before ``n`` only, so a replayed
@@ -35,6 +36,13 @@ from tumbleweed.operators.watermarks import DROPPED, late_labels
 from tumbleweed.sinks.batches import BATCH_COLUMN, write_batch, write_batch_once
 
 
+# One row per micro-batch: the watermark at its start (epoch ms; null before
+# any event), the lines read, the events parsed, and those the rules judged
+# late (re-firing) or dropped.
+PROGRESS = ("batch long, watermark_ms long, input_rows long, parsed_rows long, "
+            "late_rows long, dropped_rows long")
+
+
 def prior_max(spark: SparkSession, maxima: str, batch_id: int) -> int | None:
     """Largest event time recorded by batches before ``batch_id``."""
     try:
@@ -69,11 +77,24 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
             events = parse(batch)
             labelled = late_labels(events, delay_ms, window_ms, lateness_ms, order, time,
                                    copies=copies, expand=expand, seed_max=seed)
+            labelled.persist()
             write_batch_once(labelled.filter(F.col("status") != DROPPED), f"{out}/judged",
                              batch_id)
-            top = events.agg(F.max(time)).first()[0]
+            weight = F.col("_copies") if copies and not expand else F.lit(1)
+            stats = labelled.agg(
+                F.max(time).alias("top"),
+                F.sum(weight).alias("parsed"),
+                F.sum(F.when(F.col("status") == DROPPED, weight)).alias("dropped"),
+                F.sum(F.when(F.col("status") == "late", weight)).alias("late")).first()
+            labelled.unpersist()
+            top = stats["top"]
+            progress = (batch_id, None if seed is None else seed - delay_ms,
+                        batch.count(), stats["parsed"] or 0, stats["late"] or 0,
+                        stats["dropped"] or 0)
         finally:
             batch.unpersist()
+        spark.createDataFrame([progress], PROGRESS) \
+            .write.mode("overwrite").parquet(f"{out}/progress/{BATCH_COLUMN}={batch_id}")
         known = [v for v in (seed, top) if v is not None]
         spark.createDataFrame([(max(known) if known else None,)], "max_ms long") \
             .write.mode("overwrite").parquet(f"{out}/maxima/{BATCH_COLUMN}={batch_id}")
