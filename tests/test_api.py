@@ -75,3 +75,33 @@ def test_whole_window_function_on_a_stream(spark, odd_dir, scratch_dir):
     # with at least its kept rows.
     joined = summary.join(got, ["key", "w_end"], "left")
     assert joined.filter(F.col("n").isNull() | (F.col("n") < F.col("cnt"))).count() == 0
+
+
+def test_edit_events_landed_as_json(spark, scratch_dir):
+    import json
+
+    from tumbleweed.schemas import WIKI_EDITS
+    from tumbleweed.sinks.batches import batch_folder_writer, latest_per_key, read_batches
+    from tumbleweed.sources import read_stream
+    from tumbleweed.streaming.runs import batch_sink
+
+    feed = os.path.join(scratch_dir, "edits")
+    os.makedirs(feed)
+    # Made-up edit events: (arrival ms after 2019-02-01 10:30:20 UTC, user, bytes).
+    base = 1549017020000
+    events = [(0, "u1", 120), (100, "u2", 7), (200, "u2", -7), (4999, "u1", -20), (5000, "u1", -5)]
+    with open(os.path.join(feed, "part-0.json"), "w", encoding="utf-8") as fh:
+        for i, (off, user, diff) in enumerate(events):
+            stamp = pd.Timestamp(base + off, unit="ms", tz="UTC").isoformat()
+            fh.write(json.dumps({"edit_seq": i, "event_ts": stamp, "arrival_ts": stamp,
+                                 "channel": "#en.wiki", "title": "T", "user": user,
+                                 "byte_diff": diff, "is_minor": False, "is_new": False,
+                                 "is_unpatrolled": False, "is_bot_edit": False,
+                                 "is_special": False, "is_talk": False}) + "\n")
+    edits = read_stream(spark, feed, WIKI_EDITS, fmt="json")
+    totals = so.processing_time_totals(edits)
+    out = os.path.join(scratch_dir, "out")
+    run_available(batch_sink(totals, batch_folder_writer(f"{out}/batches"), f"{out}/ck"))
+    got = latest_per_key(read_batches(spark, f"{out}/batches"), ["user", "w_start"], ["bytes"])
+    assert {(r.user, r.w_start - base): r.bytes for r in got.collect()} == \
+        {("u1", 0): 100, ("u2", 0): 0, ("u1", 5000): -5}
