@@ -44,7 +44,18 @@ PROGRESS = ("batch long, watermark_ms long, input_rows long, parsed_rows long, "
 
 
 def prior_max(spark: SparkSession, maxima: str, batch_id: int) -> int | None:
-    """Largest event time recorded by batches before ``batch_id``."""
+    """Largest event time recorded by batches before ``batch_id``.
+
+    Each batch records the running maximum, and Spark numbers micro-batches
+    consecutively, so the previous batch's record suffices; all records are
+    read only if it is missing.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{maxima}/{BATCH_COLUMN}={batch_id - 1}").first()["max_ms"]
+    except AnalysisException:
+        pass
     try:
         records = spark.read.parquet(maxima)
     except AnalysisException:
