@@ -105,3 +105,16 @@ def test_edit_events_landed_as_json(spark, scratch_dir):
     got = latest_per_key(read_batches(spark, f"{out}/batches"), ["user", "w_start"], ["bytes"])
     assert {(r.user, r.w_start - base): r.bytes for r in got.collect()} == \
         {("u1", 0): 100, ("u2", 0): 0, ("u1", 5000): -5}
+
+
+def test_exactly_once_skips_a_replayed_batch(spark, scratch_dir):
+    from tumbleweed.sinks.callbacks import ExactlyOnce
+
+    calls = []
+    sink = ExactlyOnce(lambda rows, batch_id: calls.append((batch_id, rows.count())),
+                       os.path.join(scratch_dir, "ledger"))
+    batch = spark.createDataFrame([(1,), (2,)], "x long")
+    sink(batch, 0)
+    sink(batch, 0)
+    sink(batch.limit(1), 1)
+    assert calls == [(0, 2), (1, 1)]
