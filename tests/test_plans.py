@@ -83,3 +83,33 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+
+
+def _strict_ms(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+                                        text):
+        return None
+    try:
+        parsed = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return int(parsed.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(
+    st.tuples(st.integers(1970, 2099), st.integers(1, 13), st.integers(0, 32),
+              st.integers(0, 25), st.integers(0, 60), st.integers(0, 60)).map(
+        lambda t: "%04d-%02d-%02d %02d:%02d:%02d" % t),
+    st.sampled_from(["", " ", "2026-03-02T10:00:00Z", "2026/03/02 10:00:00",
+                     "2026-03-02 10:00:00 +08", "2026-03-02 10:00", None])),
+    min_size=1, max_size=40))
+def test_entry_times_match_strict_parsing(spark, texts):
+    from tumbleweed.functions.times import entry_time_ms
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = {r.i: r.ms for r in df.select("i", entry_time_ms("t").alias("ms")).collect()}
+    assert got == {i: _strict_ms(t) for i, t in enumerate(texts)}
