@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tumbleweed.operators import parsing
 from tumbleweed.schemas import CLICK_LINES, KEYED_LINES
@@ -89,3 +92,31 @@ def test_every_odd_row_lands_once(spark, odd_dir, table, parse, reject):
     bad = reject(raw).select("line_id")
     assert good.count() + bad.count() == raw.count()
     assert good.union(bad).exceptAll(raw.select("line_id")).count() == 0
+
+
+def _split_rule(line):
+    """Split at every comma and drop trailing empty fields."""
+    fields = line.split(",")
+    while fields and fields[-1] == "":
+        fields.pop()
+    return fields
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet="ab,1 -+\"\r9", max_size=12), min_size=1, max_size=40))
+def test_parsers_follow_the_split_rule(spark, lines):
+    rows = [(i, T0, "src", line) for i, line in enumerate(lines)]
+    clicks = {r.line_id: (r.user, r.url)
+              for r in parsing.parse_click_lines(spark.createDataFrame(rows, CLICK_LINES)).collect()}
+    keyed = {r.line_id: (r.key, r.ts_ms)
+             for r in parsing.parse_keyed_lines(spark.createDataFrame(rows, KEYED_LINES)).collect()}
+    want_clicks, want_keyed = {}, {}
+    for i, line in enumerate(lines):
+        fields = _split_rule(line)
+        if len(fields) < 2:
+            continue
+        want_clicks[i] = (fields[0], fields[1])
+        if re.fullmatch(r"[+-]?[0-9]+", fields[1]) and -2**63 <= int(fields[1]) < 2**63:
+            want_keyed[i] = (fields[0], int(fields[1]))
+    assert clicks == want_clicks
+    assert keyed == want_keyed
