@@ -96,3 +96,10 @@ def dedup_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         *(text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns),
         F.coalesce(F.aggregate(spans, F.lit(0).cast("long"), lambda a, s: a + s["lines"]),
                    F.lit(0)).alias("lines_cut"))
+
+
+def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+    """``docs`` with texts cut, less the documents of which only blank lines are left."""
+    cut = dedup_lines(docs, min_words)
+    emptied = (F.col("lines_cut") > 0) & ~F.col("text").rlike(r"\S")
+    return cut.where(~F.coalesce(emptied, F.lit(False))).select(*(f"`{c}`" for c in docs.columns))

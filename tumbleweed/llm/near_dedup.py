@@ -231,3 +231,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select("doc_id", "n_shingles", "component_id",
                 F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stay when each group keeps one document."""
+    gone = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")

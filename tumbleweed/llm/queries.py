@@ -6,13 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tumbleweed.llm import bpe, exact_dedup, html_text, near_dedup, secrets, toxicity
+from tumbleweed.llm import (
+    bpe, decontaminate, exact_dedup, html_text, line_dedup, near_dedup, passages, pseudonyms, secrets,
+    toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The environment variable ``PSEUDONYM_KEY`` holds the secret key; a fixed one
+    stands in where it is unset, which suits tests only.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "not a secret")
+    return pseudonyms.pseudonymize(table(spark, folder, "documents"), key)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document under the word-level BPE vocabulary."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,3 +54,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents on four-word shingles."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), size=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without later copies of repeated lines."""
+    return line_dedup.dedup_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document holds too."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

@@ -125,21 +125,23 @@ class ToxicityModel:
     def __init__(self, lexicon, trees, calibration):
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score``, the probability that each text is toxic.
+    def score(self, docs: DataFrame, keep: list[str]) -> DataFrame:
+        """The columns ``keep`` of ``docs`` as the struct ``row``, and ``score``, the
+        probability that the text is toxic.
 
         One row per row of ``docs``; null and empty texts are scored like any
-        other, a null ``doc_id`` stays null.
+        other.
         """
-        rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
+                           F.col("text").cast("string"))
         described = text_features(rows, self.lexicon)
         if self.trees is None:
-            return described.select("doc_id", F.lit(0.0).alias("score"))
+            return described.select("row", F.lit(0.0).alias("score"))
         raw = with_margin(self.trees, described)
         # A little of the raw margin keeps the order among equal calibrated values.
         calibrated = F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0))
         return self.calibration.transform(raw).select(
-            "doc_id", (0.99 * calibrated + 0.01 * F.col("margin")).alias("score"))
+            "row", (0.99 * calibrated + 0.01 * F.col("margin")).alias("score"))
 
 
 def with_margin(trees, described: DataFrame) -> DataFrame:
@@ -199,7 +201,13 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, held_out: int = 2,
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from
     ``threshold`` on), one row per row of ``docs``.
     """
-    scored = train(docs, labels, held_out).score(docs)
+    scored = train(docs, labels, held_out).score(docs, ["doc_id"]).select("row.doc_id", "score")
     return scored.select(
         "doc_id", F.coalesce(fold_of("doc_id") == held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, all columns unchanged."""
+    scored = train(docs, labels, held_out=None).score(docs, docs.columns)
+    return scored.where(F.col("score") < threshold).select("row.*")
