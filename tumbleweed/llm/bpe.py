@@ -24,7 +24,7 @@ from tumbleweed.llm import words as W
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
 
 # Distinct chunks that a task remembers before it starts afresh.
-CACHE_CHUNKS = 400_000
+CACHE_CHUNKS = 800_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -73,6 +73,16 @@ class ChunkEncoder:
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def encode_apart(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, all encoded in one call."""
+        if not chunks:
+            return []
+        found = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chunks))
+        ends = (4 * np.cumsum(counts)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
     def joins_agree(self, w: W.Words, raw: bytes) -> np.ndarray:
         """Whether encoding across each join equals encoding both sides apart."""
         kinds, at, back = np.unique(join_kinds(w), return_index=True, return_inverse=True)
@@ -108,9 +118,8 @@ class ChunkEncoder:
         distinct, known = distinct.tolist(), self.chunks
         new = [n for n, key in enumerate(distinct) if key not in known]
         spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist())
-        encoded = self.encode_all([raw[a:b].decode() for a, b in spans])
-        for n, ids in zip(new, encoded):
-            known[distinct[n]] = np.array(ids, "<u4").tobytes()
+        encoded = self.encode_apart([raw[a:b].decode() for a, b in spans])
+        known.update((distinct[n], ids) for n, ids in zip(new, encoded))
         table = [known[key] for key in distinct]
         pieces = [table[i] for i in back.tolist()]
         bounds = np.searchsorted(heads, w.first).tolist()
