@@ -127,6 +127,26 @@ def may_link(percent: int) -> Column:
     return (small * 100 >= large * percent) & (symbols_apart("l", "r") <= most)
 
 
+def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """How many of each class's shingles some other class has too, at most.
+
+    Shingles are told apart by 32 bits, so the count may be too high, never too low.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch, "text"):
+                values, bounds = W.distinct_per_text(
+                    *W.shingle_hashes(W.split_words(part.column("text")), size))
+                doc = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("class").take(pa.array(doc)), pa.array(values.astype(np.uint32).view(np.int32))],
+                    ["class", "shingle"])
+
+    rows = texts.select("class", "text").mapInArrow(run, "class long, shingle int")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("classes")).where("classes > 1")
+    return rows.join(common, "shingle").groupBy("class").agg(F.count("*").alias("shared"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of classes whose full shingle sets are similar enough."""
 
@@ -209,10 +229,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = materialize(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = placed.join(mixed.where("low < high").select("key"), "key", "left_semi")
+    # A link takes percent / (100 + percent) of both sizes in common, so a class of
+    # which fewer shingles occur anywhere else cannot have it.  This leaves out the
+    # many near misses around a large group.
+    counts = shared_shingles(texts.join(apart.select("class").distinct(), "class", "left_semi"), size)
+    apart = apart.join(classes.select("class", "keys"), "class")
+    apart = materialize(apart.join(counts, "class").where(
+        (100 + percent) * F.col("shared") >= percent * (1 + percent / 100) * F.col("n_shingles")), "apart")
+    once = F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.key")
+    enough = (100 + percent) * F.least("l.shared", "r.shared") \
+        >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles"))
     rest = (
         apart.alias("l").join(apart.alias("r"), (F.col("l.key") == F.col("r.key"))
                               & (F.col("l.class") < F.col("r.class"))
-                              & (F.col("l.component") != F.col("r.component")) & may_link(percent))
+                              & (F.col("l.component") != F.col("r.component")) & enough
+                              & may_link(percent) & once)
         .select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
     )
     more = materialize(confirmed(rest, texts, size, percent), "confirmed")
