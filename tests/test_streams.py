@@ -268,3 +268,11 @@ def test_windowed_stream_runs_on_while_input_arrives(spark, odd_dir, scratch_dir
     for i in _land(spark, odd_dir, "keyed_lines", "line_id", feed, pieces):
         summary = streams.window_summary_query(spark, f"{feed}/*", out, flush=i == pieces - 1)
     assert _same(summary, reports.window_summary(spark, odd_dir))
+
+
+def test_edit_totals_do_not_depend_on_landing_order(spark, sf_small, scratch_dir):
+    """Edits landed newest first, one file per run, still all count."""
+    feed = _feed_folder(scratch_dir)
+    for _ in _land(spark, sf_small, "wiki_edits", [("arrival_ts", "descending")], feed, 4):
+        got = jobs.edit_totals_job(spark, f"{feed}/*", os.path.join(scratch_dir, "out"))
+    assert _same(got, reports.edit_totals(spark, sf_small))

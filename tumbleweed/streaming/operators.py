@@ -140,18 +140,19 @@ def apply_to_windows(windows: DataFrame, fn, schema, key: str = "key") -> DataFr
 
 def processing_time_totals(edits: DataFrame, key: str = "user", value: str = "byte_diff",
                            arrival: str = "arrival_ts", window_ms: int = 5_000,
-                           horizon: str = "1 hour") -> DataFrame:
+                           horizon: str | None = None) -> DataFrame:
     """Signed sum per key per arrival-time window: ``key, w_start, bytes``.
 
     For update mode.  Arrival time is carried by each row, so results do not
-    depend on batching.  ``horizon`` bounds how long a window's state is
-    kept after newer arrivals; it only frees state, since arrival stamps do
-    not run backwards by that much.
+    depend on batching, and no edit is late.  State is one sum per key and
+    window.  ``horizon`` frees it that long after newer arrivals; give it only
+    where input never lands later than that, since such edits are dropped.
     """
+    rows = edits.select(key, value, arrival)
+    if horizon is not None:
+        rows = rows.withWatermark(arrival, horizon)
     return (
-        edits.select(key, value, arrival)
-        .withWatermark(arrival, horizon)
-        .groupBy(F.col(key), F.window(arrival, f"{window_ms} milliseconds"))
+        rows.groupBy(F.col(key), F.window(arrival, f"{window_ms} milliseconds"))
         .agg(F.sum(F.col(value).cast("bigint")).alias("bytes"))
         .select(key, epoch_ms("window.start").alias("w_start"), "bytes")
     )
