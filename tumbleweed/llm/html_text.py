@@ -129,11 +129,14 @@ def blocks(page: str) -> list[Block]:
 
 
 def features(found: list[Block]) -> list[tuple[float, ...]]:
-    """Each block's place, word count and link density, and its neighbours'."""
+    """Each block's place, word count and link density, and its neighbours'.
+
+    Where a page has an article, what stands outside it counts as aside.
+    """
     shape = [(float(b.words), b.link_words / b.words) for b in found]
     shape = [(0.0, 0.0), *shape, (0.0, 0.0)]
     in_page = any(b.place > 0 for b in found)
-    return [(b.place, in_page, *shape[i + 1], *shape[i], *shape[i + 2], b.list_item)
+    return [(b.place or -in_page, *shape[i + 1], *shape[i], *shape[i + 2], b.list_item)
             for i, b in enumerate(found)]
 
 
@@ -150,6 +153,11 @@ LABELLED = (
     "nav:- l2|- l3;div:+ w25|+ w40 l2|+ w33;div sidebar:- w50|- l7;div:- w4 l3|- l2|- w5",
     "div:- l3|- w1 l5;div:+ w110|+ w18|+ w64 l3|+ w22;div comments:- w42|- w28;div:- l2|- l2|- w4",
     "div:- w2|- l1;div:+ w30|+ w5|+ w48|+ w21;footer:- w16|- w30;div:- w3|- l5",
+    "div:- l1;div:+ w42|+ w39;footer:- w1",
+    "div:- w3;div:+ w20;div:- l2",
+    "div:+ w70|+ w28|+ w150|+ w33",
+    "div:- l2|- l3|- l2;div:+ w55|+ w61|+ w24|+ w80|+ w36;div:- w2",
+    "div:- l12|- l25|- l30;div:+ w90|+ w44|+ w27;div:- l14|- l22",
 )
 
 
