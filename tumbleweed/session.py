@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (all times are instants in
 # epoch milliseconds), adaptive execution for runtime re-planning and skewed
@@ -88,16 +91,59 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df, purpose: str = "materialized"):
+# Folders written by ``materialize`` inside the innermost ``temporary_tables``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder; read it back.
 
     For a result that several later branches of a plan read: each would
     otherwise recompute it from the source.  The table lives in a fresh
     folder under the shared checkpoint folder (never a machine-local one),
     so it survives the loss of the executors that wrote it, and Parquet
-    keeps the reads columnar and compressed.
+    keeps the reads columnar and compressed.  It stays there for the caller,
+    unless the call is made inside ``temporary_tables``.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes in this block at its end.
+
+    Only folders made inside the block are removed.  A DataFrame that reads
+    them is of no use afterwards, so finish the work on it inside.
+    """
+    written: list[str] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
+def settled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """The result of ``compute``, written once, without its intermediate tables.
+
+    For work in many steps with a small result: only the result stays in the
+    shared folder, not the tables that the steps materialized.
+    """
+    path = fresh_folder(spark, purpose)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
+    with temporary_tables(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
