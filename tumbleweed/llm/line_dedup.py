@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, settled
 
 DOC = ["doc_id", "text_key"]
 
@@ -84,7 +84,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """
     text_key = F.xxhash64(F.col("text"))
     rows = docs.select("doc_id", "text", text_key.alias("text_key"))
-    cuts = repeated_runs(rows, min_words)
+    cuts = settled(docs.sparkSession, lambda: repeated_runs(rows, min_words), "cuts")
     joined = docs.alias("d").join(
         cuts.alias("c"), (F.xxhash64(F.col("d.text")) == F.col("c.text_key"))
         & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")), "left")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tumbleweed.llm import words as W
 from tumbleweed.llm.components import connected_components
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, settled
 
 CHUNKS, CHUNK_SYMBOLS, ERRORS = 10, 5, 1
 KEY_SYMBOLS = CHUNKS * CHUNK_SYMBOLS
@@ -186,6 +186,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     results.  Every link reported is exact.  A pair at the threshold shares no
     key with a chance of about one in a million.
     """
+    return settled(docs.sparkSession, lambda: _grouped(docs, size, percent), "near-duplicates")
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     sketches = materialize(sketch(rows, size), "sketches")

@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, temporary_tables
 
 # Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -201,7 +201,9 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, held_out: int = 2,
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from
     ``threshold`` on), one row per row of ``docs``.
     """
-    scored = train(docs, labels, held_out).score(docs, ["doc_id"]).select("row.doc_id", "score")
+    with temporary_tables(docs.sparkSession):
+        model = train(docs, labels, held_out)
+    scored = model.score(docs, ["doc_id"]).select("row.doc_id", "score")
     return scored.select(
         "doc_id", F.coalesce(fold_of("doc_id") == held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
@@ -209,5 +211,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, held_out: int = 2,
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, all columns unchanged."""
-    scored = train(docs, labels, held_out=None).score(docs, docs.columns)
+    with temporary_tables(docs.sparkSession):
+        model = train(docs, labels, held_out=None)
+    scored = model.score(docs, docs.columns)
     return scored.where(F.col("score") < threshold).select("row.*")
