@@ -129,21 +129,25 @@ def test_window_functions_see_whole_windows(spark):
 
 
 def test_renderings_ignore_the_session_zone(spark):
-    df = spark.createDataFrame([(B, "2019-02-01 10:30:20")], "ms long, t string")
+    # The second time is one that clocks in New York skip.
+    df = spark.createDataFrame([(B, "2019-02-01 10:30:20"), (1772937000000, "2026-03-08 02:30:00")],
+                               "ms long, t string").coalesce(1)
     before = spark.conf.get("spark.sql.session.timeZone")
     results = []
-    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
         spark.conf.set("spark.sql.session.timeZone", zone)
         try:
             from tumbleweed.functions.times import format_ms
             row = df.select(format_ms("ms", "yyyy-MM-dd HH:mm:ss.SSS").alias("utc"),
                             format_ms("ms", "HH:mm", "Asia/Shanghai").alias("sh"),
                             entry_time_ms("t").alias("e"),
-                            entry_time_ms("t", "Asia/Shanghai").alias("es")).first()
-            results.append(tuple(row))
+                            entry_time_ms("t", "Asia/Shanghai").alias("es")).collect()
+            results.append(tuple(map(tuple, row)))
         finally:
             spark.conf.set("spark.sql.session.timeZone", before)
-    assert results[0] == ("2019-02-01 10:30:20.000", "18:30", B, B - 8 * 3600 * 1000)
+    assert results[0] == (
+        ("2019-02-01 10:30:20.000", "18:30", B, B - 8 * 3600 * 1000),
+        ("2026-03-08 02:30:00.000", "10:30", 1772937000000, 1772937000000 - 8 * 3600 * 1000))
     assert len(set(results)) == 1
 
 

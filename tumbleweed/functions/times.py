@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shape of entry times in score records (24-hour clock).
-ENTRY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# The same shape as a strict pattern; anything else is not a date-time.
+# Least and greatest BIGINT.
+MIN_MS, MAX_MS = -(2**63), 2**63 - 1
+# Text shape of entry times in score records (``yyyy-MM-dd HH:mm:ss``, 24-hour
+# clock) as a strict pattern; anything else is not a date-time.
 ENTRY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Rendering of report times, to the millisecond.
 MILLIS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -43,29 +44,35 @@ def window_start(ms: Column | str, size_ms: int) -> Column:
 
 
 def window_end(ms: Column | str, size_ms: int) -> Column:
-    """Exclusive end of the epoch-aligned window holding ``ms``."""
-    return window_start(ms, size_ms) + F.lit(size_ms).cast("bigint")
+    """Exclusive end of the epoch-aligned window holding ``ms``.
+
+    The window that reaches past the greatest BIGINT ends there.
+    """
+    m, size = _col(ms), F.lit(size_ms).cast("bigint")
+    return F.coalesce(F.try_add(m, size - F.pmod(m, size)), F.lit(MAX_MS))
 
 
-def _session_zone() -> str:
-    from pyspark.sql import SparkSession
+def start_of_window(end: Column | str, size_ms: int) -> Column:
+    """Start of the window of ``size_ms`` that ends at ``end``.
 
-    spark = SparkSession.getActiveSession()
-    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+    The window that reaches below the least BIGINT starts there.
+    """
+    e, size = _col(end), F.lit(size_ms).cast("bigint")
+    return F.coalesce(F.try_subtract(e - F.pmod(e, size), F.when(F.pmod(e, size) == 0, size)
+                                     .otherwise(0)), F.lit(MIN_MS))
 
 
 def format_ts(ts: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
     """Render a timestamp's wall clock in ``time_zone`` with a pattern.
 
-    ``date_format`` renders in the session zone, so the instant is first
-    shifted to the one whose session-zone wall clock equals its wall clock
-    in ``time_zone``; the result does not depend on the session zone.
+    ``date_format`` knows the session zone only, whose wall clock skips an
+    hour when summer time begins; ``to_csv`` of the one field takes the zone.
     """
     t = _col(ts)
-    session = _session_zone()
-    if time_zone != session:
-        t = F.to_utc_timestamp(F.from_utc_timestamp(t, time_zone), session)
-    return F.date_format(t, pattern)
+    text = F.to_csv(F.struct(t.alias("t")), {
+        "timestampFormat": pattern, "timeZone": time_zone, "sep": "\u0001", "quote": "\u0002",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    return F.when(t.isNotNull(), text)
 
 
 def format_ms(ms: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
@@ -78,13 +85,9 @@ def entry_time_ms(text: Column | str, time_zone: str = "UTC") -> Column:
 
     Null for null, empty or differently shaped text, and for impossible
     dates or times: nothing rolls over into the next day or month.  The
-    shape is checked first; ``try_to_timestamp`` then rejects impossible
-    values.
+    shape is checked first; the cast then rejects impossible values.  The
+    text is read as UTC, whatever the session zone, and then moved.
     """
     t = _col(text)
-    # Parsing reads the wall clock in the session zone; move it to ``time_zone``.
-    parsed = F.try_to_timestamp(t, F.lit(ENTRY_TIME_FORMAT))
-    session = _session_zone()
-    if time_zone != session:
-        parsed = F.to_utc_timestamp(F.from_utc_timestamp(parsed, session), time_zone)
-    return F.when(t.rlike(ENTRY_TIME_PATTERN), F.unix_millis(parsed))
+    parsed = F.when(t.rlike(ENTRY_TIME_PATTERN), F.concat(t, F.lit("Z")).try_cast("timestamp"))
+    return F.unix_millis(F.to_utc_timestamp(parsed, time_zone))

@@ -72,7 +72,7 @@ def lateness_status(wm_before: str, w_end: str, lateness_ms: int = 0) -> F.Colum
     limit = F.col(w_end) - F.lit(1)
     status = F.when(F.col(wm_before) < limit, F.lit(ON_TIME))
     if lateness_ms > 0:
-        status = status.when(F.col(wm_before) < limit + F.lit(lateness_ms), F.lit(LATE))
+        status = status.when(F.col(wm_before) - F.lit(lateness_ms) < limit, F.lit(LATE))
     return status.otherwise(F.lit(DROPPED))
 
 
@@ -87,10 +87,3 @@ def late_labels(events: DataFrame, delay_ms: int, window_ms: int,
     traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies,
                              expand, seed_max)
     return traced.withColumn("status", lateness_status("wm_before", "w_end", lateness_ms))
-
-
-def kept_events(events: DataFrame, delay_ms: int, window_ms: int,
-                order: str = "line_id", time: str = "ts_ms") -> DataFrame:
-    """The events an event-time window keeps when no lateness is allowed."""
-    return late_labels(events, delay_ms, window_ms, 0, order, time).filter(
-        F.col("status") == ON_TIME)

@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tumbleweed.functions.times import epoch_ms, from_epoch_ms, window_start
+from tumbleweed.functions.times import (
+    MAX_MS,
+    epoch_ms,
+    from_epoch_ms,
+    start_of_window,
+    window_start,
+)
 from tumbleweed.operators.scan import Measure, ordered_prefix
 from tumbleweed.operators.watermarks import DROPPED, LATE, ON_TIME, late_labels
 from tumbleweed.session import materialize
@@ -48,13 +54,31 @@ def tumbling_counts(events: DataFrame, key: str = "user", value: str = "url",
     """
     kept = late_labels(events, delay_ms, window_ms, 0, order, time, copies=copies,
                        expand=False).filter(F.col("status") == ON_TIME)
-    weight = F.col("_copies") if copies else F.lit(1)
-    cnt = F.coalesce(F.sum(F.when(F.col(value).isNotNull(), weight)), F.lit(0))
-    return (
-        kept.groupBy(key, "w_end")
-        .agg(cnt.cast("bigint").alias("cnt"))
-        .select(key, from_epoch_ms("w_end").alias("endT"), "cnt")
-    )
+    return count_windows(kept, key, value, "_copies" if copies else None).select(
+        key, from_epoch_ms("w_end").alias("endT"), "cnt")
+
+
+def count_windows(kept: DataFrame, key: str = "user", value: str = "url",
+                  weight: str | None = None) -> DataFrame:
+    """Non-null ``value`` per key and window, each row ``weight`` times."""
+    times = F.col(weight) if weight else F.lit(1)
+    cnt = F.coalesce(F.sum(F.when(F.col(value).isNotNull(), times)), F.lit(0))
+    return kept.groupBy(key, "w_end").agg(cnt.cast("bigint").alias("cnt"))
+
+
+def summarise_windows(kept: DataFrame, key: str = "key", time: str = "ts_ms") -> DataFrame:
+    """Count, earliest and latest time per key and window."""
+    return kept.groupBy(key, "w_end").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min(time).alias("first_ms"),
+        F.max(time).alias("last_ms"))
+
+
+def merge_windows(parts: DataFrame) -> DataFrame:
+    """Add up results of ``count_windows`` or ``summarise_windows`` by key and window."""
+    key = parts.columns[0]
+    merged = {"cnt": F.sum, "first_ms": F.min, "last_ms": F.max}
+    return parts.groupBy(key, "w_end").agg(
+        *[fn(c).alias(c) for c, fn in merged.items() if c in parts.columns])
 
 
 def window_summary(events: DataFrame, key: str = "key",
@@ -63,13 +87,9 @@ def window_summary(events: DataFrame, key: str = "key",
     """Per key and window of kept rows: count, earliest, latest and bounds."""
     kept = late_labels(events, delay_ms, window_ms, 0, order, time).filter(
         F.col("status") == ON_TIME)
-    return (
-        kept.groupBy(key, "w_end")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min(time).alias("first_ms"),
-             F.max(time).alias("last_ms"))
-        .select(key, "cnt", "first_ms", "last_ms",
-                (F.col("w_end") - F.lit(window_ms)).alias("w_start"), "w_end")
-    )
+    return summarise_windows(kept, key, time).select(
+        key, "cnt", "first_ms", "last_ms",
+        start_of_window("w_end", window_ms).alias("w_start"), "w_end")
 
 
 def window_sorted_times(events: DataFrame, key: str = "key",
@@ -126,7 +146,7 @@ def event_time_totals(edits: DataFrame, key: str = "user", value: str = "byte_di
             F.count(F.when(kept, F.lit(1))).alias("_kept"),
         )
         .filter(F.col("_kept") > 0)
-        .select(key, (F.col("w_end") - F.lit(window_ms)).alias("w_start"), "bytes", "dropped")
+        .select(key, start_of_window("w_end", window_ms).alias("w_start"), "bytes", "dropped")
     )
 
 
@@ -151,14 +171,8 @@ def lateness_firings(labelled: DataFrame, key: str = "key", order: str = "line_i
     """
     alive = materialize(labelled.filter(F.col("status") != DROPPED)
                         .select(key, "w_end", order, time, "status"), "late-windows")
-    on_time = (
-        alive.filter(F.col("status") == ON_TIME)
-        .groupBy(key, "w_end")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min(time).alias("first_ms"),
-             F.max(time).alias("last_ms"))
-        .select(key, "w_end", F.lit(-1).cast("bigint").alias("late_seq"),
-                "cnt", "first_ms", "last_ms")
-    )
+    on_time = summarise_windows(alive.filter(F.col("status") == ON_TIME), key, time).select(
+        key, "w_end", F.lit(-1).cast("bigint").alias("late_seq"), "cnt", "first_ms", "last_ms")
     scanned = ordered_prefix(
         alive, order,
         [Measure("n", "count"), Measure("lo", "min", time), Measure("hi", "max", time)],
@@ -183,7 +197,7 @@ def final_with_lateness(labelled: DataFrame, key: str = "key", time: str = "ts_m
              F.max(time).alias("last_ms"),
              F.count(F.when(F.col("status") == LATE, F.lit(1))).alias("late_rows"))
         .select(key, "cnt", "first_ms", "last_ms",
-                (F.col("w_end") - F.lit(window_ms)).alias("w_start"), "w_end", "late_rows")
+                start_of_window("w_end", window_ms).alias("w_start"), "w_end", "late_rows")
     )
 
 
@@ -194,7 +208,8 @@ def late_row_report(labelled: DataFrame, key: str = "key") -> DataFrame:
     key's late and dropped rows, null when it has none.
     """
     status = F.col("status")
-    behind = F.when(status != ON_TIME, F.col("wm_before") - (F.col("w_end") - F.lit(1)))
+    behind = F.when(status != ON_TIME, F.coalesce(
+        F.try_subtract(F.col("wm_before"), F.col("w_end") - F.lit(1)), F.lit(MAX_MS)))
     return labelled.groupBy(key).agg(
         F.count(F.when(status == ON_TIME, F.lit(1))).alias("on_time"),
         F.count(F.when(status == LATE, F.lit(1))).alias("late"),
@@ -244,7 +259,7 @@ def apply_window_batches(kept: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFr
     never split, as a whole-window function requires; prefer the algebraic
     operators above when a single window can be huge.
     """
-    rows = kept.withColumn("w_start", F.col("w_end") - F.lit(window_ms))
+    rows = kept.withColumn("w_start", start_of_window("w_end", window_ms))
     groups = [key, "w_start", "w_end"]
     n = partitions or int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(n, *groups).sortWithinPartitions(
