@@ -11,8 +11,7 @@ from tumbleweed.operators import parsing, windows
 from tumbleweed.plans import reports, tables
 from tumbleweed.sources import read_line_stream, stamp_arrival
 from tumbleweed.streaming import operators as so
-from tumbleweed.streaming.flush import EndOfInput
-from tumbleweed.streaming.runs import file_sink, run_available, run_to_end
+from tumbleweed.streaming.runs import batch_sink, file_sink, run_available
 
 
 def test_text_line_stream_with_arrival_stamp(spark, scratch_dir):
@@ -53,28 +52,23 @@ def test_window_fold_follows_arrival_order(spark):
 
 
 def test_whole_window_function_on_a_stream(spark, odd_dir, scratch_dir):
-    from tumbleweed.plans.streams import KEYED_MARKER, feed_stream, keyed_event_stream
+    from tumbleweed.plans.streams import feed_stream
     from tumbleweed.schemas import KEYED_LINES
+    from tumbleweed.streaming.judge import judge_batches, judged_rows
 
     out = os.path.join(scratch_dir, "out")
     lines = feed_stream(spark, odd_dir, "keyed_lines", KEYED_LINES)
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
-    gathered = so.window_rows(keyed_event_stream(lines), end, 3000, 5000, ["ts_ms"])
+    judge = judge_batches(out, parsing.parse_keyed_lines, None, 3000, 5000)
+    run_available(batch_sink(lines, judge, f"{out}/checkpoint"))
 
     def summarise(group, rows: pd.DataFrame) -> pd.DataFrame:
         key, w_start, w_end = group
-        return pd.DataFrame({"key": [key], "w_end": [w_end], "n": [len(rows)],
-                             "first_ms": [rows.ts_ms.iloc[0]], "last_ms": [rows.ts_ms.iloc[-1]]})
+        return pd.DataFrame({"key": [key], "cnt": [len(rows)], "first_ms": [rows.ts_ms.min()],
+                             "last_ms": [rows.ts_ms.max()], "w_start": [w_start], "w_end": [w_end]})
 
-    applied = so.apply_to_windows(
-        gathered, summarise, "key string, w_end long, n long, first_ms long, last_ms long")
-    run_to_end(lambda: file_sink(applied, f"{out}/windows", f"{out}/checkpoint"), end)
-    got = spark.read.parquet(f"{out}/windows")
     summary = reports.window_summary(spark, odd_dir)
-    # One batch keeps every parsed row, so every window of the rules appears
-    # with at least its kept rows.
-    joined = summary.join(got, ["key", "w_end"], "left")
-    assert joined.filter(F.col("n").isNull() | (F.col("n") < F.col("cnt"))).count() == 0
+    got = windows.apply_window_function(judged_rows(spark, out), summarise, summary.schema)
+    assert got.exceptAll(summary).count() == 0 and summary.exceptAll(got).count() == 0
 
 
 def test_edit_events_landed_as_json(spark, scratch_dir):
@@ -83,7 +77,6 @@ def test_edit_events_landed_as_json(spark, scratch_dir):
     from tumbleweed.schemas import WIKI_EDITS
     from tumbleweed.sinks.batches import batch_folder_writer, latest_per_key, read_batches
     from tumbleweed.sources import read_stream
-    from tumbleweed.streaming.runs import batch_sink
 
     feed = os.path.join(scratch_dir, "edits")
     os.makedirs(feed)

@@ -12,11 +12,14 @@ import pytest
 from tumbleweed.plans import jobs, reports
 
 
-def _text_lines(folder: str) -> list[str]:
-    files = [f for f in glob.glob(f"{folder}/part-*") if not f.endswith(".crc")]
-    assert len(files) == 1, files
-    with open(files[0], encoding="utf-8", newline="") as fh:
-        return fh.read().split("\n")[:-1]
+def _text_lines(folder: str, files: int | None = 1) -> list[str]:
+    found = glob.glob(f"{folder}/part-*")
+    assert files is None or len(found) == files, found
+    lines = []
+    for name in found:
+        with open(name, encoding="utf-8", newline="") as fh:
+            lines += fh.read().split("\n")[:-1]
+    return lines
 
 
 def test_score_totals_job_replaces_its_output(spark, sf_small, scratch_dir):
@@ -44,10 +47,28 @@ def test_upsert_rerun_changes_nothing(spark, odd_dir, scratch_dir):
     expected = reports.score_totals(spark, odd_dir)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
     assert jobs.merge_increment(None, expected).exceptAll(expected).count() == 0
-    hours = jobs.merged_hours(spark, f"{scratch_dir}/ledger")
+    hours = jobs.merged_hours(spark, f"{scratch_dir}/ledger").collect()
     again = jobs.score_totals_upsert(spark, odd_dir, scratch_dir)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
-    assert jobs.merged_hours(spark, f"{scratch_dir}/ledger") == hours
+    assert jobs.merged_hours(spark, f"{scratch_dir}/ledger").collect() == hours
+
+
+def test_upsert_takes_late_hours_and_late_rows(spark, scratch_dir):
+    hour = 3_600_000
+    # Made-up score records: (hour, name, score), landed in this order, one file each.
+    landed = [(5, "a", 1), (2, "a", 10), (2, "b", 0), (5, "a", 100), (6, None, 7), (2, "a", -10)]
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    for i, (at, name, score) in enumerate(landed):
+        spark.createDataFrame([(i, at * hour, name, score)], "seq long, at long, name string, s int") \
+            .selectExpr("seq", "timestamp_millis(at + 5) arrival_ts", "seq user_id", "name",
+                        "'p' project", "s score", "string(NULL) entered_at") \
+            .write.mode("append").parquet(f"{feed}/score_events.parquet")
+        if i == 3:  # a crash before the ledger entry leaves a version that nothing names
+            spark.createDataFrame([("a", 999)], "name string, sumNum long") \
+                .write.parquet(f"{out}/totals/merge=4")
+        got = jobs.score_totals_upsert(spark, feed, out)
+        want = reports.score_totals(spark, feed)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_merge_increment_upserts_null_safely(spark):
@@ -61,18 +82,13 @@ def test_click_counts_job_writes_the_delimited_file(spark, odd_dir, scratch_dir)
     counts = jobs.click_counts_job(spark, odd_dir, scratch_dir)
     lines = _text_lines(f"{scratch_dir}/file")
     expected = reports.click_counts_delimited(spark, odd_dir)
-    # The stream may keep rows the per-row rules drop, so compare with the
-    # lines rendered from the stream's own counts.
-    from tumbleweed.functions import render
-    own = sorted(r.line for r in counts.select(
-        render.click_count_text("user", "endT", "cnt").alias("line")).collect())
-    assert sorted(lines) == own
-    assert len(lines) >= expected.count()
+    assert sorted(lines) == sorted(r.line for r in expected.collect())
+    assert counts.count() == len(lines)
 
 
 def test_window_summary_job_report_and_quarantine(spark, odd_dir, scratch_dir):
     summary = jobs.window_summary_job(spark, odd_dir, scratch_dir)
-    lines = _text_lines(f"{scratch_dir}/report")
+    lines = _text_lines(f"{scratch_dir}/report", files=None)
     assert len(lines) == summary.count()
     assert all(line.startswith("(") and " <----> " in line for line in lines)
     quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
@@ -100,9 +116,10 @@ def test_declared_delimited_table_round_trips(spark, scratch_dir):
     import datetime as dt
 
     from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite
-    # Made-up counts: users with surrounding spaces, a quote and an empty name.
+    # Made-up counts: users with surrounding spaces, a quote, a carriage return and no name.
     rows = [(" u12 ", dt.datetime(2026, 3, 2, 10, 31), 2), ('"q', dt.datetime(2026, 3, 2, 10, 32), 1),
-            ("", dt.datetime(2026, 3, 2, 10, 33), 5), ("Zoë", dt.datetime(2026, 3, 2, 0, 0), 7)]
+            ("", dt.datetime(2026, 3, 2, 10, 33), 5), ("c\rd", dt.datetime(2026, 3, 2, 10, 34), 3),
+            ("Zoë", dt.datetime(2026, 3, 2, 0, 0), 7)]
     counts = spark.createDataFrame(rows, "user string, endT timestamp, cnt long")
     path = os.path.join(scratch_dir, "file")
     declare_delimited_table(spark, "round_trip_counts", "user STRING, endT TIMESTAMP, cnt BIGINT",
@@ -110,7 +127,7 @@ def test_declared_delimited_table_round_trips(spark, scratch_dir):
     insert_overwrite(counts, "round_trip_counts")
     assert sorted(_text_lines(path)) == sorted([
         " u12 |2026-03-02 10:31:00.0|2", '"q|2026-03-02 10:32:00.0|1',
-        "|2026-03-02 10:33:00.0|5", "Zoë|2026-03-02 00:00:00.0|7"])
+        "|2026-03-02 10:33:00.0|5", "c\rd|2026-03-02 10:34:00.0|3", "Zoë|2026-03-02 00:00:00.0|7"])
     # Unquoted, the empty user comes back as null; everything else exactly.
     from pyspark.sql import functions as F
     back = spark.table("round_trip_counts").withColumn("user", F.coalesce("user", F.lit("")))

@@ -1,4 +1,4 @@
-"""Streams: restart from a checkpoint, end-of-input flush, exactly-once sinks.
+"""Streams: restart from a checkpoint, open windows, exactly-once sinks.
 
 Inputs are staged as several files in a folder the test owns; each call of
 a stream function processes what has landed so far and resumes from the
@@ -37,6 +37,12 @@ def _land(spark, src, table, order, dest, pieces):
         yield i
 
 
+def _land_rows(rows, folder, table):
+    """Land ``rows`` as the one file ``<folder>/<table>.parquet``."""
+    os.makedirs(folder)
+    pq.write_table(rows.toArrow(), f"{folder}/{table}.parquet")
+
+
 def _feed_folder(scratch):
     """A folder whose sub-folders hold the landed files of a feed."""
     return os.path.join(scratch, "feed")
@@ -94,75 +100,34 @@ def test_update_streams_reach_the_batch_values(spark, odd_dir):
     assert _same(streams.stream_edit_totals(spark, odd_dir), reports.edit_totals(spark, odd_dir))
 
 
-def _within(stream, table, parsed_counts, keys):
-    """The allowed error of a per-batch stream against the per-row rules."""
-    joined = table.alias("t").join(stream.alias("s"), keys, "left")
-    missing = joined.filter(F.col("s.cnt").isNull()).count()
-    too_small = joined.filter(F.col("s.cnt") < F.col("t.cnt")).count()
-    over = stream.alias("s").join(parsed_counts.alias("p"), keys, "left").filter(
-        F.col("s.cnt") > F.col("p.n")).count()
-    return missing, too_small, over
-
-
-def test_stream_windows_lie_within_the_rules(spark, odd_dir):
-    clicks = parsing.click_events(spark.read.parquet(f"{odd_dir}/click_lines.parquet"))
-    parsed = clicks.groupBy("user", windows.from_epoch_ms(
-        F.col("ts_ms") - F.pmod("ts_ms", F.lit(60000)) + 60000).alias("endT")).agg(
-        F.count("url").alias("n"))
-    got = streams.stream_click_counts(spark, odd_dir)
-    assert _within(got, reports.click_counts(spark, odd_dir), parsed, ["user", "endT"]) == (0, 0, 0)
-    keyed = parsing.parse_keyed_lines(spark.read.parquet(f"{odd_dir}/keyed_lines.parquet"))
-    parsed = keyed.groupBy("key", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000)) + 5000)
-                           .alias("w_end")).agg(F.count("*").alias("n"))
-    got = streams.stream_window_summary(spark, odd_dir)
-    assert _within(got, reports.window_summary(spark, odd_dir), parsed, ["key", "w_end"]) \
-        == (0, 0, 0)
-    final = streams.stream_window_lateness_final(spark, odd_dir)
-    assert _within(final, reports.window_final_with_lateness(spark, odd_dir), parsed,
-                   ["key", "w_end"]) == (0, 0, 0)
+def test_stream_windows_equal_the_tables(spark, odd_dir):
+    assert _same(streams.stream_click_counts(spark, odd_dir), reports.click_counts(spark, odd_dir))
+    assert _same(streams.stream_window_summary(spark, odd_dir),
+                 reports.window_summary(spark, odd_dir))
 
 
 def test_one_line_per_batch_follows_the_rules_exactly(spark, scratch_dir):
     # Made-up keyed lines: (offset after B in ms), all key "a".
     offsets = [1000, 4000, 7998, 2000, 7999, 3000, 8000, 3500, 10000, 4500, 13000]
-    t0 = dt.datetime(2026, 3, 2)
-    feed = os.path.join(scratch_dir, "feed")
-    out = os.path.join(scratch_dir, "out")
-    rows = [(i + 1, t0, "gw-1", f"a,{B + off}") for i, off in enumerate(offsets)]
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], KEYED_LINES).write.parquet(f"{feed}/keyed_lines.parquet-{i}")
-        summary = _keyed_summary_step(spark, feed, out, flush=i == len(rows) - 1)
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    for _ in _one_line_each(spark, feed, offsets):
+        summary = streams.window_summary_query(spark, f"{feed}/*", out)
     got = {r.w_end - B: (r.cnt, r.first_ms - B, r.last_ms - B) for r in summary.collect()}
     assert got == {5000: (3, 1000, 4000), 10000: (3, 7998, 8000), 15000: (2, 10000, 13000)}
 
 
-def _keyed_summary_step(spark, feed, out, flush):
-    from tumbleweed.plans.streams import KEYED_MARKER, keyed_event_stream
-    from tumbleweed.streaming import operators as so
-    from tumbleweed.streaming.flush import EndOfInput
-    from tumbleweed.streaming.runs import file_sink, run_available
-
-    lines = spark.readStream.schema(KEYED_LINES).parquet(f"{feed}/*")
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
-    summary = so.window_summary(keyed_event_stream(lines), end, 3000, 5000)
-    run_available(file_sink(summary, f"{out}/summary", f"{out}/checkpoint"))
-    if flush:
-        end.signal()
-        run_available(file_sink(summary, f"{out}/summary", f"{out}/checkpoint"))
-    try:
-        return spark.read.parquet(f"{out}/summary")
-    except Exception:
-        return spark.createDataFrame([], "key string, cnt long, first_ms long, last_ms long, "
-                                         "w_start long, w_end long")
+def _one_line_each(spark, feed, offsets):
+    """Land one keyed line per file; yields after each."""
+    for i, off in enumerate(offsets):
+        row = (i + 1, dt.datetime(2026, 3, 2), "gw-1", f"a,{B + off}")
+        _land_rows(spark.createDataFrame([row], KEYED_LINES), f"{feed}/line-{i}", "keyed_lines")
+        yield i
 
 
 def test_sql_text_runs_on_table_and_stream(spark, odd_dir):
     table = jobs.click_counts_sql(spark, odd_dir)
     assert _same(table, reports.click_counts(spark, odd_dir))
-    stream = jobs.click_counts_sql_stream(spark, odd_dir)
-    parsed = reports.parse_click_lines(spark, odd_dir).count()
-    assert stream.agg(F.sum("cnt")).first()[0] <= parsed
-    assert table.join(stream, ["user", "endT"], "left_anti").count() == 0
+    assert _same(jobs.click_counts_sql_stream(spark, odd_dir), table)
 
 
 def test_changelog_applied_equals_stream_totals(spark, odd_dir):
@@ -171,30 +136,16 @@ def test_changelog_applied_equals_stream_totals(spark, odd_dir):
 
 
 def test_stream_firings_follow_the_rules_with_one_line_per_batch(spark, scratch_dir):
-    from tumbleweed.plans.streams import KEYED_MARKER_WITH_ORDER, keyed_event_stream
-    from tumbleweed.streaming import operators as so
-    from tumbleweed.streaming.flush import EndOfInput
-    from tumbleweed.streaming.runs import file_sink, run_available
-
     # Made-up keyed lines: (offset after B in ms), all key "a"; the same rows
     # the table rules label in test_watermarks, plus a late row for a window
     # that had no on-time row.
     offsets = [1000, 4000, 7998, 2000, 7999, 3000, 8000, 3500, 10000, 4500, 13000, 9000,
                20000, 14999]
-    t0 = dt.datetime(2026, 3, 2)
-    feed = os.path.join(scratch_dir, "feed")
-    out = os.path.join(scratch_dir, "out")
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_ORDER, "rowtime")
-    lines = spark.readStream.schema(KEYED_LINES).parquet(f"{feed}/*")
-    firings = so.lateness_firings(keyed_event_stream(lines), end, 3000, 5000, 2000)
-    rows = [(i + 1, t0, "gw-1", f"a,{B + off}") for i, off in enumerate(offsets)]
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], KEYED_LINES).write.parquet(f"{feed}/keyed_lines-{i}")
-        run_available(file_sink(firings, f"{out}/firings", f"{out}/checkpoint"))
-    end.signal()
-    run_available(file_sink(firings, f"{out}/firings", f"{out}/checkpoint"))
+    feed, out = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "out")
+    for _ in _one_line_each(spark, feed, offsets):
+        firings = streams.stream_lateness_firings(spark, f"{feed}/*", out)
     got = sorted((r.w_end - B, r.late_seq, r.cnt, r.first_ms - B, r.last_ms - B)
-                 for r in spark.read.parquet(f"{out}/firings").collect())
+                 for r in firings.collect())
 
     table_rows = spark.createDataFrame([(i + 1, "a", B + off) for i, off in enumerate(offsets)],
                                        "line_id long, key string, ts_ms long")
@@ -261,13 +212,47 @@ def test_two_stage_streams_equal_the_tables_across_batches(spark, odd_dir, scrat
     assert _same(sql, reports.click_counts(spark, odd_dir))
 
 
-def test_windowed_stream_runs_on_while_input_arrives(spark, odd_dir, scratch_dir):
+def test_windowed_jobs_take_more_input_after_each_run(spark, odd_dir, scratch_dir):
     feed = _feed_folder(scratch_dir)
     out = os.path.join(scratch_dir, "out")
-    pieces = 3
-    for i in _land(spark, odd_dir, "keyed_lines", "line_id", feed, pieces):
-        summary = streams.window_summary_query(spark, f"{feed}/*", out, flush=i == pieces - 1)
+    for _ in _land(spark, odd_dir, "keyed_lines", "line_id", feed, 3):
+        summary = jobs.window_summary_job(spark, f"{feed}/*", f"{out}/keyed")
     assert _same(summary, reports.window_summary(spark, odd_dir))
+    closed = streams.window_summary_query(spark, f"{feed}/*", f"{out}/keyed", flush=False)
+    assert closed.exceptAll(summary).count() == 0 and closed.count() < summary.count()
+    feed = os.path.join(scratch_dir, "clicks")
+    for _ in _land(spark, odd_dir, "click_lines", "line_id", feed, 3):
+        counts = jobs.click_counts_job(spark, f"{feed}/*", f"{out}/clicks")
+    assert _same(counts, reports.click_counts(spark, odd_dir))
+
+
+def test_far_times_keep_their_windows_on_the_stream(spark, scratch_dir):
+    # Made-up keyed lines: microseconds in the milliseconds field, and both ends of BIGINT.
+    times = [B, B * 1000, 2**63 - 1, -2**63, B + 1]
+    rows = [(i, dt.datetime(2026, 3, 2), "gw-1", f"k{i},{t}") for i, t in enumerate(times)]
+    feed = os.path.join(scratch_dir, "feed")
+    _land_rows(spark.createDataFrame(rows, KEYED_LINES), feed, "keyed_lines")
+    table = reports.window_summary(spark, feed)
+    assert _same(streams.stream_window_summary(spark, feed), table)
+    assert {r.key: r.first_ms for r in table.collect()} == {
+        "k0": B, "k1": B * 1000, "k2": 2**63 - 1}
+    assert _same(streams.stream_lateness_firings(spark, feed),
+                 reports.window_lateness_firings(spark, feed))
+    assert reports.late_row_report(spark, feed).count() == 5
+
+
+def test_a_hot_name_keeps_its_running_total_across_batches(spark, scratch_dir):
+    feed, out = _feed_folder(scratch_dir), os.path.join(scratch_dir, "out")
+    for part in range(3):
+        # Made-up scores: one name holds most rows, and its sum often stays the same.
+        rows = spark.range(part * 30_000, (part + 1) * 30_000).selectExpr(
+            "id seq", "timestamp_millis(id) arrival_ts", "id user_id",
+            "CASE WHEN id % 10 < 8 THEN 'hot' WHEN id % 10 = 8 THEN NULL ELSE 'n' || id % 97 END name",
+            "'p' project", "int(id % 3 - 1) score", "string(NULL) entered_at")
+        _land_rows(rows, f"{feed}/part-{part}", "score_events")
+        got = streams.live_score_totals_job(spark, f"{feed}/*", out)
+    scores = spark.read.parquet(f"{feed}/*/score_events.parquet")
+    assert _same(got, cl.running_sum_changelog(scores))
 
 
 def test_edit_totals_do_not_depend_on_landing_order(spark, sf_small, scratch_dir):

@@ -39,8 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--max-files-per-trigger", type=int, default=None,
                         help="streaming jobs: files per micro-batch")
     parser.add_argument("--no-flush", action="store_true",
-                        help="windowed streaming jobs: keep the last windows open for "
-                             "input still to come (a flushed job takes no more input)")
+                        help="windowed streaming jobs: leave out windows that input still "
+                             "to come may change")
     args = parser.parse_args(argv)
     spark = build_session(f"tumbleweed-{args.job}")
     kwargs = {}

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tumbleweed.functions.times import MIN_MS
 from tumbleweed.operators.scan import Measure, ordered_prefix, ordered_prefix_of_copies
 
 
@@ -25,16 +26,26 @@ def _emit(seq, flag, key, value):
 
 
 def running_sum_changelog(df: DataFrame, key: str = "name", value: str = "score",
-                          order: str = "seq", out_value: str = "sumNum") -> DataFrame:
+                          order: str = "seq", out_value: str = "sumNum",
+                          before: DataFrame | None = None) -> DataFrame:
     """Changelog of the running BIGINT sum of ``value`` per ``key``.
 
     Columns ``order, is_add, key, out_value``.  A later zero leaves the sum
-    unchanged and emits nothing; a first zero emits one add of 0.
+    unchanged and emits nothing; a first zero emits one add of 0.  ``before``
+    (``key, out_value``, one row per key) holds the sums of earlier rows, from
+    which the changes go on.
     """
+    rows = df.select(order, key, F.col(value).cast("bigint").alias("_v"))
+    source = None
+    if before is not None:
+        # Each earlier sum takes part as a first row of its key.
+        source, first_of_all = rows, F.lit(MIN_MS).alias(order)
+        rows = rows.unionByName(before.select(first_of_all, key, F.col(out_value).alias("_v")))
     scanned = ordered_prefix(
-        df.select(order, key, F.col(value).cast("bigint").alias("_v")), order,
-        [Measure("sum", "sum", "_v"), Measure("n", "count")], keys=(key,),
-    )
+        rows, order, [Measure("sum", "sum", "_v"), Measure("n", "count")], keys=(key,),
+        bounds_source=source)
+    if before is not None:
+        scanned = scanned.filter(~F.col(order).eqNullSafe(F.lit(MIN_MS)))
     seq, k, v = F.col(order), F.col(key), F.col("_v")
     prev = F.coalesce(F.col("sum_before"), F.lit(0).cast("bigint"))
     first = F.col("n_before") == 0

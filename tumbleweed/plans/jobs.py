@@ -1,21 +1,21 @@
 """End-to-end jobs: read a feed, compute, and write the results.
 
 Batch jobs take an input folder and an output folder; streaming jobs
-process everything available in the feed, flush open windows at end of
-input, and can be re-run from their checkpoint (under the output folder),
-resuming without losing or repeating output.  A windowed job flushed at end
-of input takes no further input; pass ``flush=False`` while input is still
-arriving.  Each returns its main result read back from where it was
+process everything that has landed in the feed, and can be re-run from their
+checkpoint (under the output folder) whenever more lands, without losing or
+repeating output.  Windowed jobs include the windows still open; pass
+``flush=False`` to leave them out.  Each returns its main result read back from where it was
 written.  Without an output folder a fresh one
 is taken under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tumbleweed.functions import render
 from tumbleweed.operators import parsing, totals
@@ -24,13 +24,18 @@ from tumbleweed.operators.windows import CLICK_DELAY_MS, CLICK_WINDOW_MS, EDIT_W
 from tumbleweed.plans import streams, tables
 from tumbleweed.schemas import CLICK_LINES, SCORE_EVENTS, TOTALS, WIKI_EDITS
 from tumbleweed.session import fresh_folder
-from tumbleweed.sinks.batches import latest_per_key, read_batches, split_batch_writer
+from tumbleweed.sinks.batches import (
+    BATCH_COLUMN,
+    batch_folder_writer,
+    latest_per_key,
+    read_batches,
+    split_batch_writer,
+)
 from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite, write_lines
 from tumbleweed.sources import read_table, table_path
 from tumbleweed.streaming import operators as so
-from tumbleweed.streaming.flush import EndOfInput
 from tumbleweed.streaming.judge import judge_batches, judged_stream
-from tumbleweed.streaming.runs import batch_sink, file_sink, run_available, run_to_end
+from tumbleweed.streaming.runs import batch_sink, run_available
 
 # The click count as SQL text over a view ``clicks`` with columns ``user``,
 # ``cTime``, ``url`` and the event-time column ``rowtime``.  Columns are
@@ -64,13 +69,17 @@ def _hour_ms(ts: str) -> F.Column:
     return ms - F.pmod(ms, F.lit(3_600_000))
 
 
-def merged_hours(spark: SparkSession, ledger: str) -> list[int]:
-    """Hours (epoch ms) already merged, from the ledger: one row per hour."""
+LEDGER = "merge long, hour_ms long, n_rows long, sums string, totals string"
+
+
+def merged_hours(spark: SparkSession, ledger: str) -> DataFrame:
+    """The last merge of each hour: one row per hour, with the columns of ``LEDGER``."""
     try:
-        rows = spark.read.parquet(ledger).select("hour_ms").distinct().collect()
+        merges = spark.read.schema(LEDGER).parquet(ledger)
     except AnalysisException:
-        return []
-    return sorted(r.hour_ms for r in rows)
+        merges = spark.createDataFrame([], LEDGER)
+    last = F.max_by(F.struct("merge", "n_rows", "sums", "totals"), "merge")
+    return merges.groupBy("hour_ms").agg(last.alias("last")).select("hour_ms", "last.*")
 
 
 def merge_increment(current: DataFrame | None, increment: DataFrame) -> DataFrame:
@@ -97,49 +106,47 @@ def merge_increment(current: DataFrame | None, increment: DataFrame) -> DataFram
 def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fold hourly increments of score records into a totals table by upsert.
 
-    Increments are the records of one UTC hour of arrival.  The hours with
-    records (one small aggregate over the arrival column) that are not yet
-    in the ledger (``<out>/ledger``) are pending.  Their per-name sums are
-    computed in one aggregate over the records of those hours and upserted into
-    the current totals by name, as one merge: adding increments commutes,
-    so merging the pending hours in order one by one gives the same table,
-    and a job run every hour has exactly one pending hour.  The merge writes
-    a new version of the totals table, and only then are the merged hours
-    recorded in the ledger, one row each.  Hours already in the ledger are
-    skipped, so re-running the job, or resuming it after a failure, changes
-    nothing already merged.  Returns the current totals.
+    An hour (of arrival, UTC) is pending if the ledger (``<out>/ledger``) has
+    no merge of it, or one of fewer rows than have landed since.  Pending hours
+    are merged one by one, in order.  Each merge sums the hour by name, takes
+    off what an earlier merge of the same hour put in, and upserts the rest into
+    a new version of the totals.  It counts once its row is in the ledger, so a
+    job that stops half-way, or runs again, adds nothing twice.  Returns the
+    current totals.
     """
     out = out or fresh_folder(spark, "score_totals_upsert")
-    scores = tables.score_events(spark, folder).withColumn("hour_ms", _hour_ms("arrival_ts"))
+    scores = tables.score_events(spark, folder).select(
+        _hour_ms("arrival_ts").alias("hour_ms"), "arrival_ts", "name",
+        F.col("score").cast("bigint").alias("score"))
     ledger = f"{out}/ledger"
-    done = set(merged_hours(spark, ledger))
-    hours = sorted(r.hour_ms for r in scores.select("hour_ms").distinct().collect())
-    pending = [h for h in hours if h not in done]
-    current = _current_totals(spark, out, ledger)
-    if pending:
-        # The range on the stored column reaches the Parquet reader, so row
-        # groups outside the pending hours are skipped; the hour test is exact.
-        lo = F.timestamp_millis(F.lit(pending[0]))
-        hi = F.timestamp_millis(F.lit(pending[-1] + 3_600_000))
-        increment = (scores.filter((F.col("arrival_ts") >= lo) & (F.col("arrival_ts") < hi))
-                     .filter(F.col("hour_ms").isin(pending))
-                     .groupBy("name").agg(F.sum(F.col("score").cast("bigint")).alias("sumNum")))
-        version = f"{out}/totals/hour_ms={pending[-1]}"
+    merged = merged_hours(spark, ledger)
+    last = merged.orderBy(F.col("merge").desc()).first()
+    number, version = (last["merge"], last["totals"]) if last else (0, None)
+    pending = (
+        scores.groupBy("hour_ms").agg(F.count(F.lit(1)).alias("landed"))
+        .join(merged, "hour_ms", "left").filter("n_rows IS NULL OR n_rows < landed")
+        .select("hour_ms", "landed", "sums").orderBy("hour_ms").collect())
+    for hour in pending:
+        number += 1
+        sums, before = f"{out}/sums/merge={number}", version
+        # The range on the stored column reaches the Parquet reader.
+        start = F.timestamp_millis(F.lit(hour["hour_ms"]))
+        end = F.timestamp_millis(F.lit(hour["hour_ms"] + 3_600_000))
+        (scores.filter((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+         .groupBy("name").agg(F.sum("score").alias("sumNum"))
+         .write.mode("overwrite").parquet(sums))
+        increment = spark.read.schema(TOTALS).parquet(sums)
+        if hour["sums"]:
+            earlier = spark.read.schema(TOTALS).parquet(hour["sums"])
+            increment = merge_increment(increment, earlier.withColumn("sumNum", -F.col("sumNum")))
+        current = spark.read.schema(TOTALS).parquet(before) if before else None
+        version = f"{out}/totals/merge={number}"
         merge_increment(current, increment).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(h, version) for h in pending], "hour_ms long, version string") \
-            .write.mode("append").parquet(ledger)
-        current = spark.read.schema(TOTALS).parquet(version)
-    if current is None:
+        spark.createDataFrame([(number, hour["hour_ms"], hour["landed"], sums, version)], LEDGER) \
+            .coalesce(1).write.mode("append").parquet(ledger)
+    if version is None:
         return spark.createDataFrame([], TOTALS)
-    return current
-
-
-def _current_totals(spark: SparkSession, out: str, ledger: str) -> DataFrame | None:
-    try:
-        rows = spark.read.parquet(ledger).orderBy(F.col("hour_ms").desc()).limit(1).collect()
-    except AnalysisException:
-        return None
-    return spark.read.schema(TOTALS).parquet(rows[0].version) if rows else None
+    return spark.read.schema(TOTALS).parquet(version)
 
 
 def click_feed_delimited(spark: SparkSession, folder: str, out: str | None = None,
@@ -162,14 +169,12 @@ def click_feed_delimited(spark: SparkSession, folder: str, out: str | None = Non
 def register_clicks_view(clicks: DataFrame, name: str = "clicks") -> None:
     """Register parsed clicks with ``rowtime`` under ``name``.
 
-    On a stream the view carries the watermark (1 s disorder bound); on a
-    table it holds the clicks that bound keeps, so that the same SQL text
-    gives the same windows on both.
+    A table's view holds the clicks that the 1 s disorder bound keeps; a stream
+    brings rows judged by the same rules, so that the same SQL text gives the
+    same windows on both.
     """
     rows = clicks.select("user", "cTime", "url", F.col("cTime").alias("rowtime"))
-    if clicks.isStreaming:
-        rows = rows.withWatermark("rowtime", f"{CLICK_DELAY_MS - 1} milliseconds")
-    else:
+    if not clicks.isStreaming:
         labelled = late_labels(
             clicks.select("line_id", "user", "cTime", "url",
                           F.unix_millis("cTime").alias("ts_ms")),
@@ -186,35 +191,30 @@ def click_counts_sql(spark: SparkSession, folder: str,
     return spark.sql(sql)
 
 
-CLICK_MARKER_VIEW = T.StructType([
-    T.StructField("user", T.StringType()), T.StructField("cTime", T.TimestampType()),
-    T.StructField("url", T.StringType()),
-])
-
-
 def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None = None,
-                            sql: str = CLICK_COUNTS_WINDOW_SQL) -> DataFrame:
+                            sql: str = CLICK_COUNTS_WINDOW_SQL,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The same SQL text over the ``clicks`` view of the click stream.
 
     The view holds the clicks that the exact per-row rules keep (the first
-    stage of ``streaming.judge``), with the event-time column and its
-    watermark, so the windows equal those of the table form.
+    stage of ``streaming.judge``).  ``sql`` must aggregate; each micro-batch
+    writes its whole result anew, and the last one is returned.
     """
     out = out or fresh_folder(spark, "click_counts_sql")
-    lines = streams.feed_stream(spark, folder, "click_lines", CLICK_LINES)
+    lines = streams.feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
                           CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out)
+    kept = judged_stream(spark, out, max_files_per_trigger)
     if kept is None:
         return spark.createDataFrame([], "user string, endT timestamp, cnt long")
-    end = EndOfInput(spark, f"{out}/end", CLICK_MARKER_VIEW, "cTime")
-    clicks = end.attach(kept.select("user", "cTime", "url"))
-    register_clicks_view(clicks.withColumn("line_id", F.lit(None).cast("bigint")))
+    register_clicks_view(kept)
     counts = spark.sql(sql)
-    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"), end,
-               input_complete=True)
-    return spark.read.parquet(f"{out}/counts")
+    run_available(batch_sink(counts, batch_folder_writer(f"{out}/counts"), f"{out}/checkpoint",
+                             mode="complete"))
+    batches = read_batches(spark, f"{out}/counts", counts.schema)
+    last = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    return batches.filter(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
 
 
 # ---------------------------------------------------------- streaming jobs
@@ -231,16 +231,19 @@ def click_feed_job(spark: SparkSession, folder: str, out: str | None = None,
 
 def click_counts_job(spark: SparkSession, folder: str, out: str | None = None,
                      max_files_per_trigger: int | None = None,
-                     sink_table: str = "click_counts_file", flush: bool = True) -> DataFrame:
+                     sink_table: str | None = None, flush: bool = True) -> DataFrame:
     """Streaming job: windowed click counts written as a pipe-delimited file.
 
-    The stream's windows land in ``<out>/counts`` (exactly once, flushed at
-    end of input); they are then inserted into ``sink_table``, a delimited
-    table declared as ``user STRING, endT TIMESTAMP, cnt BIGINT`` at
-    ``<out>/file``, replacing its previous contents with one file.
+    The stream's windows are written to ``<out>/counts`` and inserted into
+    ``sink_table``, a delimited table declared as ``user STRING, endT
+    TIMESTAMP, cnt BIGINT`` at ``<out>/file``, replacing its previous contents
+    with one file.  The table's name is derived from ``out`` if none is given.
     """
     out = out or fresh_folder(spark, "click_counts_job")
-    counts = streams.click_counts_query(spark, folder, out, max_files_per_trigger, flush)
+    streams.click_counts_query(spark, folder, out, max_files_per_trigger, flush) \
+        .write.mode("overwrite").parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    sink_table = sink_table or f"click_counts_{uuid.uuid5(uuid.NAMESPACE_URL, out).hex}"
     declare_delimited_table(spark, sink_table, "user STRING, endT TIMESTAMP, cnt BIGINT",
                             f"{out}/file")
     insert_overwrite(counts.select("user", "endT", "cnt"), sink_table)
@@ -249,18 +252,22 @@ def click_counts_job(spark: SparkSession, folder: str, out: str | None = None,
 
 def window_summary_job(spark: SparkSession, folder: str, out: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       time_zone: str = "UTC", flush: bool = True) -> DataFrame:
+                       time_zone: str = "UTC", flush: bool = True,
+                       files: int | None = None) -> DataFrame:
     """Streaming job: keyed window summaries and their text report.
 
     Summaries land in ``<out>/summary``, bad lines in ``<out>/quarantine``,
-    and the labelled report lines in ``<out>/report`` (one text file).
+    and the labelled report lines in ``<out>/report``, in ``files`` text files
+    or one per partition.
     """
     out = out or fresh_folder(spark, "window_summary_job")
-    summary = streams.window_summary_query(spark, folder, out, max_files_per_trigger, flush)
+    streams.window_summary_query(spark, folder, out, max_files_per_trigger, flush) \
+        .write.mode("overwrite").parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
     report = summary.select(render.window_report_text(
         "key", "cnt", "first_ms", "last_ms", "w_start", "w_end",
         time_zone=time_zone).alias("line"))
-    write_lines(report, f"{out}/report")
+    write_lines(report, f"{out}/report", files=files)
     return summary
 
 

@@ -3,8 +3,8 @@
 Each function reads one feed of ``folder`` as a stream, processes all of it
 with ``availableNow`` runs into a fresh folder under the session's shared
 checkpoint folder, and returns the output read back as a table.  Windowed
-counts and summaries are flushed at end of input; update-mode results are
-written per micro-batch and read back as the last value per key.
+results include the windows still open when the input ends; update-mode
+results are written per micro-batch and read back as the last value per key.
 ``max_files_per_trigger`` bounds the files per micro-batch for feeds that
 land as many files.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tumbleweed.functions import render
+from tumbleweed.functions.times import from_epoch_ms, start_of_window
 from tumbleweed.operators import parsing
 from tumbleweed.operators.windows import (
     CLICK_DELAY_MS,
@@ -24,6 +25,9 @@ from tumbleweed.operators.windows import (
     SUMMARY_DELAY_MS,
     SUMMARY_LATENESS_MS,
     SUMMARY_WINDOW_MS,
+    count_windows,
+    lateness_firings,
+    summarise_windows,
 )
 from tumbleweed.schemas import (
     CLICK_LINES,
@@ -33,7 +37,7 @@ from tumbleweed.schemas import (
     TOTALS_CHANGELOG,
     WIKI_EDITS,
 )
-from tumbleweed.session import fresh_folder
+from tumbleweed.session import fresh_folder, temporary_tables
 from tumbleweed.sinks.batches import (
     latest_per_key,
     read_batches,
@@ -44,28 +48,25 @@ from tumbleweed.sinks.batches import (
 from tumbleweed.sinks.callbacks import ExactlyOnce
 from tumbleweed.sources import read_stream
 from tumbleweed.streaming import operators as so
-from tumbleweed.streaming.flush import EndOfInput
-from tumbleweed.streaming.judge import PROGRESS, judge_batches, judged_stream
-from tumbleweed.streaming.runs import batch_sink, file_sink, run_available, run_to_end
+from tumbleweed.streaming.changes import changes_per_batch
+from tumbleweed.streaming.judge import (
+    PROGRESS,
+    closed,
+    judge_batches,
+    judged_rows,
+    window_results,
+)
+from tumbleweed.streaming.runs import batch_sink, run_available
 
 PARSED_CLICKS = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("user", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("cTime", T.TimestampType()),
 ])
-CLICK_MARKER = T.StructType([
-    T.StructField("user", T.StringType()), T.StructField("url", T.StringType()),
-    T.StructField("cTime", T.TimestampType()),
-])
-KEYED_MARKER = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("ts_ms", T.LongType()),
-    T.StructField("rowtime", T.TimestampType()),
-])
-KEYED_MARKER_WITH_ORDER = T.StructType([
-    T.StructField("line_id", T.LongType()), *KEYED_MARKER.fields,
-])
-KEYED_MARKER_WITH_STATUS = T.StructType([
-    *KEYED_MARKER_WITH_ORDER.fields, T.StructField("status", T.StringType()),
-])
+# Partial results per key and window, as each micro-batch writes them.
+CLICK_WINDOWS = "user string, w_end long, cnt long"
+KEYED_WINDOWS = "key string, w_end long, cnt long, first_ms long, last_ms long"
+LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms long, "
+                    "last_ms long")
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -74,11 +75,6 @@ def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return read_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
-def keyed_event_stream(lines: DataFrame) -> DataFrame:
-    """Parsed keyed lines with the ``rowtime`` timestamp of their event time."""
-    return parsing.parse_keyed_lines(lines).withColumn("rowtime", so.event_time("ts_ms"))
-
-
 # ----------------------------------------------------------- append streams
 
 def stream_click_feed(spark: SparkSession, folder: str, out: str | None = None,
@@ -101,35 +97,26 @@ def stream_click_feed(spark: SparkSession, folder: str, out: str | None = None,
 def click_counts_query(spark: SparkSession, folder: str, out: str,
                        max_files_per_trigger: int | None = None,
                        flush: bool = True) -> DataFrame:
-    """Run the windowed click count to end of input; returns its output.
-
-    Two stages (``streaming.judge``): each micro-batch of lines is parsed,
-    bad lines go to ``<out>/quarantine``, and the clicks are judged with the
-    exact per-row rules, each group of re-sent copies once with its count;
-    a windowed stream over the kept clicks then counts them, weighing each
-    by its copies, and is flushed at end of input.  The counts equal the table form
-    however the input is batched.  ``flush=False`` leaves the last windows
-    open for input still to come (a flushed stream takes no more input).
+    """The windowed click count over all lines landed so far.
+
+    Each micro-batch of lines is parsed, bad lines go to ``<out>/quarantine``,
+    and the clicks are judged with the exact per-row rules, each group of
+    re-sent copies once with its count (``streaming.judge``).  The counts equal
+    the table form however the input is batched, and more input can follow.
+    They include windows still open, unless ``flush=False``.
     """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
-                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True, expand=False)
+                          CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True, expand=False,
+                          summarise=lambda kept: count_windows(kept, weight="_copies"))
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out)
-    if kept is None:
-        return spark.createDataFrame([], "user string, endT timestamp, cnt long")
-    # The marker stream is always part of the query, so its checkpoint fits
-    # every run; it is written only when the input has ended.
-    end = EndOfInput(spark, f"{out}/end", CLICK_MARKER, "cTime")
-    counts = so.windowed_counts(kept, end, CLICK_DELAY_MS, CLICK_WINDOW_MS, weight="_copies")
-    run_to_end(lambda: file_sink(counts, f"{out}/counts", f"{out}/checkpoint"),
-               end if flush else None, input_complete=True)
-    return spark.read.parquet(f"{out}/counts")
+    counts = window_results(spark, out, CLICK_WINDOWS, CLICK_DELAY_MS, flush)
+    return counts.select("user", from_epoch_ms("w_end").alias("endT"), "cnt")
 
 
 def stream_click_counts(spark: SparkSession, folder: str, out: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clicks per user per 60 s window on the stream, flushed at the end."""
+    """Clicks per user per 60 s window on the stream, open windows included."""
     return click_counts_query(spark, folder, out or fresh_folder(spark, "click_counts"),
                               max_files_per_trigger)
 
@@ -137,33 +124,30 @@ def stream_click_counts(spark: SparkSession, folder: str, out: str | None = None
 def window_summary_query(spark: SparkSession, folder: str, out: str,
                          max_files_per_trigger: int | None = None,
                          flush: bool = True) -> DataFrame:
-    """Run the keyed window summary to end of input, with its quarantine.
+    """The keyed window summary over all lines landed so far, with its quarantine.
 
-    Two stages (``streaming.judge``): each micro-batch of lines is parsed,
-    bad lines go to ``<out>/quarantine`` with a reason, and the events are
-    judged with the exact per-row rules; a windowed stream over the kept
-    events summarises them and is flushed at end of input (unless
-    ``flush=False``, for input still to come).
+    As ``click_counts_query``: bad lines go to ``<out>/quarantine`` with a
+    reason, events are judged with the exact per-row rules, and windows still
+    open are included unless ``flush=False``.
     """
+    return _summaries(spark, folder, out, max_files_per_trigger, 0, flush)
+
+
+def _summaries(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None,
+               lateness_ms: int, include_open: bool = True) -> DataFrame:
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.parse_keyed_lines, parsing.rejected_keyed_lines,
-                          SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS)
+                          SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, lateness_ms,
+                          summarise=summarise_windows)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out)
-    if kept is None:
-        return spark.createDataFrame([], "key string, cnt long, first_ms long, last_ms long, "
-                                         "w_start long, w_end long")
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER, "rowtime")
-    summary = so.window_summary(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
-                                SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS)
-    run_to_end(lambda: file_sink(summary, f"{out}/summary", f"{out}/checkpoint"),
-               end if flush else None, input_complete=True)
-    return spark.read.parquet(f"{out}/summary")
+    found = window_results(spark, out, KEYED_WINDOWS, SUMMARY_DELAY_MS, include_open)
+    return found.select("key", "cnt", "first_ms", "last_ms",
+                        start_of_window("w_end", SUMMARY_WINDOW_MS).alias("w_start"), "w_end")
 
 
 def stream_window_summary(spark: SparkSession, folder: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per key and 5 s window on the stream, flushed at the end."""
+    """Per key and 5 s window on the stream, open windows included."""
     return window_summary_query(spark, folder, out or fresh_folder(spark, "window_summary"),
                                 max_files_per_trigger)
 
@@ -193,25 +177,10 @@ def stream_window_lateness_final(spark: SparkSession, folder: str, out: str | No
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Final window summaries on the stream with 2 s allowed lateness.
 
-    The first stage keeps the on-time and late rows of the exact per-row
-    rules; the second sums them per window in update mode, and the last
-    value per key and window is final.
+    Each window counts the on-time and late rows of the exact per-row rules.
     """
-    out = out or fresh_folder(spark, "window_lateness")
-    lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
-    judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS,
-                          SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
-    run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out)
-    columns = ["key", "cnt", "first_ms", "last_ms", "w_start", "w_end"]
-    if kept is None:
-        return spark.createDataFrame([], "key string, cnt long, first_ms long, last_ms long, "
-                                         "w_start long, w_end long")
-    result = so.window_summary_with_lateness(
-        kept.withColumn("rowtime", so.event_time("ts_ms")), SUMMARY_DELAY_MS,
-        SUMMARY_LATENESS_MS, SUMMARY_WINDOW_MS)
-    return _update_run(spark, result, out, ["key", "w_end"],
-                       ["cnt", "first_ms", "last_ms", "w_start"]).select(*columns)
+    return _summaries(spark, folder, out or fresh_folder(spark, "window_lateness"),
+                      max_files_per_trigger, SUMMARY_LATENESS_MS)
 
 
 def stream_edit_totals(spark: SparkSession, folder: str, out: str | None = None,
@@ -245,28 +214,28 @@ def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None =
                             flush: bool = True) -> DataFrame:
     """Every firing of each key's 5 s window on the stream, 2 s lateness.
 
-    The on-time firing (``late_seq = -1``) and one re-firing per late row.
-    The first stage (``streaming.judge``) labels rows with the exact per-row
-    rules; keyed state then turns the on-time and late rows into firings,
-    and the last windows fire at end of input.  Returns ``key, w_end,
-    late_seq, cnt, first_ms, last_ms``, equal to the table form however the
-    input is batched.
+    The on-time firing (``late_seq = -1``) and one re-firing per late row:
+    ``key, w_end, late_seq, cnt, first_ms, last_ms``.  The stream labels rows
+    with the exact per-row rules (``streaming.judge``), and the table operator
+    derives the firings from the rows kept so far, which replace those in
+    ``<out>/firings``.  On-time firings of windows still open are included
+    unless ``flush=False``.
     """
     out = out or fresh_folder(spark, "lateness_firings")
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS,
                           SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out)
+    kept = judged_rows(spark, out)
     if kept is None:
-        return spark.createDataFrame([], so.LATENESS_FIRINGS)
-    end = EndOfInput(spark, f"{out}/end", KEYED_MARKER_WITH_STATUS, "rowtime")
-    firings = so.lateness_firings(kept.withColumn("rowtime", so.event_time("ts_ms")), end,
-                                  SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS,
-                                  status="status")
-    run_to_end(lambda: file_sink(firings, f"{out}/firings", f"{out}/checkpoint"),
-               end if flush else None, input_complete=True)
-    return spark.read.parquet(f"{out}/firings")
+        return spark.createDataFrame([], LATENESS_FIRINGS)
+    with temporary_tables(spark):
+        firings = lateness_firings(kept)
+        if not flush:
+            firings = firings.filter((F.col("late_seq") >= 0)
+                                     | closed(spark, out, SUMMARY_DELAY_MS))
+        firings.write.mode("overwrite").parquet(f"{out}/firings")
+    return spark.read.schema(LATENESS_FIRINGS).parquet(f"{out}/firings")
 
 
 # --------------------------------------------------------------- changelog
@@ -279,17 +248,16 @@ def changelog_query(spark: SparkSession, folder: str, out: str,
     ``<out>/changelog`` receives ``seq, is_add, name, sumNum`` and ``line``,
     the change printed as text (``UserResult{name='n', sumNum=t}``, flag
     not shown).  With ``with_values`` the same rows without the flag also
-    go to ``<out>/values``.  The state lives in ``<out>/checkpoint``.
+    go to ``<out>/values``.  The current totals live in ``<out>/totals``.
     Returns the changelog rows written so far.
     """
     scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
-    changes = so.running_sum_changelog(scores).withColumn(
-        "line", render.totals_record_text("name", "sumNum"))
-    outputs = {"changelog": (f"{out}/changelog", lambda b: b)}
+    line = render.totals_record_text("name", "sumNum").alias("line")
+    outputs = {"changelog": (f"{out}/changelog", lambda b: b.select("*", line))}
     if with_values:
-        outputs["values"] = (f"{out}/values", lambda b: b.drop("is_add", "line"))
-    run_available(batch_sink(changes, split_batch_writer(outputs), f"{out}/checkpoint",
-                             mode="append"))
+        outputs["values"] = (f"{out}/values", lambda b: b.drop("is_add"))
+    step = changes_per_batch(f"{out}/totals", split_batch_writer(outputs))
+    run_available(batch_sink(scores, step, f"{out}/checkpoint", mode="append"))
     written = read_batches(spark, f"{out}/changelog",
                            T.StructType([*TOTALS_CHANGELOG.fields,
                                          T.StructField("line", T.StringType())]))
@@ -318,10 +286,14 @@ def labelled_change_receiver(path: str):
 
 def changelog_to_callback(spark: SparkSession, folder: str, out: str, callback,
                           max_files_per_trigger: int | None = None) -> None:
-    """Deliver every change of the live totals to ``callback`` exactly once."""
+    """Deliver every change of the live totals to ``callback``.
+
+    Exactly once if ``callback`` replaces what it wrote under the same batch
+    id (``sinks.callbacks``).
+    """
     scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
     sink = ExactlyOnce(callback, f"{out}/delivered")
-    run_available(batch_sink(so.running_sum_changelog(scores), sink,
+    run_available(batch_sink(scores, changes_per_batch(f"{out}/totals", sink),
                              f"{out}/checkpoint", mode="append"))
 
 

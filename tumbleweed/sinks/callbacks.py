@@ -1,12 +1,12 @@
-"""Deliver micro-batches to a caller's function exactly once.
+"""Deliver micro-batches to a caller's function once per batch id.
 
 ``foreachBatch`` alone delivers at least once: a batch interrupted by a
 failure runs again with the same id.  ``ExactlyOnce`` keeps a ledger of
 delivered batch ids in a folder beside the checkpoint and skips a batch it
-has already delivered.  The caller's function receives ``(rows, batch_id)``;
-if it writes idempotently per batch id (as ``batches.write_batch`` does), a
-crash between delivery and the ledger entry cannot duplicate anything
-either.
+has already delivered.  The caller's function receives ``(rows, batch_id)``.
+After a crash between delivery and the ledger entry it receives the same rows
+under the same id again.  Output is then exactly once if it replaces what it
+wrote for that id, as ``batches.write_batch`` does.
 """
 
 from __future__ import annotations

@@ -10,8 +10,10 @@ work before the write keeps its parallelism.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tumbleweed.functions.times import TENTHS_FORMAT
+from tumbleweed.functions.times import TENTHS_FORMAT, format_ts
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line",
@@ -28,28 +30,41 @@ def write_lines(lines: DataFrame, path: str, column: str = "line",
 
 
 def declare_delimited_table(spark: SparkSession, name: str, columns: str, path: str,
-                            sep: str = "|", timestamp_format: str = TENTHS_FORMAT) -> None:
-    """Register a delimited-file table ``name`` with declared ``columns``.
-
-    Values are written as they are: quoting is off, surrounding white space
-    is kept, an empty string stays empty and times use ``timestamp_format``.
-    Rows are added with ``insert_overwrite``.  Without quoting, an empty
-    string and a null both write as an empty field, which reads back as
-    null; and a value holding the separator does not read back as one
-    field, as with any unquoted delimited file.
+                            sep: str = "|") -> None:
+    """Register the delimited files in ``path`` as table ``name`` of ``columns``.
+
+    A table of that name stays if it lies in ``path``; one that lies elsewhere
+    is an error.  Rows are added with ``insert_overwrite``.  Values have no
+    quotes, so an empty string and a null both read back as null, and a value
+    holding the separator does not read back as one field.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"""CREATE TABLE {name} ({columns}) USING csv
-        OPTIONS (path '{path}', sep '{sep}', quote '\\u0000', escape '\\u0000',
-                 quoteAll 'false', escapeQuotes 'false', emptyValue '',
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv
+        OPTIONS (path '{path}', sep '{sep}', quote '', escape '', lineSep '\\n', timeZone 'UTC',
                  ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
-                 timestampFormat '{timestamp_format}', header 'false')"""
+                 timestampFormat '{TENTHS_FORMAT}')"""
     )
+    if _location(spark, name).split(":", 1)[-1].rstrip("/") != path.split(":", 1)[-1].rstrip("/"):
+        raise ValueError(f"table {name} exists and does not lie in {path}")
 
 
-def insert_overwrite(rows: DataFrame, name: str, files: int | None = 1) -> None:
-    """Replace the contents of table ``name`` with ``rows`` (by position)."""
-    if files is not None:
-        rows = rows.repartition(files)
-    rows.write.insertInto(name, overwrite=True)
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def insert_overwrite(rows: DataFrame, name: str, sep: str = "|", files: int | None = 1) -> None:
+    """Replace the contents of the declared table ``name`` with ``rows`` (by position).
+
+    Column types must be those declared.  Values are written as they are, nulls
+    as empty fields and times in UTC to a tenth of a second.
+    """
+    spark = rows.sparkSession
+    declared = [f.dataType for f in spark.table(name).schema.fields]
+    if declared != [f.dataType for f in rows.schema.fields]:
+        raise TypeError(f"{name} takes {declared}, not {rows.dtypes}")
+    fields = [format_ts(F.col(f"`{f.name}`"), TENTHS_FORMAT) if f.dataType == T.TimestampType()
+              else F.col(f"`{f.name}`").cast("string") for f in rows.schema.fields]
+    line = F.concat_ws(sep, *[F.coalesce(f, F.lit("")) for f in fields])
+    write_lines(rows.select(line.alias("line")), _location(spark, name), files=files)
+    spark.catalog.refreshTable(name)

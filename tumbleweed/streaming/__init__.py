@@ -1,6 +1,5 @@
 """The table operators on Structured Streaming.
 
-Streams are bounded here only by when their input stops arriving; the
-helpers in ``runs`` process everything available, and ``flush`` pushes the
-watermark past every open window once the input has ended.
+The helpers in ``runs`` process everything that has landed and stop; the same
+call resumes from its checkpoint once more has landed.
 """

@@ -18,10 +18,11 @@ batch computes exactly what it wrote before; the kept rows, which the second
 stage reads as they appear, are not rewritten once complete.  Arrival ids
 must rise from batch to batch, as landing ids do.
 
-The second stage is an ordinary windowed stream over the kept rows.  Its
-watermark (the largest time of earlier batches minus the delay, less 1 ms)
-never passes the window of a row the rules kept, so it drops nothing; it
-only decides when each window is complete.
+The second stage adds up.  For windowed results the first stage writes, per
+micro-batch, one partial result per key and window instead of the rows, and
+``window_results`` merges them.  Late rows were judged already, so a window
+can be read at any time, open or closed, and the same run takes more input
+afterwards.  ``judged_rows`` and ``judged_stream`` give the rows themselves.
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbleweed.operators.watermarks import DROPPED, late_labels
-from tumbleweed.sinks.batches import BATCH_COLUMN, write_batch, write_batch_once
-
+from tumbleweed.operators.windows import merge_windows
+from tumbleweed.sinks.batches import BATCH_COLUMN, read_batches, write_batch, write_batch_once
 
 # One row per micro-batch: the watermark at its start (epoch ms; null before
 # any event), the lines read, the events parsed, and those the rules judged
@@ -66,8 +68,8 @@ def prior_max(spark: SparkSession, maxima: str, batch_id: int) -> int | None:
 def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                   reject: Callable[[DataFrame], DataFrame] | None, delay_ms: int,
                   window_ms: int, lateness_ms: int = 0, order: str = "line_id",
-                  time: str = "ts_ms", copies: bool = False, expand: bool = True
-                  ) -> Callable[[DataFrame, int], None]:
+                  time: str = "ts_ms", copies: bool = False, expand: bool = True,
+                  summarise: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """The first stage as a ``foreachBatch`` function writing under ``out``.
 
     ``parse`` turns raw lines into events with ``order`` and ``time``;
@@ -75,8 +77,9 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
     with ``w_end``, ``wm_before`` and ``status``, go to ``out/judged``; the
     running maximum to ``out/maxima``.  ``copies`` and ``expand`` are as
     for ``late_labels``: with ``expand=False`` each group of re-sent copies
-    is written once with its count in ``_copies``, for a second stage that
-    weighs rows by it.
+    is written once with its count in ``_copies``, to weigh rows by.  With
+    ``summarise`` (``windows.count_windows`` or ``summarise_windows``) its
+    result over the kept rows goes to ``out/windows`` in their place.
     """
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -89,8 +92,11 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
             labelled = late_labels(events, delay_ms, window_ms, lateness_ms, order, time,
                                    copies=copies, expand=expand, seed_max=seed)
             labelled.persist()
-            write_batch_once(labelled.filter(F.col("status") != DROPPED), f"{out}/judged",
-                             batch_id)
+            kept = labelled.filter(F.col("status") != DROPPED)
+            if summarise is None:
+                write_batch_once(kept, f"{out}/judged", batch_id)
+            else:
+                write_batch(summarise(kept), f"{out}/windows", batch_id)
             weight = F.col("_copies") if copies and not expand else F.lit(1)
             stats = labelled.agg(
                 F.max(time).alias("top"),
@@ -112,10 +118,41 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
     return judge
 
 
-def judged_stream(spark: SparkSession, out: str) -> DataFrame | None:
-    """The kept rows written by the first stage, as a stream (None if none yet)."""
+def closed(spark: SparkSession, out: str, delay_ms: int) -> F.Column:
+    """Whether the watermark after the last micro-batch has passed ``w_end``."""
+    top = read_batches(spark, f"{out}/maxima", T.StructType.fromDDL("max_ms long")) \
+        .agg(F.max("max_ms")).first()[0]
+    return F.lit(False) if top is None else F.col("w_end") - F.lit(1) <= F.lit(top - delay_ms)
+
+
+def window_results(spark: SparkSession, out: str, schema: str, delay_ms: int,
+                   include_open: bool = True) -> DataFrame:
+    """The windows of all micro-batches so far; ``schema`` is that of a partial result.
+
+    With ``include_open=False`` only those that the watermark has passed,
+    which no later row changes when no lateness is allowed.
+    """
+    parts = read_batches(spark, f"{out}/windows", T.StructType.fromDDL(schema))
+    if not include_open:
+        parts = parts.filter(closed(spark, out, delay_ms))
+    return merge_windows(parts.drop(BATCH_COLUMN))
+
+
+def judged_rows(spark: SparkSession, out: str) -> DataFrame | None:
+    """The kept rows written by the first stage, as a table (None if none yet)."""
     try:
-        schema = spark.read.parquet(f"{out}/judged").drop(BATCH_COLUMN).schema
+        return spark.read.parquet(f"{out}/judged").drop(BATCH_COLUMN)
     except AnalysisException:
         return None
-    return spark.readStream.schema(schema).parquet(f"{out}/judged/*")
+
+
+def judged_stream(spark: SparkSession, out: str, max_files_per_trigger: int | None = None
+                  ) -> DataFrame | None:
+    """The kept rows written by the first stage, as a stream (None if none yet)."""
+    rows = judged_rows(spark, out)
+    if rows is None:
+        return None
+    reader = spark.readStream.schema(rows.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{out}/judged/*")

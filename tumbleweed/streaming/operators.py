@@ -1,141 +1,16 @@
-"""Stream forms of the windowed, running and changelog operators.
+"""Running aggregates on a stream, for update mode.
 
-Each function takes a streaming DataFrame and returns one, ready for a
-sink.  Event-time windows use ``withWatermark`` with a delay 1 ms shorter
-than the disorder bound: Spark closes a window once the watermark reaches
-its end, whereas the rules of the table operators close it 1 ms earlier, at
-``end - 1``.  Spark judges lateness once per micro-batch, so a stream may
-keep rows that the per-row table rules drop; with one row per batch both
-agree exactly.
+Each function takes a streaming DataFrame and returns one, ready for a sink.
+Event-time windows are built on judged rows
+(``streaming.judge``) and changelogs per micro-batch (``streaming.changes``).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tumbleweed.functions.times import epoch_ms, from_epoch_ms
-from tumbleweed.schemas import TOTALS_CHANGELOG
-from tumbleweed.streaming.flush import EndOfInput
-
-# Epoch-ms bounds that a TIMESTAMP (microseconds) can hold.
-MIN_TIMESTAMP_MS = -9_223_372_036_854_775
-MAX_TIMESTAMP_MS = 9_223_372_036_854_775
-
-
-def _delay(ms: int) -> str:
-    return f"{max(ms - 1, 0)} milliseconds"
-
-
-def event_time(ms: str) -> F.Column:
-    """A TIMESTAMP for epoch ms, clamped to the range a timestamp holds."""
-    bounded = F.least(F.greatest(F.col(ms), F.lit(MIN_TIMESTAMP_MS)), F.lit(MAX_TIMESTAMP_MS))
-    return from_epoch_ms(bounded)
-
-
-def windowed_counts(clicks: DataFrame, end: EndOfInput | None, delay_ms: int,
-                    window_ms: int, key: str = "user", value: str = "url",
-                    time: str = "cTime", weight: str | None = None) -> DataFrame:
-    """Non-null ``value`` per key per event-time window: ``key, endT, cnt``.
-
-    Append mode: each window is emitted once, after the watermark passes it.
-    With ``weight``, each row counts that many times (a group of copies
-    written once with its multiplicity).
-    """
-    rows = clicks.select(key, value, time, *([weight] if weight else []))
-    if end is not None:
-        marker = end.stream().select(key, value, time)
-        if weight:
-            marker = marker.withColumn(weight, F.lit(None).cast("long"))
-        rows = rows.unionByName(marker)
-    counted = F.when(F.col(value).isNotNull(), F.col(weight) if weight else F.lit(1))
-    return (
-        rows.withWatermark(time, _delay(delay_ms))
-        .groupBy(F.col(key), F.window(time, f"{window_ms} milliseconds"))
-        .agg(F.coalesce(F.sum(counted), F.lit(0)).cast("bigint").alias("cnt"))
-        .select(key, F.col("window.end").alias("endT"), "cnt")
-    )
-
-
-def window_summary(events: DataFrame, end: EndOfInput | None, delay_ms: int,
-                   window_ms: int, key: str = "key", time_ms: str = "ts_ms",
-                   rowtime: str = "rowtime") -> DataFrame:
-    """Per key and window: ``key, cnt, first_ms, last_ms, w_start, w_end``.
-
-    ``events`` carries ``key``, ``time_ms`` and the matching ``rowtime``
-    timestamp (see ``event_time``).  With ``end`` the stream can be flushed.
-    """
-    rows = events.select(key, time_ms, rowtime)
-    if end is not None:
-        rows = end.attach(rows)
-    return (
-        rows.withWatermark(rowtime, _delay(delay_ms))
-        .groupBy(F.col(key), F.window(rowtime, f"{window_ms} milliseconds"))
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min(time_ms).alias("first_ms"),
-             F.max(time_ms).alias("last_ms"))
-        .select(key, "cnt", "first_ms", "last_ms",
-                epoch_ms("window.start").alias("w_start"),
-                epoch_ms("window.end").alias("w_end"))
-    )
-
-
-def window_summary_with_lateness(events: DataFrame, delay_ms: int, lateness_ms: int,
-                                 window_ms: int, key: str = "key", time_ms: str = "ts_ms",
-                                 rowtime: str = "rowtime") -> DataFrame:
-    """The window summary accepting rows up to ``lateness_ms`` after closing.
-
-    For update mode: a window's row is emitted again whenever a batch adds to
-    it, and its state is kept until the watermark passes ``end - 1 +
-    lateness``; the last emission per key and window is final.
-    """
-    return window_summary(events, None, delay_ms + lateness_ms, window_ms, key,
-                          time_ms, rowtime)
-
-
-def window_rows(events: DataFrame, end: EndOfInput | None, delay_ms: int, window_ms: int,
-                values: list[str], key: str = "key", time_ms: str = "ts_ms",
-                rowtime: str = "rowtime") -> DataFrame:
-    """All rows of each key's closed window, for a whole-window function.
-
-    Append mode: one row per key and window once it closes, ``key,
-    w_start, w_end, rows`` with ``rows`` an array of ``values`` structs in
-    event-time order.  Pass the result to ``apply_to_windows``.  The array
-    holds one window, as a whole-window function needs; prefer the
-    algebraic summaries for windows that can grow large.
-    """
-    rows = events.select(key, time_ms, rowtime, *[v for v in values if v not in (key, time_ms)])
-    if end is not None:
-        rows = end.attach(rows)
-    return (
-        rows.withWatermark(rowtime, _delay(delay_ms))
-        .groupBy(F.col(key), F.window(rowtime, f"{window_ms} milliseconds"))
-        .agg(F.sort_array(F.collect_list(F.struct(time_ms, *[v for v in values
-                                                             if v != time_ms]))).alias("rows"))
-        .select(key, epoch_ms("window.start").alias("w_start"),
-                epoch_ms("window.end").alias("w_end"), "rows")
-    )
-
-
-def apply_to_windows(windows: DataFrame, fn, schema, key: str = "key") -> DataFrame:
-    """Run ``fn(group, rows)`` over each gathered window of ``window_rows``.
-
-    ``group`` is ``(key, w_start, w_end)`` and ``rows`` a pandas DataFrame
-    of the window's rows; ``fn`` returns a pandas DataFrame of ``schema``.
-    A stateless map, so it works on the appended windows of a stream as on
-    a table.
-    """
-    def run(batches):
-        # Runs in the Python workers.
-        for pdf in batches:
-            parts = [fn((k, s, e), pd.DataFrame(list(r)))
-                     for k, s, e, r in zip(pdf[key], pdf["w_start"], pdf["w_end"], pdf["rows"])]
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    return windows.mapInPandas(run, schema)
+from tumbleweed.functions.times import epoch_ms
 
 
 def processing_time_totals(edits: DataFrame, key: str = "user", value: str = "byte_diff",
@@ -168,166 +43,3 @@ def running_count(df: DataFrame, key: str = "user", value: str = "url",
                   alias: str = "cnt") -> DataFrame:
     """Running count of non-null ``value`` per key, for update mode."""
     return df.groupBy(key).agg(F.count(value).alias(alias))
-
-
-def running_sum_changelog(scores: DataFrame, key: str = "name", value: str = "score",
-                          order: str = "seq") -> DataFrame:
-    """Retraction changelog of the running sum per key, on a stream.
-
-    Output ``seq, is_add, name, sumNum`` in append mode, from a keyed state
-    holding one total per key.  Within a micro-batch a key's rows are sorted
-    by ``order``; arrival ids must rise across batches, as landing ids do.
-    A key's rows of one micro-batch are handled together, so the trigger
-    size (``maxFilesPerTrigger``/``maxBytesPerTrigger``) bounds that work.
-    """
-    def step(key_values, chunks, state):
-        # Runs in the Python workers; it needs nothing beyond numpy and pandas.
-        seq_parts, val_parts = [], []
-        for chunk in chunks:
-            seq_parts.append(chunk[order].to_numpy(dtype=np.int64))
-            val_parts.append(chunk[value].to_numpy(dtype=np.int64))
-        seqs = seq_parts[0] if len(seq_parts) == 1 else np.concatenate(seq_parts)
-        vals = val_parts[0] if len(val_parts) == 1 else np.concatenate(val_parts)
-        if not len(seqs):
-            return
-        if len(seqs) > 1 and (np.diff(seqs) < 0).any():
-            rank = np.argsort(seqs, kind="stable")
-            seqs, vals = seqs[rank], vals[rank]
-        new_key = not state.exists
-        totals = (0 if new_key else int(state.get[0])) + np.cumsum(vals, dtype=np.int64)
-        first = np.zeros(len(vals), dtype=bool)
-        first[0] = new_key
-        retract = np.flatnonzero((vals != 0) & ~first)
-        add = np.flatnonzero((vals != 0) | first)
-        out_seq = np.concatenate([seqs[retract], seqs[add]])
-        out_add = np.concatenate([np.zeros(len(retract), bool), np.ones(len(add), bool)])
-        out_total = np.concatenate([totals[retract] - vals[retract], totals[add]])
-        # Per input row the retraction comes before the add.
-        rank = np.lexsort((out_add, out_seq))
-        state.update((int(totals[-1]),))
-        yield pd.DataFrame({
-            "seq": out_seq[rank], "is_add": out_add[rank],
-            "name": [key_values[0]] * len(rank), "sumNum": out_total[rank],
-        })
-
-    return (
-        scores.select(order, key, F.col(value).cast("bigint").alias(value))
-        .groupBy(key)
-        .applyInPandasWithState(step, TOTALS_CHANGELOG, "total long", "append",
-                                GroupStateTimeout.NoTimeout)
-    )
-
-
-LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms long, "
-                    "last_ms long")
-
-
-def lateness_firings(events: DataFrame, end: EndOfInput | None, delay_ms: int,
-                     window_ms: int, lateness_ms: int, key: str = "key",
-                     order: str = "line_id", time_ms: str = "ts_ms",
-                     rowtime: str = "rowtime", status: str | None = None) -> DataFrame:
-    """Each firing of each key's window under allowed lateness, on a stream.
-
-    Append mode; one row per firing: ``key, w_end, late_seq, cnt, first_ms,
-    last_ms``.  A window fires once when the watermark reaches ``end - 1``
-    (``late_seq = -1``, over its on-time rows, if it has any); each later
-    row arriving before the watermark reaches ``end - 1 + lateness``
-    re-fires it (``late_seq`` = the row's ``order``), counting every row so
-    far; rows after that are dropped.
-
-    Keyed state holds, per key, a small summary of each open window (those
-    within the lateness horizon of the watermark).  Spark's own watermark
-    runs ``window + lateness`` behind the disorder bound, so Spark never
-    discards a row these rules keep; the state function judges rows itself
-    against the batch's watermark (all rows of a micro-batch see the same
-    watermark) and uses an event-time timeout at the key's next deadline for
-    on-time firings and expiry.  A key's rows of one micro-batch are handled
-    in one call, so the trigger size bounds that work.  With ``end`` the
-    last windows fire at end of input.
-
-    With ``status``, the rows come already judged by the exact per-row
-    rules (``streaming.judge``, on-time and late rows only) and the labels
-    decide: a window's on-time rows all precede its late rows in arrival
-    order, so the on-time firing is emitted at its first late row, or when
-    the watermark closes it, and each late row re-fires it.  The firings
-    then equal the table form however the input is batched.
-    """
-    S, D, L = window_ms, delay_ms, lateness_ms
-    judged = status is not None
-    rows = events.select(order, key, time_ms, rowtime, *([status] if judged else []))
-    if end is not None:
-        rows = end.attach(rows)
-    rows = rows.withWatermark(rowtime, f"{D + S + L} milliseconds")
-    if end is not None:
-        # Refers to the event-time column, so it stays above the watermark.
-        rows = rows.filter(F.col(rowtime) < F.lit(end.marker_time))
-
-    def step(group, chunks, state):
-        # Runs in the Python workers; it needs nothing beyond numpy and pandas.
-        k = group[0]
-        wm = int(state.getCurrentWatermarkMs())
-        # Watermark of the rules: the largest earlier time minus the delay.
-        w = wm + S + L if wm > 0 else None
-        windows = {}
-        if state.exists:
-            ends, cnts, los, his, fired = state.get
-            for e, c, lo, hi, f in zip(ends, cnts, los, his, fired):
-                windows[int(e)] = [int(c), int(lo), int(hi), bool(f)]
-        out = []
-        if w is not None:
-            for e in sorted(windows):
-                c, lo, hi, f = windows[e]
-                if not f and w >= e - 1:
-                    if c:
-                        out.append((k, e, -1, c, lo, hi))
-                    windows[e][3] = True
-                if w >= e - 1 + L:
-                    del windows[e]
-        if not state.hasTimedOut:
-            frames = [c for c in chunks if len(c)]
-            pdf = pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-            seqs = pdf[order].to_numpy(np.int64)
-            times = pdf[time_ms].to_numpy(np.int64)
-            ends_of = times - np.mod(times, S) + S
-            labels = pdf[status].tolist() if judged else [None] * len(seqs)
-            for seq, t, e, label in zip(seqs.tolist(), times.tolist(), ends_of.tolist(), labels):
-                if judged:
-                    win = windows.setdefault(e, [0, t, t, False])
-                    if label == "late" and not win[3]:
-                        if win[0]:
-                            out.append((k, e, -1, win[0], win[1], win[2]))
-                        win[3] = True
-                    win[0] += 1
-                    win[1] = min(win[1], t)
-                    win[2] = max(win[2], t)
-                    if win[3]:
-                        out.append((k, e, seq, win[0], win[1], win[2]))
-                    continue
-                win = windows.get(e)
-                if win is None:
-                    if w is not None and w >= e - 1 + L:
-                        continue
-                    win = windows[e] = [0, t, t, w is not None and w >= e - 1]
-                elif win[3] and w is not None and w >= e - 1 + L:
-                    continue
-                win[0] += 1
-                win[1] = min(win[1], t)
-                win[2] = max(win[2], t)
-                if win[3]:
-                    out.append((k, e, seq, win[0], win[1], win[2]))
-        if windows:
-            ends = sorted(windows)
-            state.update((ends, [windows[e][0] for e in ends], [windows[e][1] for e in ends],
-                          [windows[e][2] for e in ends], [windows[e][3] for e in ends]))
-            deadline = min(e - 2 - S if windows[e][3] else e - 2 - S - L for e in ends)
-            state.setTimeoutTimestamp(max(deadline, wm))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["key", "w_end", "late_seq", "cnt", "first_ms",
-                                             "last_ms"])
-
-    state_schema = ("ends array<long>, cnts array<long>, los array<long>, his array<long>, "
-                    "fired array<boolean>")
-    return rows.groupBy(key).applyInPandasWithState(
-        step, LATENESS_FIRINGS, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

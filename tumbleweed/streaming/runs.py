@@ -14,8 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tumbleweed.streaming.flush import EndOfInput
-
 
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None
                   ) -> StreamingQuery:
@@ -27,31 +25,6 @@ def run_available(writer: DataStreamWriter, timeout_s: float | None = None
     return query
 
 
-def run_to_end(make_writer: Callable[[], DataStreamWriter], end: EndOfInput | None,
-               input_complete: bool = False) -> list[StreamingQuery]:
-    """Process all available input, then flush every open window.
-
-    ``make_writer`` builds the query's writer (same checkpoint each time).
-    With ``end`` given, the end-of-input marker is written after the data
-    has been processed and the query runs once more to close the windows.
-
-    ``input_complete`` says that all input is already present and that the
-    query reads it without a rate limit, so that one micro-batch takes all
-    of it.  The marker is then written first and a single run suffices: a
-    watermark moves only after the batch that raised it, so the marker
-    cannot make any row of its own batch late, and the following no-data
-    batch closes every window.
-    """
-    if end is not None and input_complete:
-        end.signal()
-        return [run_available(make_writer())]
-    runs = [run_available(make_writer())]
-    if end is not None:
-        end.signal()
-        runs.append(run_available(make_writer()))
-    return runs
-
-
 def file_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
               name: str | None = None) -> DataStreamWriter:
     """A Parquet file sink; Spark's file sink log makes it exactly once."""
