@@ -15,8 +15,7 @@ Sub-packages:
 * ``operators`` -- table operators: parsing, totals, tumbling windows,
   watermark audit, lateness, changelogs and upserts
 * ``streaming`` -- the same operators on Structured Streaming: exact per-row
-  lateness in two stages, end-of-input flushing, stateful retraction
-  changelogs and lateness firings
+  lateness in two stages, retraction changelogs and lateness firings
 * ``sinks``     -- delimited files, text reports and caller callbacks
 * ``plans``     -- reports, SQL views and the end-to-end jobs, also runnable
   as ``python -m tumbleweed JOB INPUT OUTPUT``
