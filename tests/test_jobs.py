@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tumbleweed.plans import jobs, reports
 
@@ -134,3 +135,28 @@ def test_declared_delimited_table_round_trips(spark, scratch_dir):
     assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
     insert_overwrite(counts.limit(1), "round_trip_counts")
     assert len(_text_lines(path)) == 1
+
+
+def test_corrected_summary_holds_every_event(spark, sf_small, tmp_path):
+    from tumbleweed.operators.windows import summarise_windows
+    from tumbleweed.plans import tables
+
+    out = str(tmp_path / "corrections")
+    for _ in range(2):  # a repeated run changes nothing
+        late = jobs.window_corrections_job(spark, sf_small, out)
+        summary = spark.read.parquet(f"{out}/summary")
+        events = tables.keyed_events(spark, sf_small)
+        complete = summarise_windows(events.withColumn("w_end", F.expr(
+            "ts_ms - pmod(ts_ms, 5000) + 5000")))
+        assert sorted(map(str, summary.collect())) == sorted(map(str, complete.collect()))
+    again = jobs.replace_windows(summary, late.select(summary.columns))
+    assert sorted(map(str, again.collect())) == sorted(map(str, summary.collect()))
+
+
+def test_sql_text_that_does_not_fit_the_sink_writes_nothing(spark, sf_small, tmp_path):
+    out = str(tmp_path / "sql")
+    with pytest.raises(TypeError):
+        jobs.click_counts_sql_job(
+            spark, sf_small, out, sink_table="unfit_clicks",
+            sql="SELECT c.user, count(c.url) AS cnt FROM clicks c GROUP BY c.user")
+    assert spark.table("unfit_clicks").count() == 0

@@ -113,3 +113,9 @@ def test_entry_times_match_strict_parsing(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
     got = {r.i: r.ms for r in df.select("i", entry_time_ms("t").alias("ms")).collect()}
     assert got == {i: _strict_ms(t) for i, t in enumerate(texts)}
+
+
+def test_click_counts_leave_urls_behind_and_collapse_copies_once(spark, sf_mid):
+    plan = _plan(reports.click_counts(spark, sf_mid))
+    assert "url#" not in plan
+    assert plan.count("Exchange hashpartitioning(line_id") == 1

@@ -62,6 +62,13 @@ def start_of_window(end: Column | str, size_ms: int) -> Column:
                                      .otherwise(0)), F.lit(MIN_MS))
 
 
+def has_whole_window(ms: Column | str, size_ms: int) -> Column:
+    """Whether both bounds of the window holding ``ms`` are BIGINT values."""
+    m, size = _col(ms), F.lit(size_ms).cast("bigint")
+    place = F.pmod(m, size)
+    return F.try_add(m, size - place).isNotNull() & F.try_subtract(m, place).isNotNull()
+
+
 def format_ts(ts: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
     """Render a timestamp's wall clock in ``time_zone`` with a pattern.
 

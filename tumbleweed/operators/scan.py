@@ -8,8 +8,9 @@ event time seen so far (over all keys), or a key's running total.  A plain
 module computes the same values as a classic two-level parallel scan:
 
 1. Split arrival order into contiguous *blocks* of roughly equal size.  The
-   block bounds are approximate quantiles of the order column, computed by
-   one aggregate over that single column; a JVM binary search
+   block bounds are approximate quantiles of the order column, taken from a
+   sample of a fixed number of rows per block, so that the task which merges
+   them reads no more for a larger table; a JVM binary search
    (``Bucketizer``) assigns each row its block.  Rows with equal order
    values (re-sent copies) are spread over blocks by a tie-break, so a
    heavily repeated value cannot make one block huge.
@@ -46,6 +47,8 @@ KINDS = ("sum", "count", "max", "min")
 
 # Rows per block below which splitting into more blocks is not worth it.
 DEFAULT_MIN_BLOCK_ROWS = 8_192
+# Rows sampled per block to choose the bounds between blocks.
+SAMPLES_PER_BLOCK = 64
 # Copies of one row expanded by one task at most; larger groups are cut
 # into chunks of this size and spread over tasks first.
 DEFAULT_COPY_CHUNK = 1_000_000
@@ -96,29 +99,26 @@ def _block_bounds(df: DataFrame, order_key: Column, max_blocks: int,
                   min_block_rows: int) -> tuple[int, list[float]]:
     """Row count and the inner bounds of about ``rows/min_block_rows`` blocks.
 
-    One aggregate computes the count and ``max_blocks`` quantiles of the
-    order key; the driver receives at most ``max_blocks + 1`` numbers.
+    The bounds are quantiles of a sample.  They only balance the blocks, so
+    no result depends on which rows it holds.
     """
-    fractions = [i / max_blocks for i in range(1, max_blocks)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        # Rank error is about rows / accuracy; keep it well under a block.
-        F.percentile_approx(order_key, fractions, max(10_000, 16 * max_blocks)).alias("q"),
-    ).first()
-    n, quantiles = row["n"], row["q"] or []
+    n = df.count()
     blocks = max(1, min(max_blocks, math.ceil(n / max(1, min_block_rows))))
-    if blocks <= 1 or not quantiles:
+    if blocks == 1:
         return n, []
-    step = max_blocks / blocks
-    picked = [quantiles[min(len(quantiles) - 1, int(round(step * i)) - 1)]
-              for i in range(1, blocks)]
-    return n, sorted(set(picked))
+    rows = df.select(order_key.alias("at"))
+    if n > SAMPLES_PER_BLOCK * blocks:
+        rows = rows.sample(SAMPLES_PER_BLOCK * blocks / n, seed=0)
+    quantiles = rows.agg(F.percentile_approx(
+        "at", [i / blocks for i in range(1, blocks)], 16 * blocks)).first()[0]
+    return n, sorted(set(quantiles or []))
 
 
 def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
                    keys: tuple[str, ...] = (), max_blocks: int | None = None,
                    min_block_rows: int = DEFAULT_MIN_BLOCK_ROWS,
-                   bounds_source: DataFrame | None = None) -> DataFrame:
+                   bounds_source: DataFrame | None = None,
+                   totals_source: DataFrame | None = None) -> DataFrame:
     """Add ``<name>_before``: each measure over earlier rows of the same keys.
 
     ``order`` is a numeric column giving arrival order.  ``count`` measures
@@ -129,6 +129,10 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
     block bounds, typically the raw table before parsing: reading one
     integer column is much cheaper than re-running the parse, and the bounds
     only balance the blocks; they never change the result.
+
+    ``totals_source`` optionally supplies the same rows, perhaps repeated, for
+    the totals of the blocks, where ``df`` is costly to compute twice.
+    Repeated rows leave maxima and minima as they are, so it suits these only.
     """
     spark = df.sparkSession
     if max_blocks is None:
@@ -139,40 +143,44 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
 
     # Null-safe key columns: a value column plus a null flag, so that joins
     # and partitioning use plain equality on the same expressions.
-    kcols: list[str] = []
-    work = df
-    for i, k in enumerate(keys):
-        work = work.withColumn(f"_kv{i}", F.coalesce(F.col(k), _zero_of(schema[k])))
-        work = work.withColumn(f"_kn{i}", F.col(k).isNull())
-        kcols += [f"_kv{i}", f"_kn{i}"]
-
+    kcols = [c for i in range(len(keys)) for c in (f"_kv{i}", f"_kn{i}")]
     if dtypes[order] in ("double", "float"):
         raise TypeError("order column must be integral")
-    work = work.withColumn("_od", F.col(order).cast("double"))
 
-    source = work if bounds_source is None else bounds_source.select(
-        F.col(order).cast("double").alias("_od"))
-    n, bounds = _block_bounds(source, F.col("_od"), max_blocks, min_block_rows)
-    if bounds:
-        work = Bucketizer(
-            splits=[-math.inf, *bounds, math.inf], inputCol="_od", outputCol="_bd"
-        ).transform(work).withColumn("_bd", F.col("_bd").cast("int"))
-    else:
-        work = work.withColumn("_bd", F.lit(0))
+    def keyed(rows: DataFrame) -> DataFrame:
+        for i, k in enumerate(keys):
+            rows = rows.withColumn(f"_kv{i}", F.coalesce(F.col(k), _zero_of(schema[k])))
+            rows = rows.withColumn(f"_kn{i}", F.col(k).isNull())
+        return rows.withColumn("_od", F.col(order).cast("double"))
 
+    work = keyed(df)
+    totals = work if totals_source is None else keyed(totals_source)
+    source = totals if bounds_source is None else bounds_source
+    n, bounds = _block_bounds(source, F.col(order).cast("double"), max_blocks, min_block_rows)
+
+    hot = None
     if keys and bounds:
         # Keys with more rows than one block are split by block; the rest
         # keep one block each.  At most ``n / threshold`` keys qualify, so
         # the hot-key table has a proven bound and is broadcast.
         threshold = max(1, n // (len(bounds) + 1))
         hot = (
-            work.groupBy(*kcols).count().filter(F.col("count") > threshold)
+            totals.groupBy(*kcols).count().filter(F.col("count") > threshold)
             .select(*kcols, F.lit(True).alias("_hot"))
         )
-        work = work.join(F.broadcast(hot), on=kcols, how="left")
-        work = work.withColumn("_bd", F.when(F.col("_hot"), F.col("_bd")).otherwise(F.lit(-1)))
-        work = work.drop("_hot")
 
+    def blocked(rows: DataFrame) -> DataFrame:
+        if not bounds:
+            return rows.withColumn("_bd", F.lit(0))
+        rows = Bucketizer(
+            splits=[-math.inf, *bounds, math.inf], inputCol="_od", outputCol="_bd"
+        ).transform(rows).withColumn("_bd", F.col("_bd").cast("int"))
+        if hot is None:
+            return rows
+        return rows.join(F.broadcast(hot), on=kcols, how="left").withColumn(
+            "_bd", F.when(F.col("_hot"), F.col("_bd")).otherwise(F.lit(-1))).drop("_hot")
+
+    work, totals = blocked(work), blocked(totals)
     part = [*kcols, "_bd"]
     in_block = Window.partitionBy(*part).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -193,7 +201,7 @@ def ordered_prefix(df: DataFrame, order: str, measures: list[Measure],
     # Block totals straight from the blocked rows: the partial aggregate
     # runs before the shuffle, so only one row per map task and block moves.
     summary = (
-        work.filter(F.col("_bd") >= 0)
+        totals.filter(F.col("_bd") >= 0)
         .groupBy(*part)
         .agg(*[_agg(m).alias(f"_bt_{m.name}") for m in measures])
     )
@@ -252,10 +260,11 @@ def ordered_prefix_of_copies(df: DataFrame, order: str, measures: list[Measure],
             weighted.append(Measure(m.name, "sum", f"_w_{m.name}"))
         else:
             weighted.append(m)
-    # Block bounds only balance the work; the uncollapsed order column gives
-    # them without computing the collapse a second time.
+    # The uncollapsed rows give the block bounds, and maxima and minima of blocks,
+    # without computing the collapse a second time.
+    extremes = all(m.kind in ("max", "min") for m in measures)
     scanned = ordered_prefix(counted, order, weighted, keys, max_blocks, min_block_rows,
-                             bounds_source=df)
+                             bounds_source=df, totals_source=df if extremes else None)
     if not expand:
         return scanned.select(*cols, F.col("_m").alias("_copies"),
                               *[f"{m.name}_before" for m in measures])

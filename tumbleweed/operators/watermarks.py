@@ -87,3 +87,47 @@ def late_labels(events: DataFrame, delay_ms: int, window_ms: int,
     traced = watermark_trace(events, delay_ms, window_ms, order, time, max_blocks, copies,
                              expand, seed_max)
     return traced.withColumn("status", lateness_status("wm_before", "w_end", lateness_ms))
+
+
+def source_watermarks(events: DataFrame, source: str, delay_ms: int, window_ms: int,
+                      order: str = "line_id", time: str = "ts_ms") -> DataFrame:
+    """Judge every event by its own source's watermark and by the shared one.
+
+    Adds ``w_end``, ``own_status`` (from the largest earlier time of the same
+    ``source``), ``status`` (from that of all sources) and ``_copies``: rows
+    with equal ``order`` are copies and become one row with their number.
+    """
+    own = ordered_prefix_of_copies(events, order, [Measure("_own", "max", time)],
+                                   keys=(source,), expand=False)
+    both = ordered_prefix(own, order, [Measure("_all", "max", time)], totals_source=events)
+
+    def watermark(seen: str) -> F.Column:
+        return F.greatest(F.lit(0), F.coalesce(seen, F.lit(0))) - F.lit(delay_ms)
+
+    judged = both.withColumns({"w_end": window_end(time, window_ms),
+                               "_own": watermark("_own_before"), "_all": watermark("_all_before")})
+    return judged.select(*events.columns, "_copies", "w_end",
+                         lateness_status("_own", "w_end").alias("own_status"),
+                         lateness_status("_all", "w_end").alias("status"))
+
+
+def slowest_source_labels(events: DataFrame, source: str, sources: list[str], delay_ms: int,
+                          window_ms: int, order: str = "line_id",
+                          time: str = "ts_ms") -> DataFrame:
+    """Events with ``w_end``, ``wm_before`` and ``status`` under the slowest source's watermark.
+
+    The watermark is the least, over all ``sources``, of the largest earlier
+    time of each; a source that has sent nothing yet holds it at 0.  The scan
+    carries one maximum per source, which suits a feed's few receivers.
+    """
+    maxima = [Measure(f"_seen{i}", "max", f"_time{i}") for i in range(len(sources))]
+    split = events.withColumns({m.value: F.when(F.col(source) == name, F.col(time))
+                                for m, name in zip(maxima, sources)})
+    scanned = ordered_prefix(split, order, maxima)
+    zero = F.lit(0).cast("bigint")
+    seen = [F.greatest(zero, F.coalesce(f"{m.name}_before", zero)) for m in maxima]
+    judged = scanned.withColumns({
+        "w_end": window_end(time, window_ms),
+        "wm_before": F.array_min(F.array(*(seen or [zero]))) - F.lit(delay_ms)})
+    return judged.select(*events.columns, "w_end", "wm_before",
+                         lateness_status("wm_before", "w_end").alias("status"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,9 +52,12 @@ def tumbling_counts(events: DataFrame, key: str = "user", value: str = "url",
     copies is then judged once and counted with its multiplicity, so no
     copy is ever materialised.
     """
-    kept = late_labels(events, delay_ms, window_ms, 0, order, time, copies=copies,
+    # Only whether there is a value counts, so the values themselves stay behind.
+    slim = events.select(order, key, time,
+                         F.when(F.col(value).isNotNull(), F.lit(True)).alias("_counted"))
+    kept = late_labels(slim, delay_ms, window_ms, 0, order, time, copies=copies,
                        expand=False).filter(F.col("status") == ON_TIME)
-    return count_windows(kept, key, value, "_copies" if copies else None).select(
+    return count_windows(kept, key, "_counted", "_copies" if copies else None).select(
         key, from_epoch_ms("w_end").alias("endT"), "cnt")
 
 
@@ -66,6 +69,19 @@ def count_windows(kept: DataFrame, key: str = "user", value: str = "url",
     return kept.groupBy(key, "w_end").agg(cnt.cast("bigint").alias("cnt"))
 
 
+def top_values(kept: DataFrame, k: int, value: str = "url",
+               weight: str = "_copies") -> DataFrame:
+    """The ``k`` most frequent values per window: ``endT, rank, <value>, cnt``.
+
+    Ties go to the lesser value by code points.  Each task ranks its own part of
+    a window first, so at most ``k`` values per task meet.
+    """
+    counts = kept.groupBy("w_end", value).agg(F.sum(weight).cast("bigint").alias("cnt"))
+    order = Window.partitionBy("w_end").orderBy(F.col("cnt").desc(), value)
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        from_epoch_ms("w_end").alias("endT"), "rank", value, "cnt")
+
+
 def summarise_windows(kept: DataFrame, key: str = "key", time: str = "ts_ms") -> DataFrame:
     """Count, earliest and latest time per key and window."""
     return kept.groupBy(key, "w_end").agg(
@@ -92,6 +108,20 @@ def window_summary(events: DataFrame, key: str = "key",
         start_of_window("w_end", window_ms).alias("w_start"), "w_end")
 
 
+def corrections(labelled: DataFrame, key: str = "key", time: str = "ts_ms",
+                window_ms: int = SUMMARY_WINDOW_MS) -> DataFrame:
+    """Complete summaries of the windows whose live summary lacks dropped rows."""
+    return (
+        labelled.groupBy(key, "w_end")
+        .agg(F.count_if(F.col("status") == ON_TIME).alias("live_cnt"),
+             F.count(F.lit(1)).alias("cnt"), F.min(time).alias("first_ms"),
+             F.max(time).alias("last_ms"))
+        .filter(F.col("cnt") > F.col("live_cnt"))
+        .select(key, start_of_window("w_end", window_ms).alias("w_start"), "w_end", "live_cnt",
+                "cnt", "first_ms", "last_ms")
+    )
+
+
 def window_sorted_times(events: DataFrame, key: str = "key",
                         delay_ms: int = SUMMARY_DELAY_MS,
                         window_ms: int = SUMMARY_WINDOW_MS,

@@ -109,12 +109,59 @@ FROM trace t WHERE {_status(0)} = 'on_time' GROUP BY 1, 2"""
 
 CLICK_COUNTS_SQL = CLICK_COUNTS
 
+HOT_PAGES = f"""
+WITH {_CLICKS}, {_trace('clicks', 'line_id', 1000, 60000)},
+counts AS (SELECT w_end, url, count(*) AS cnt FROM trace WHERE {_status(0)} = 'on_time'
+           GROUP BY w_end, url),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY w_end ORDER BY cnt DESC, url)
+                          AS INTEGER) AS rank FROM counts)
+SELECT make_timestamp(w_end * 1000) AS endT, rank, url, cnt FROM ranked WHERE rank <= 10"""
+
+CLICK_COUNTS_BY_COLLECTOR = """
+WITH clicks AS (
+  SELECT line_id, collector, epoch_ms(arrival_ts) AS ts_ms,
+         epoch_ms(arrival_ts) // 60000 * 60000 + 60000 AS w_end
+  FROM click_lines WHERE regexp_matches(value, ',[^,]')),
+judged AS (
+  SELECT collector, w_end,
+         greatest(0, coalesce(max(ts_ms) OVER (PARTITION BY collector ORDER BY line_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) - 1000 < w_end - 1 AS own,
+         greatest(0, coalesce(max(ts_ms) OVER (ORDER BY line_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) - 1000 < w_end - 1 AS shared
+  FROM clicks)
+SELECT collector, make_timestamp(w_end * 1000) AS endT, count(*) FILTER (own) AS cnt,
+       count(*) FILTER (NOT own) AS dropped, count(*) FILTER (shared) AS shared_cnt
+FROM judged GROUP BY collector, w_end"""
+
 WINDOW_SUMMARY = f"""
 WITH {_KEYED}, {_trace('keyed', 'line_id', 3000, 5000)}
 SELECT key, count(*) AS cnt, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
        w_end - 5000 AS w_start, w_end
 FROM trace WHERE {_status(0)} = 'on_time' GROUP BY key, w_end"""
 
+# A row is late once every gateway has sent an earlier row that far ahead.
+WINDOW_SUMMARY_SLOWEST_GATEWAY = f"""
+WITH {_KEYED}, {_trace('keyed', 'line_id', 3000, 5000)},
+gateways AS (SELECT DISTINCT gateway FROM keyed_lines),
+seen AS (
+  SELECT t.line_id, t.key, t.ts_ms, t.w_end,
+         greatest(0, coalesce(max(CASE WHEN l.gateway = g.gateway THEN t.ts_ms END) OVER (
+             PARTITION BY g.gateway ORDER BY t.line_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS seen_ms
+  FROM trace t JOIN keyed_lines l USING (line_id) CROSS JOIN gateways g),
+judged AS (SELECT line_id, any_value(key) AS key, any_value(ts_ms) AS ts_ms,
+                  any_value(w_end) AS w_end, min(seen_ms) - 3000 AS wm FROM seen GROUP BY line_id)
+SELECT key, count(*) AS cnt, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
+       w_end - 5000 AS w_start, w_end
+FROM judged WHERE wm < w_end - 1 GROUP BY key, w_end"""
+
+WINDOW_CORRECTIONS = f"""
+WITH {_KEYED}, {_trace('keyed', 'line_id', 3000, 5000)}
+SELECT key, w_end - 5000 AS w_start, w_end,
+       count(*) FILTER ({_status(0)} = 'on_time') AS live_cnt, count(*) AS cnt,
+       min(ts_ms) AS first_ms, max(ts_ms) AS last_ms
+FROM trace GROUP BY key, w_end HAVING count(*) FILTER ({_status(0)} = 'dropped') > 0"""
+
 WINDOW_SORTED_TIMES = f"""
 WITH {_KEYED}, {_trace('keyed', 'line_id', 3000, 5000)}
 SELECT key, w_end, list_sort(list(ts_ms)) AS times, CAST(count(*) AS INTEGER) AS n,
@@ -222,6 +269,9 @@ FROM ({WINDOW_SUMMARY}) s"""
 
 # Report name -> SQL stating its result.
 BY_REPORT = {
+    "hot_pages": HOT_PAGES,
+    "click_counts_by_collector": CLICK_COUNTS_BY_COLLECTOR,
+    "window_summary_slowest_gateway": WINDOW_SUMMARY_SLOWEST_GATEWAY,
     "score_totals": SCORE_TOTALS,
     "score_changelog": SCORE_CHANGELOG,
     "score_changelog_values": SCORE_CHANGELOG_VALUES,
@@ -268,6 +318,8 @@ STREAM_WINDOW_LATENESS_FINAL = f"""
 SELECT key, cnt, first_ms, last_ms, w_start, w_end FROM ({WINDOW_FINAL_WITH_LATENESS}) f"""
 
 BY_JOB = {
+    "window_corrections_job": WINDOW_CORRECTIONS,
+    "click_counts_sql_job": CLICK_COUNTS,
     "score_totals_job": SCORE_TOTALS,
     "score_totals_upsert": SCORE_TOTALS,
     "live_score_totals_job": SCORE_CHANGELOG,

@@ -18,9 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleweed.functions import render
+from tumbleweed.functions.times import has_whole_window
 from tumbleweed.operators import parsing, totals
 from tumbleweed.operators.watermarks import ON_TIME, late_labels
-from tumbleweed.operators.windows import CLICK_DELAY_MS, CLICK_WINDOW_MS, EDIT_WINDOW_MS
+from tumbleweed.operators.windows import (
+    CLICK_DELAY_MS,
+    CLICK_WINDOW_MS,
+    EDIT_WINDOW_MS,
+    SUMMARY_DELAY_MS,
+    SUMMARY_WINDOW_MS,
+    corrections,
+    summarise_windows,
+)
 from tumbleweed.plans import streams, tables
 from tumbleweed.schemas import CLICK_LINES, SCORE_EVENTS, TOTALS, WIKI_EDITS
 from tumbleweed.session import fresh_folder
@@ -149,6 +158,34 @@ def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None
     return spark.read.schema(TOTALS).parquet(version)
 
 
+def replace_windows(summary: DataFrame, corrected: DataFrame) -> DataFrame:
+    """``summary`` with the rows of ``corrected`` in place of those of the same key and window."""
+    same = summary["key"].eqNullSafe(corrected["key"]) & (summary["w_end"] == corrected["w_end"])
+    return summary.join(corrected, same, "left_anti").unionByName(corrected)
+
+
+def window_corrections_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Correct the live window summary by the events that came too late for it.
+
+    Writes the live summary to ``<out>/live``, the complete summaries of the
+    windows that lack events to ``<out>/corrections``, and the summary with
+    these put in to ``<out>/summary``.  A repeated run writes the same tables.
+    Returns the corrections.
+    """
+    out = out or fresh_folder(spark, "window_corrections")
+    events = tables.keyed_events(spark, folder).select("line_id", "key", "ts_ms")
+    labelled = late_labels(events, SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS).filter(
+        has_whole_window("ts_ms", SUMMARY_WINDOW_MS))
+    results = {"live": summarise_windows(labelled.filter(F.col("status") == ON_TIME)),
+               "corrections": corrections(labelled)}
+    for name, result in results.items():
+        result.write.mode("overwrite").parquet(f"{out}/{name}")
+        results[name] = spark.read.schema(result.schema).parquet(f"{out}/{name}")
+    live, late = results.values()
+    replace_windows(live, late.select(live.columns)).write.mode("overwrite").parquet(f"{out}/summary")
+    return late
+
+
 def click_feed_delimited(spark: SparkSession, folder: str, out: str | None = None,
                          time_zone: str = "UTC", files: int | None = 1) -> DataFrame:
     """Write the parsed click feed as ``user|HH:mm:ss|url`` lines.
@@ -219,6 +256,28 @@ def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None =
 
 # ---------------------------------------------------------- streaming jobs
 
+def click_counts_sql_job(spark: SparkSession, folder: str, out: str | None = None,
+                         sql: str = CLICK_COUNTS_WINDOW_SQL, sink_table: str | None = None,
+                         columns: str = "user STRING, endT TIMESTAMP, cnt BIGINT",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming job: SQL text over the click stream, inserted into a named table.
+
+    ``sink_table`` is declared with ``columns`` at ``<out>/sink`` unless it
+    exists, and its contents are replaced.  A result of other types is an error
+    and leaves the table as it was.  Returns the table.
+    """
+    out = out or fresh_folder(spark, "click_counts_sql_job")
+    counts = click_counts_sql_stream(spark, folder, out, sql, max_files_per_trigger)
+    sink_table = sink_table or f"click_counts_sql_{uuid.uuid5(uuid.NAMESPACE_URL, out).hex}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} ({columns}) USING parquet "
+              f"LOCATION '{out}/sink'")
+    sink = spark.table(sink_table)
+    if [t for _, t in counts.dtypes] != [t for _, t in sink.dtypes]:
+        raise TypeError(f"{sink_table} takes {sink.dtypes}, not {counts.dtypes}")
+    counts.write.insertInto(sink_table, overwrite=True)
+    return spark.table(sink_table)
+
+
 def click_feed_job(spark: SparkSession, folder: str, out: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job: parsed clicks appended to ``<out>/clicks``.

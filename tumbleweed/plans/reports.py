@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleweed.functions import render
-from tumbleweed.functions.times import entry_time_ms
+from tumbleweed.functions.times import entry_time_ms, epoch_ms, from_epoch_ms, has_whole_window
 from tumbleweed.operators import changelog as cl
 from tumbleweed.operators import parsing, totals, windows
-from tumbleweed.operators.watermarks import late_labels, watermark_trace
+from tumbleweed.operators.funnel import funnel_progress
+from tumbleweed.operators.watermarks import (
+    ON_TIME,
+    late_labels,
+    slowest_source_labels,
+    source_watermarks,
+    watermark_trace,
+)
 from tumbleweed.plans import tables
 
 
@@ -96,11 +103,62 @@ def click_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windows.tumbling_counts(tables.clicks(spark, folder), copies=True)
 
 
+def hot_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked URLs of each 60 s window, over all users."""
+    clicks = tables.clicks(spark, folder).select("line_id", "url", "ts_ms")
+    kept = late_labels(clicks, windows.CLICK_DELAY_MS, windows.CLICK_WINDOW_MS, copies=True,
+                       expand=False).filter(F.col("status") == ON_TIME)
+    return windows.top_values(kept, k)
+
+
+def click_counts_by_collector(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per collector and 60 s window that its own watermark and the shared one keep.
+
+    A collector whose clock lags loses clicks to the shared watermark that its
+    own would keep.
+    """
+    lines = tables.click_lines(spark, folder)
+    clicks = parsing.parse_click_lines(lines, keep=("collector",)).select(
+        "line_id", "collector", epoch_ms("cTime").alias("ts_ms"))
+    judged = source_watermarks(clicks, "collector", windows.CLICK_DELAY_MS,
+                               windows.CLICK_WINDOW_MS)
+
+    def clicks_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("_copies")).otherwise(0)).cast("bigint")
+
+    return judged.groupBy("collector", "w_end").agg(
+        clicks_where(F.col("own_status") == ON_TIME).alias("cnt"),
+        clicks_where(F.col("own_status") != ON_TIME).alias("dropped"),
+        clicks_where(F.col("status") == ON_TIME).alias("shared_cnt"),
+    ).select("collector", from_epoch_ms("w_end").alias("endT"), "cnt", "dropped", "shared_cnt")
+
+
+def click_funnel(spark: SparkSession, folder: str,
+                 pages: tuple[str, ...] = ("/home", "/cart", "/pay"),
+                 window_ms: int = 3_600_000) -> DataFrame:
+    """How far each user got through an ordered list of pages in each hour."""
+    return funnel_progress(tables.clicks(spark, folder), pages, window_ms)
+
+
 def window_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and 5 s event-time window: count, first, last and bounds."""
     return windows.window_summary(tables.keyed_events(spark, folder))
 
 
+def window_summary_slowest_gateway(spark: SparkSession, folder: str) -> DataFrame:
+    """The window summary where windows wait for the slowest gateway."""
+    lines = tables.keyed_lines(spark, folder)
+    gateways = [row[0] for row in lines.select("gateway").distinct().collect()]
+    events = parsing.parse_keyed_lines(lines, keep=("gateway",)).drop("arrival_ts")
+    labelled = slowest_source_labels(events, "gateway", gateways, windows.SUMMARY_DELAY_MS,
+                                     windows.SUMMARY_WINDOW_MS)
+    kept = labelled.filter((F.col("status") == ON_TIME)
+                           & has_whole_window("ts_ms", windows.SUMMARY_WINDOW_MS))
+    return windows.summarise_windows(kept).select(
+        "key", "cnt", "first_ms", "last_ms",
+        (F.col("w_end") - windows.SUMMARY_WINDOW_MS).alias("w_start"), "w_end")
+
+
 def window_sorted_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and 5 s window: all kept times in ascending order."""
     return windows.window_sorted_times(tables.keyed_events(spark, folder))
@@ -120,7 +178,8 @@ def edit_totals_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per click in arrival order: time, window end, maximum, watermarks."""
-    traced = watermark_trace(tables.clicks(spark, folder), windows.CLICK_DELAY_MS,
+    clicks = tables.clicks(spark, folder).select("line_id", "user", "ts_ms")
+    traced = watermark_trace(clicks, windows.CLICK_DELAY_MS,
                              windows.CLICK_WINDOW_MS, copies=True)
     return traced.select("line_id", "user", "ts_ms", "w_end", "max_ms",
                          "wm_before", "wm_after")
@@ -128,7 +187,8 @@ def click_watermark_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_late_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each click labelled on time or dropped under the 1 s bound."""
-    labelled = late_labels(tables.clicks(spark, folder), windows.CLICK_DELAY_MS,
+    clicks = tables.clicks(spark, folder).select("line_id", "user", "ts_ms")
+    labelled = late_labels(clicks, windows.CLICK_DELAY_MS,
                            windows.CLICK_WINDOW_MS, copies=True)
     return labelled.select("line_id", "user", "ts_ms", "w_end", "status")
 
