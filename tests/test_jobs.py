@@ -156,7 +156,7 @@ def test_corrected_summary_holds_every_event(spark, sf_small, tmp_path):
 def test_sql_text_that_does_not_fit_the_sink_writes_nothing(spark, sf_small, tmp_path):
     out = str(tmp_path / "sql")
     with pytest.raises(TypeError):
-        jobs.click_counts_sql_job(
+        jobs.stream_click_counts_sql(
             spark, sf_small, out, sink_table="unfit_clicks",
             sql="SELECT c.user, count(c.url) AS cnt FROM clicks c GROUP BY c.user")
     assert spark.table("unfit_clicks").count() == 0

@@ -319,7 +319,7 @@ SELECT key, cnt, first_ms, last_ms, w_start, w_end FROM ({WINDOW_FINAL_WITH_LATE
 
 BY_JOB = {
     "window_corrections_job": WINDOW_CORRECTIONS,
-    "click_counts_sql_job": CLICK_COUNTS,
+    "stream_click_counts_sql": CLICK_COUNTS,
     "score_totals_job": SCORE_TOTALS,
     "score_totals_upsert": SCORE_TOTALS,
     "live_score_totals_job": SCORE_CHANGELOG,

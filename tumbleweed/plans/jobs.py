@@ -256,7 +256,7 @@ def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None =
 
 # ---------------------------------------------------------- streaming jobs
 
-def click_counts_sql_job(spark: SparkSession, folder: str, out: str | None = None,
+def stream_click_counts_sql(spark: SparkSession, folder: str, out: str | None = None,
                          sql: str = CLICK_COUNTS_WINDOW_SQL, sink_table: str | None = None,
                          columns: str = "user STRING, endT TIMESTAMP, cnt BIGINT",
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -266,7 +266,7 @@ def click_counts_sql_job(spark: SparkSession, folder: str, out: str | None = Non
     exists, and its contents are replaced.  A result of other types is an error
     and leaves the table as it was.  Returns the table.
     """
-    out = out or fresh_folder(spark, "click_counts_sql_job")
+    out = out or fresh_folder(spark, "stream_click_counts_sql")
     counts = click_counts_sql_stream(spark, folder, out, sql, max_files_per_trigger)
     sink_table = sink_table or f"click_counts_sql_{uuid.uuid5(uuid.NAMESPACE_URL, out).hex}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} ({columns}) USING parquet "
