@@ -2,10 +2,11 @@
 
 A corpus is a set of sequences of line ids.  Prefix doubling over them groups
 the suffixes that begin with the same 1, 2, 4 … lines: each group is an interval
-of the suffix array whose longest common prefix is that long or longer.  Only
-suffixes in a group of two or more go on to the next length.  Groups get hashes
-as names instead of ranks, which needs no global sort.  All of it is built from
-SQL expressions, joins and aggregates.
+of the suffix array whose longest common prefix is that long or longer.  Two
+overlapping runs of one length name the runs of all lengths up to its double.
+Only suffixes in a group of two or more go on to the next length.  Groups get
+hashes as names instead of ranks, which needs no global sort.  All of it is built
+from SQL expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -45,21 +46,29 @@ def repeated(blocks: DataFrame) -> DataFrame:
 
 def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
     """The lines to delete, as intervals: ``doc_id``, ``text_key`` and ``cuts``."""
-    level = materialize(repeated(line_blocks(rows)).distinct(), "lines")
+    # Words up to each line's end, so that the words of overlapping runs count once.
+    in_order = Window.partitionBy(*DOC).orderBy("pos")
+    level = materialize(repeated(line_blocks(rows)).distinct().withColumns(
+        {"lines": F.lit(1), "end": F.sum("words").over(in_order)}), "lines")
     places, copies, length = level.select(*DOC, "pos", "at"), [], 1
     while True:
         later = level.where((F.col("words") >= min_words)
                             & ~F.struct(*DOC, "pos").eqNullSafe(F.col("first")))
         copies.append(later.select(*DOC, F.explode(F.sequence(
-            F.col("pos"), F.col("pos") + length - 1)).alias("pos")))
+            F.col("pos"), F.col("pos") + F.col("lines") - 1)).alias("pos")))
         if length >= min_words:  # such a run has enough words, so longer ones add nothing
             break
-        left, right = level.alias("l"), level.alias("r")
-        doubled = left.join(right, same_doc("l", "r") & (F.col("r.pos") == F.col("l.pos") + length)) \
-            .select("l.doc_id", "l.text_key", "l.pos", F.xxhash64("l.name", "r.name").alias("name"),
-                    (F.col("l.words") + F.col("r.words")).alias("words"))
-        level = materialize(repeated(doubled), "lines")
+        longest = level.where(F.col("lines") == length)
+        left = longest.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(length)))).alias("l")
+        # Where both runs have enough words, they cover all lines of the longer one.
+        joined = left.join(longest.alias("r"), same_doc("l", "r") & (F.col("r.pos") == F.col("l.pos") + F.col("l.step"))
+                           & (F.least("l.words", "r.words") < min_words)) \
+            .select("l.doc_id", "l.text_key", "l.pos", F.xxhash64("l.step", "l.name", "r.name").alias("name"),
+                    (F.col("r.end") - F.col("l.end") + F.col("l.words")).alias("words"),
+                    (F.col("l.step") + length).alias("lines"), "r.end")
         length *= 2
+        level = materialize(repeated(joined.where(
+            (F.col("lines") == length) | (F.col("words") >= min_words))), "lines")
         if not level.head(1):
             break
     deleted = reduce(DataFrame.union, copies).distinct()
@@ -76,8 +85,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row per row of ``docs``:
     all its columns, with ``text`` cut, and ``lines_cut``, how many lines went.
-    A run of 1, 2, 4 … consecutive lines that holds ``min_words`` words or more
-    and occurs more than once stays where it occurs first, by ``doc_id`` and then
+    A run of consecutive lines that holds ``min_words`` words or more and occurs more than once stays where it occurs first, by ``doc_id`` and then
     by place, and goes everywhere else; blank lines within it go too.  Blank
     lines never count as repeated.  Null and empty texts stay as they are, null
     ids come first in order, and repeated rows count as one document.
