@@ -17,7 +17,10 @@ ROUNDS = 8
 
 # What may be personal data; the later checks decide.
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}"
-PHONE = r"(?:\+1[ .-]?)?\(?[2-9][0-9]{2}\)?[ .-]?[2-9][0-9]{2}[ .-][0-9]{4}"
+# A country code or brackets mark a telephone number, whatever digits it has.
+PHONE = (r"(?:\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+         r"|\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}"
+         r"|\(?[2-9][0-9]{2}\)?[ .-]?[2-9][0-9]{2}[ .-][0-9]{4})")
 IPV4 = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -112,18 +115,27 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Permutes area, exchange and line number; the country code stays."""
-    digits = F.right(F.regexp_replace(value, "[^0-9]", ""), F.lit(10))
-    new = permuted((part(digits, 1, 3) - 200) * 100 + part(digits, 7, 2),
-                   (part(digits, 4, 3) - 200) * 100 + part(digits, 9, 2), (80_000, 80_000),
-                   key + "phone")
+    """Permutes area, exchange and line number; the country code stays.
+
+    Area and exchange codes from 200 on stay in that range and lower ones below it,
+    so a number has the same pseudonym with and without its country code.
+    """
+    def half(digits: Column, code: int, line: int) -> Column:
+        number = part(digits, code, 3) * 100 + part(digits, line, 2)
+        return F.struct(number.alias("number"), F.when(number < 20_000, 0).otherwise(20_000).alias("from"),
+                        F.when(number < 20_000, 20_000).otherwise(80_000).alias("size"))
 
-    def ordered(new: Column) -> Column:
-        high, low = padded(new["high"] + 20_000, 5), padded(new["low"] + 20_000, 5)
+    def replaced(halves: Column) -> Column:
+        a, b = halves["a"], halves["b"]
+        new = permuted(a["number"] - a["from"], b["number"] - b["from"], (a["size"], b["size"]), key + "phone")
+        return bound(new, lambda new: ordered(padded(new["high"] + a["from"], 5), padded(new["low"] + b["from"], 5)))
+
+    def ordered(high: Column, low: Column) -> Column:
         return F.concat(F.substring(high, 1, 3), F.substring(low, 1, 3),
                         F.substring(high, 4, 2), F.substring(low, 4, 2))
 
-    return refilled(value, bound(new, ordered))
+    digits = F.right(F.regexp_replace(value, "[^0-9]", ""), F.lit(10))
+    return refilled(value, bound(F.struct(half(digits, 1, 7).alias("a"), half(digits, 4, 9).alias("b")), replaced))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
