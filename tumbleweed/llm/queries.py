@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tumbleweed.llm import (
-    bpe, decontaminate, exact_dedup, html_text, line_dedup, near_dedup, passages, pseudonyms, secrets,
-    toxicity)
+    bpe, collocations, decontaminate, exact_dedup, html_text, line_dedup, near_dedup, passages, pseudonyms,
+    quality, secrets, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document holds too."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    return quality.quality_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language that hold together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
