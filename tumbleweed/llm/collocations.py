@@ -192,21 +192,26 @@ def count_pairs(docs: DataFrame, pairs_of: Callable, left: Ranks, right: Ranks,
         .groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-# Names whose rows a join sends to all tasks, since very many pairs hold them.
+# Names whose rows are not shuffled in a join, since very many pairs hold them.
 HOT = 2048
 
 
 def look_up(rows: DataFrame, names: DataFrame, column: str, **wanted: str) -> DataFrame:
-    """Add columns of ``names`` for the name in ``column``.
+    """Add columns of ``names`` for the name in ``column``, which must be there.
 
-    A frequent name stands in very many pairs, so the most frequent ones, a fixed
-    number, are sent to all tasks, and only the others are shuffled.
+    A frequent name stands in very many pairs.  So the most frequent ones, a fixed
+    number, are sent to all tasks; pairs that hold one of these are spread evenly
+    while the others are shuffled by name.
     """
-    found = [F.col("name").alias(column), *(F.col(c).alias(alias) for alias, c in wanted.items())]
-    top = F.broadcast(names.orderBy(F.col("n").desc(), "name").limit(HOT).select(*found))
-    hot = rows.join(top, column)
-    cold = rows.join(top.select(column), column, "left_anti").join(names.select(*found), column)
-    return hot.unionByName(cold)
+    found = F.struct(*(F.col(c).alias(alias) for alias, c in wanted.items()))
+    top = names.orderBy(F.col("n").desc(), "name").limit(HOT).select(F.col("name").alias(column), found.alias("hot"))
+    rest = names.select(F.col("name").alias("key"), F.lit(0).alias("part"), found.alias("cold"))
+    spread = F.when(F.col("hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)))
+    return (
+        rows.join(F.broadcast(top), column, "left").withColumn("part", spread.cast("int"))
+        .withColumn("key", F.col(column)).join(rest, ["key", "part"], "left")
+        .withColumn("found", F.coalesce("hot", "cold"))
+        .select(*rows.columns, *(F.col(f"found.{alias}").alias(alias) for alias in wanted)))
 
 
 def cut_score(whole: str, left: str, right: str) -> Column:
