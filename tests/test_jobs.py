@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tumbleweed.plans import jobs, reports
+from tumbleweed.streaming.changes import sum_layers
 
 
 def _text_lines(folder: str, files: int | None = 1) -> list[str]:
@@ -47,7 +48,6 @@ def test_upsert_rerun_changes_nothing(spark, odd_dir, scratch_dir):
     first = jobs.score_totals_upsert(spark, odd_dir, scratch_dir)
     expected = reports.score_totals(spark, odd_dir)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
-    assert jobs.merge_increment(None, expected).exceptAll(expected).count() == 0
     hours = jobs.merged_hours(spark, f"{scratch_dir}/ledger").collect()
     again = jobs.score_totals_upsert(spark, odd_dir, scratch_dir)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
@@ -65,20 +65,13 @@ def test_upsert_takes_late_hours_and_late_rows(spark, scratch_dir):
                         "'p' project", "s score", "string(NULL) entered_at") \
             .write.mode("append").parquet(f"{feed}/score_events.parquet")
         if i == 3:  # a crash before the ledger entry leaves a version that nothing names
-            spark.createDataFrame([("a", 999)], "name string, sumNum long") \
-                .write.parquet(f"{out}/totals/merge=4")
+            sum_layers(f"{out}/totals").add(
+                spark.createDataFrame([("a", 999)], "name string, sumNum long"), 3)
         got = jobs.score_totals_upsert(spark, feed, out)
         want = reports.score_totals(spark, feed)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_merge_increment_upserts_null_safely(spark):
-    current = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "name string, sumNum long")
-    inc = spark.createDataFrame([("a", 10), (None, 5), ("c", 7)], "name string, sumNum long")
-    got = {r.name: r.sumNum for r in jobs.merge_increment(current, inc).collect()}
-    assert got == {"a": 11, None: 7, "b": 3, "c": 7}
-
-
 def test_click_counts_job_writes_the_delimited_file(spark, odd_dir, scratch_dir):
     counts = jobs.click_counts_job(spark, odd_dir, scratch_dir)
     lines = _text_lines(f"{scratch_dir}/file")

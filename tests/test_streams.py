@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tumbleweed.operators import changelog as cl
@@ -261,3 +262,29 @@ def test_edit_totals_do_not_depend_on_landing_order(spark, sf_small, scratch_dir
     for _ in _land(spark, sf_small, "wiki_edits", [("arrival_ts", "descending")], feed, 4):
         got = jobs.edit_totals_job(spark, f"{feed}/*", os.path.join(scratch_dir, "out"))
     assert _same(got, reports.edit_totals(spark, sf_small))
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_changes_of_a_busy_name_arrive_in_order(spark, scratch_dir, coalesce):
+    feed, out = _feed_folder(scratch_dir), os.path.join(scratch_dir, "out")
+    # Made-up scores, most of them of one name.
+    rows = spark.range(60_000).selectExpr(
+        "id seq", "timestamp_millis(id) arrival_ts", "id user_id",
+        "CASE WHEN id % 10 < 8 THEN 'busy' ELSE 'n' || id % 7 END name",
+        "'p' project", "int(id % 3) score", "string(NULL) entered_at")
+    _land_rows(rows, feed, "score_events")
+    arrived = {}
+
+    def receive(batch, batch_id):
+        for row in batch.select("name", "seq", "is_add").toLocalIterator():
+            arrived.setdefault(row.name, []).append((row.seq, row.is_add))
+
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        streams.changelog_to_callback(spark, feed, out, receive)
+    finally:
+        spark.conf.set(setting, before)
+    assert len(arrived) == 8 and len(arrived["busy"]) > 60_000
+    assert all(seqs == sorted(seqs) for seqs in arrived.values())

@@ -89,14 +89,6 @@ def summarise_windows(kept: DataFrame, key: str = "key", time: str = "ts_ms") ->
         F.max(time).alias("last_ms"))
 
 
-def merge_windows(parts: DataFrame) -> DataFrame:
-    """Add up results of ``count_windows`` or ``summarise_windows`` by key and window."""
-    key = parts.columns[0]
-    merged = {"cnt": F.sum, "first_ms": F.min, "last_ms": F.max}
-    return parts.groupBy(key, "w_end").agg(
-        *[fn(c).alias(c) for c, fn in merged.items() if c in parts.columns])
-
-
 def window_summary(events: DataFrame, key: str = "key",
                    delay_ms: int = SUMMARY_DELAY_MS, window_ms: int = SUMMARY_WINDOW_MS,
                    order: str = "line_id", time: str = "ts_ms") -> DataFrame:

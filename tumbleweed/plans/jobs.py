@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tumbleweed.functions import render
 from tumbleweed.functions.times import has_whole_window
@@ -24,10 +24,10 @@ from tumbleweed.operators.watermarks import ON_TIME, late_labels
 from tumbleweed.operators.windows import (
     CLICK_DELAY_MS,
     CLICK_WINDOW_MS,
-    EDIT_WINDOW_MS,
     SUMMARY_DELAY_MS,
     SUMMARY_WINDOW_MS,
     corrections,
+    processing_time_totals,
     summarise_windows,
 )
 from tumbleweed.plans import streams, tables
@@ -36,13 +36,13 @@ from tumbleweed.session import fresh_folder
 from tumbleweed.sinks.batches import (
     BATCH_COLUMN,
     batch_folder_writer,
-    latest_per_key,
+    last_batch,
     read_batches,
-    split_batch_writer,
+    write_batch,
 )
 from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite, write_lines
 from tumbleweed.sources import read_table, table_path
-from tumbleweed.streaming import operators as so
+from tumbleweed.streaming.changes import sum_layers
 from tumbleweed.streaming.judge import judge_batches, judged_stream
 from tumbleweed.streaming.runs import batch_sink, run_available
 
@@ -78,84 +78,57 @@ def _hour_ms(ts: str) -> F.Column:
     return ms - F.pmod(ms, F.lit(3_600_000))
 
 
-LEDGER = "merge long, hour_ms long, n_rows long, sums string, totals string"
+LEDGER = "hour_ms long, n_rows long, layer string"
 
 
 def merged_hours(spark: SparkSession, ledger: str) -> DataFrame:
-    """The last merge of each hour: one row per hour, with the columns of ``LEDGER``."""
-    try:
-        merges = spark.read.schema(LEDGER).parquet(ledger)
-    except AnalysisException:
-        merges = spark.createDataFrame([], LEDGER)
-    last = F.max_by(F.struct("merge", "n_rows", "sums", "totals"), "merge")
-    return merges.groupBy("hour_ms").agg(last.alias("last")).select("hour_ms", "last.*")
-
-
-def merge_increment(current: DataFrame | None, increment: DataFrame) -> DataFrame:
-    """Upsert ``increment`` (``name, sumNum``) into ``current`` by name.
-
-    A name present in both gets the increment added; a new name is
-    inserted; other names stay.  Names match null-safely, so the null name
-    is one key like any other.
-    """
-    inc = increment.select(F.col("name").alias("i_name"), F.col("sumNum").alias("i_sum"),
-                           F.lit(True).alias("_in_inc"))
-    if current is None:
-        return inc.select(F.col("i_name").alias("name"), F.col("i_sum").alias("sumNum"))
-    cur = current.select(F.col("name").alias("c_name"), F.col("sumNum").alias("c_sum"),
-                         F.lit(True).alias("_in_cur"))
-    joined = cur.join(inc, cur["c_name"].eqNullSafe(inc["i_name"]), "full_outer")
-    return joined.select(
-        F.when(F.col("_in_cur"), F.col("c_name")).otherwise(F.col("i_name")).alias("name"),
-        (F.coalesce(F.col("c_sum"), F.lit(0)) + F.coalesce(F.col("i_sum"), F.lit(0)))
-        .cast("bigint").alias("sumNum"),
-    )
+    """Rows merged per hour, and the layers that hold their sums: ``hour_ms, n_rows, layers``."""
+    merges = read_batches(spark, ledger, T.StructType.fromDDL(LEDGER))
+    return merges.groupBy("hour_ms").agg(
+        F.max("n_rows").alias("n_rows"), F.collect_list("layer").alias("layers"))
 
 
 def score_totals_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Fold hourly increments of score records into a totals table by upsert.
 
     An hour (of arrival, UTC) is pending if the ledger (``<out>/ledger``) has
-    no merge of it, or one of fewer rows than have landed since.  Pending hours
-    are merged one by one, in order.  Each merge sums the hour by name, takes
-    off what an earlier merge of the same hour put in, and upserts the rest into
-    a new version of the totals.  It counts once its row is in the ledger, so a
-    job that stops half-way, or runs again, adds nothing twice.  Returns the
-    current totals.
+    no merge of it, or one of fewer rows than have landed since.  One pass sums all
+    pending hours by hour and name, less what earlier merges of the same hour put
+    in.  Each hour is one layer of the totals (``sinks.layers``), applied in the
+    order of hours, so only names with a record are written.  The merge counts once
+    its hours are in the ledger: a job that stops half-way, or runs again, adds
+    nothing twice.  Returns the current totals.
     """
     out = out or fresh_folder(spark, "score_totals_upsert")
     scores = tables.score_events(spark, folder).select(
         _hour_ms("arrival_ts").alias("hour_ms"), "arrival_ts", "name",
-        F.col("score").cast("bigint").alias("score"))
-    ledger = f"{out}/ledger"
-    merged = merged_hours(spark, ledger)
-    last = merged.orderBy(F.col("merge").desc()).first()
-    number, version = (last["merge"], last["totals"]) if last else (0, None)
+        F.col("score").cast("bigint").alias("sumNum"))
+    table, ledger = sum_layers(f"{out}/totals"), f"{out}/ledger"
+    last = last_batch(spark, ledger)
     pending = (
         scores.groupBy("hour_ms").agg(F.count(F.lit(1)).alias("landed"))
-        .join(merged, "hour_ms", "left").filter("n_rows IS NULL OR n_rows < landed")
-        .select("hour_ms", "landed", "sums").orderBy("hour_ms").collect())
-    for hour in pending:
-        number += 1
-        sums, before = f"{out}/sums/merge={number}", version
+        .join(merged_hours(spark, ledger), "hour_ms", "left").filter("n_rows IS NULL OR n_rows < landed")
+        .orderBy("hour_ms").collect())
+    if pending:
+        hours = [row["hour_ms"] for row in pending]
         # The range on the stored column reaches the Parquet reader.
-        start = F.timestamp_millis(F.lit(hour["hour_ms"]))
-        end = F.timestamp_millis(F.lit(hour["hour_ms"] + 3_600_000))
-        (scores.filter((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
-         .groupBy("name").agg(F.sum("score").alias("sumNum"))
-         .write.mode("overwrite").parquet(sums))
-        increment = spark.read.schema(TOTALS).parquet(sums)
-        if hour["sums"]:
-            earlier = spark.read.schema(TOTALS).parquet(hour["sums"])
-            increment = merge_increment(increment, earlier.withColumn("sumNum", -F.col("sumNum")))
-        current = spark.read.schema(TOTALS).parquet(before) if before else None
-        version = f"{out}/totals/merge={number}"
-        merge_increment(current, increment).write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(number, hour["hour_ms"], hour["landed"], sums, version)], LEDGER) \
-            .coalesce(1).write.mode("append").parquet(ledger)
-    if version is None:
-        return spark.createDataFrame([], TOTALS)
-    return spark.read.schema(TOTALS).parquet(version)
+        since, until = (F.timestamp_millis(F.lit(ms)) for ms in (hours[0], hours[-1] + 3_600_000))
+        sums = scores.filter((F.col("arrival_ts") >= since) & (F.col("arrival_ts") < until)
+                             & F.col("hour_ms").isin(hours)).select("hour_ms", "name", "sumNum")
+        for row in pending:
+            for layer in row["layers"] or []:
+                earlier = spark.read.schema(TOTALS).parquet(f"{out}/totals/{layer}")
+                sums = sums.unionByName(earlier.select(
+                    F.lit(row["hour_ms"]).alias("hour_ms"), "name", (-F.col("sumNum")).alias("sumNum")))
+        written = f"hours/merge={last + 1}"
+        (sums.groupBy("hour_ms", "name").agg(F.sum("sumNum").alias("sumNum")).hint("rebalance", "hour_ms")
+         .write.mode("overwrite").partitionBy("hour_ms").parquet(f"{out}/totals/{written}"))
+        layers = [f"{written}/hour_ms={hour}" for hour in hours]
+        table.commit(spark, layers, last + 1)
+        merged = [(row["hour_ms"], row["landed"], layer) for row, layer in zip(pending, layers)]
+        write_batch(spark.createDataFrame(merged, LEDGER).coalesce(1), ledger, last + 1)
+        last += 1
+    return table.read(spark, last)
 
 
 def replace_windows(summary: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -334,19 +307,30 @@ def edit_totals_job(spark: SparkSession, folder: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job: byte totals per editor per 5 s arrival window.
 
-    Each micro-batch writes its updated totals to ``<out>/totals`` and the
-    same totals printed as ``(user,bytes)`` to ``<out>/lines``.  Returns the
-    last total per editor and window.
+    Each micro-batch adds its edits to the totals in ``<out>/totals`` and prints the
+    totals that it changes as ``(user,bytes)`` to ``<out>/lines``.  Returns the
+    total per editor and window.
     """
     out = out or fresh_folder(spark, "edit_totals_job")
     edits = streams.feed_stream(spark, folder, "wiki_edits", WIKI_EDITS,
                                 max_files_per_trigger)
-    result = so.processing_time_totals(edits, window_ms=EDIT_WINDOW_MS)
-    writer = split_batch_writer({
-        "totals": (f"{out}/totals", lambda b: b),
-        "lines": (f"{out}/lines", lambda b: b.select(
-            "user", "w_start", render.pair_text("user", "bytes").alias("line"))),
-    })
-    run_available(batch_sink(result, writer, f"{out}/checkpoint", mode="update"))
-    batches = read_batches(spark, f"{out}/totals", result.schema)
-    return latest_per_key(batches, ["user", "w_start"], ["bytes"])
+    table = streams.edit_layers(out)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        changed = processing_time_totals(batch).persist()
+        try:
+            table.add(changed, batch_id)
+            # Windows follow arrival, so their range leaves most of the table unread.
+            span = changed.agg(F.min("w_start").alias("since"), F.max("w_start").alias("until")).first()
+            keys = changed.select(F.col("user").alias("_user"), F.col("w_start").alias("_start"))
+            totals = table.read(spark, batch_id).filter(
+                F.col("w_start").between(F.lit(span["since"]), F.lit(span["until"])))
+            write_batch(totals.join(keys, F.col("user").eqNullSafe(F.col("_user"))
+                                    & (F.col("w_start") == F.col("_start")), "left_semi")
+                        .select("user", "w_start", render.pair_text("user", "bytes").alias("line")),
+                        f"{out}/lines", batch_id)
+        finally:
+            changed.unpersist()
+
+    run_available(batch_sink(edits, step, f"{out}/checkpoint", mode="append"))
+    return table.read(spark)

@@ -3,14 +3,17 @@
 Each function reads one feed of ``folder`` as a stream, processes all of it
 with ``availableNow`` runs into a fresh folder under the session's shared
 checkpoint folder, and returns the output read back as a table.  Windowed
-results include the windows still open when the input ends; update-mode
-results are written per micro-batch and read back as the last value per key.
+results include the windows still open when the input ends.  Running totals and
+windows are kept in layers (``sinks.layers``): each micro-batch writes only the
+keys that it changes.
 ``max_files_per_trigger`` bounds the files per micro-batch for feeds that
 land as many files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,15 +21,16 @@ from pyspark.sql import types as T
 from tumbleweed.functions import render
 from tumbleweed.functions.times import from_epoch_ms, start_of_window
 from tumbleweed.operators import parsing
+from tumbleweed.operators.totals import score_totals, url_counts
 from tumbleweed.operators.windows import (
     CLICK_DELAY_MS,
     CLICK_WINDOW_MS,
-    EDIT_WINDOW_MS,
     SUMMARY_DELAY_MS,
     SUMMARY_LATENESS_MS,
     SUMMARY_WINDOW_MS,
     count_windows,
     lateness_firings,
+    processing_time_totals,
     summarise_windows,
 )
 from tumbleweed.schemas import (
@@ -38,22 +42,17 @@ from tumbleweed.schemas import (
     WIKI_EDITS,
 )
 from tumbleweed.session import fresh_folder, temporary_tables
-from tumbleweed.sinks.batches import (
-    latest_per_key,
-    read_batches,
-    split_batch_writer,
-    without_batch,
-    batch_folder_writer,
-)
+from tumbleweed.sinks.batches import read_batches, split_batch_writer, without_batch
 from tumbleweed.sinks.callbacks import ExactlyOnce
+from tumbleweed.sinks.layers import Layers
 from tumbleweed.sources import read_stream
-from tumbleweed.streaming import operators as so
-from tumbleweed.streaming.changes import changes_per_batch
+from tumbleweed.streaming.changes import changes_per_batch, sum_layers
 from tumbleweed.streaming.judge import (
     PROGRESS,
     closed,
     judge_batches,
     judged_rows,
+    window_layers,
     window_results,
 )
 from tumbleweed.streaming.runs import batch_sink, run_available
@@ -62,9 +61,6 @@ PARSED_CLICKS = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("user", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("cTime", T.TimestampType()),
 ])
-# Partial results per key and window, as each micro-batch writes them.
-CLICK_WINDOWS = "user string, w_end long, cnt long"
-KEYED_WINDOWS = "key string, w_end long, cnt long, first_ms long, last_ms long"
 LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms long, "
                     "last_ms long")
 
@@ -106,11 +102,12 @@ def click_counts_query(spark: SparkSession, folder: str, out: str,
     They include windows still open, unless ``flush=False``.
     """
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
+    table = window_layers(out, "user", ("cnt",))
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
                           CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True, expand=False,
-                          summarise=lambda kept: count_windows(kept, weight="_copies"))
+                          summarise=lambda kept: count_windows(kept, weight="_copies"), windows=table)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    counts = window_results(spark, out, CLICK_WINDOWS, CLICK_DELAY_MS, flush)
+    counts = window_results(spark, out, table, CLICK_DELAY_MS, flush)
     return counts.select("user", from_epoch_ms("w_end").alias("endT"), "cnt")
 
 
@@ -136,11 +133,12 @@ def window_summary_query(spark: SparkSession, folder: str, out: str,
 def _summaries(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None,
                lateness_ms: int, include_open: bool = True) -> DataFrame:
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
+    table = window_layers(out, "key", ("cnt", "first_ms", "last_ms"))
     judge = judge_batches(out, parsing.parse_keyed_lines, parsing.rejected_keyed_lines,
                           SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS, lateness_ms,
-                          summarise=summarise_windows)
+                          summarise=summarise_windows, windows=table)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    found = window_results(spark, out, KEYED_WINDOWS, SUMMARY_DELAY_MS, include_open)
+    found = window_results(spark, out, table, SUMMARY_DELAY_MS, include_open)
     return found.select("key", "cnt", "first_ms", "last_ms",
                         start_of_window("w_end", SUMMARY_WINDOW_MS).alias("w_start"), "w_end")
 
@@ -165,12 +163,11 @@ def stream_rejected_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------- update streams
 
-def _update_run(spark: SparkSession, result: DataFrame, out: str, keys: list[str],
-                values: list[str]) -> DataFrame:
-    run_available(batch_sink(result, batch_folder_writer(f"{out}/batches"),
-                             f"{out}/checkpoint", mode="update"))
-    batches = read_batches(spark, f"{out}/batches", result.schema)
-    return latest_per_key(batches, keys, values)
+def _layered_run(stream: DataFrame, table: Layers, summarise: Callable[[DataFrame], DataFrame],
+                 checkpoint: str) -> DataFrame:
+    """Add what has landed to ``table``, one layer per micro-batch, and read it back."""
+    run_available(batch_sink(stream, table.updater(summarise), checkpoint, mode="append"))
+    return table.read(stream.sparkSession)
 
 
 def stream_window_lateness_final(spark: SparkSession, folder: str, out: str | None = None,
@@ -188,8 +185,12 @@ def stream_edit_totals(spark: SparkSession, folder: str, out: str | None = None,
     """Per-editor 5 s arrival-window byte totals, updated as edits arrive."""
     out = out or fresh_folder(spark, "edit_totals")
     edits = feed_stream(spark, folder, "wiki_edits", WIKI_EDITS, max_files_per_trigger)
-    result = so.processing_time_totals(edits, window_ms=EDIT_WINDOW_MS)
-    return _update_run(spark, result, out, ["user", "w_start"], ["bytes"])
+    return _layered_run(edits, edit_layers(out), processing_time_totals, f"{out}/checkpoint")
+
+
+def edit_layers(out: str) -> Layers:
+    """The table of byte totals per editor and arrival window under ``out``."""
+    return Layers(f"{out}/totals", "user string, w_start long", "bytes long", ("sum",))
 
 
 def stream_score_totals(spark: SparkSession, folder: str, out: str | None = None,
@@ -197,7 +198,7 @@ def stream_score_totals(spark: SparkSession, folder: str, out: str | None = None
     """Running totals per name over the score stream, final values."""
     out = out or fresh_folder(spark, "score_totals")
     scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
-    return _update_run(spark, so.running_total(scores), out, ["name"], ["sumNum"])
+    return _layered_run(scores, sum_layers(f"{out}/totals"), score_totals, f"{out}/checkpoint")
 
 
 def stream_running_url_counts(spark: SparkSession, folder: str, out: str | None = None,
@@ -205,8 +206,8 @@ def stream_running_url_counts(spark: SparkSession, folder: str, out: str | None
     """Running count of clicked URLs per user on the stream, final values."""
     out = out or fresh_folder(spark, "url_counts")
     lines = feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
-    counts = so.running_count(parsing.parse_click_lines(lines))
-    return _update_run(spark, counts, out, ["user"], ["cnt"])
+    return _layered_run(lines, sum_layers(f"{out}/counts", "user", "cnt"),
+                        lambda batch: url_counts(parsing.parse_click_lines(batch)), f"{out}/checkpoint")
 
 
 def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None = None,
@@ -288,12 +289,17 @@ def changelog_to_callback(spark: SparkSession, folder: str, out: str, callback,
                           max_files_per_trigger: int | None = None) -> None:
     """Deliver every change of the live totals to ``callback``.
 
-    Exactly once if ``callback`` replaces what it wrote under the same batch
+    Each call receives rows sorted by name, then ``seq``, each retraction before its
+    add; the parts of a busy name follow each other in that order.  Exactly once if ``callback`` replaces what it wrote under the same batch
     id (``sinks.callbacks``).
     """
     scores = feed_stream(spark, folder, "score_events", SCORE_EVENTS, max_files_per_trigger)
     sink = ExactlyOnce(callback, f"{out}/delivered")
-    run_available(batch_sink(scores, changes_per_batch(f"{out}/totals", sink),
+
+    def deliver(changes: DataFrame, batch_id: int) -> None:
+        sink(changes.orderBy("name", "seq", "is_add"), batch_id)
+
+    run_available(batch_sink(scores, changes_per_batch(f"{out}/totals", deliver),
                              f"{out}/checkpoint", mode="append"))
 
 

@@ -40,6 +40,17 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The highest id of a completely written micro-batch under ``path``, -1 if none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return -1
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    ids = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")), reverse=True)
+    return next((i for i in ids if committed(spark, batch_path(path, i))), -1)
+
+
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch unless a completed write of it exists.
 

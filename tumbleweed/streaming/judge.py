@@ -18,11 +18,11 @@ batch computes exactly what it wrote before; the kept rows, which the second
 stage reads as they appear, are not rewritten once complete.  Arrival ids
 must rise from batch to batch, as landing ids do.
 
-The second stage adds up.  For windowed results the first stage writes, per
-micro-batch, one partial result per key and window instead of the rows, and
-``window_results`` merges them.  Late rows were judged already, so a window
-can be read at any time, open or closed, and the same run takes more input
-afterwards.  ``judged_rows`` and ``judged_stream`` give the rows themselves.
+The second stage adds up.  For windowed results the first stage adds, per
+micro-batch, one partial result per key and window to a layered table instead of
+writing the rows, and ``window_results`` reads it.  Late rows were judged already,
+so a window can be read at any time, open or closed, and the same run takes more
+input afterwards.  ``judged_rows`` and ``judged_stream`` give the rows themselves.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tumbleweed.operators.watermarks import DROPPED, late_labels
-from tumbleweed.operators.windows import merge_windows
-from tumbleweed.sinks.batches import BATCH_COLUMN, read_batches, write_batch, write_batch_once
+from tumbleweed.sinks.batches import BATCH_COLUMN, last_batch, write_batch, write_batch_once
+from tumbleweed.sinks.layers import Layers
 
 # One row per micro-batch: the watermark at its start (epoch ms; null before
 # any event), the lines read, the events parsed, and those the rules judged
@@ -45,6 +45,16 @@ PROGRESS = ("batch long, watermark_ms long, input_rows long, parsed_rows long, "
             "late_rows long, dropped_rows long")
 
 
+# How the values of a window's partial results add up.
+MERGED = {"cnt": "sum", "first_ms": "min", "last_ms": "max"}
+
+
+def window_layers(out: str, key: str, values: tuple[str, ...]) -> Layers:
+    """The table of partial results per ``key`` and window under ``out``."""
+    return Layers(f"{out}/windows", f"`{key}` string, w_end long", ", ".join(f"{v} long" for v in values),
+                  tuple(MERGED[v] for v in values))
+
+
 def prior_max(spark: SparkSession, maxima: str, batch_id: int) -> int | None:
     """Largest event time recorded by batches before ``batch_id``.
 
@@ -69,7 +79,8 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                   reject: Callable[[DataFrame], DataFrame] | None, delay_ms: int,
                   window_ms: int, lateness_ms: int = 0, order: str = "line_id",
                   time: str = "ts_ms", copies: bool = False, expand: bool = True,
-                  summarise: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+                  summarise: Callable[[DataFrame], DataFrame] | None = None,
+                  windows: Layers | None = None) -> Callable[[DataFrame, int], None]:
     """The first stage as a ``foreachBatch`` function writing under ``out``.
 
     ``parse`` turns raw lines into events with ``order`` and ``time``;
@@ -79,7 +90,8 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
     for ``late_labels``: with ``expand=False`` each group of re-sent copies
     is written once with its count in ``_copies``, to weigh rows by.  With
     ``summarise`` (``windows.count_windows`` or ``summarise_windows``) its
-    result over the kept rows goes to ``out/windows`` in their place.
+    result over the kept rows is added to the layered table ``windows`` in their
+    place.
     """
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,7 +108,7 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
             if summarise is None:
                 write_batch_once(kept, f"{out}/judged", batch_id)
             else:
-                write_batch(summarise(kept), f"{out}/windows", batch_id)
+                windows.add(summarise(kept), batch_id)
             weight = F.col("_copies") if copies and not expand else F.lit(1)
             stats = labelled.agg(
                 F.max(time).alias("top"),
@@ -120,22 +132,19 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
 
 def closed(spark: SparkSession, out: str, delay_ms: int) -> F.Column:
     """Whether the watermark after the last micro-batch has passed ``w_end``."""
-    top = read_batches(spark, f"{out}/maxima", T.StructType.fromDDL("max_ms long")) \
-        .agg(F.max("max_ms")).first()[0]
+    top = prior_max(spark, f"{out}/maxima", last_batch(spark, f"{out}/maxima") + 1)
     return F.lit(False) if top is None else F.col("w_end") - F.lit(1) <= F.lit(top - delay_ms)
 
 
-def window_results(spark: SparkSession, out: str, schema: str, delay_ms: int,
+def window_results(spark: SparkSession, out: str, windows: Layers, delay_ms: int,
                    include_open: bool = True) -> DataFrame:
-    """The windows of all micro-batches so far; ``schema`` is that of a partial result.
+    """The windows of all micro-batches so far.
 
     With ``include_open=False`` only those that the watermark has passed,
     which no later row changes when no lateness is allowed.
     """
-    parts = read_batches(spark, f"{out}/windows", T.StructType.fromDDL(schema))
-    if not include_open:
-        parts = parts.filter(closed(spark, out, delay_ms))
-    return merge_windows(parts.drop(BATCH_COLUMN))
+    found = windows.read(spark)
+    return found if include_open else found.filter(closed(spark, out, delay_ms))
 
 
 def judged_rows(spark: SparkSession, out: str) -> DataFrame | None:
