@@ -44,6 +44,7 @@ from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite, wri
 from tumbleweed.sources import read_table, table_path
 from tumbleweed.streaming.changes import sum_layers
 from tumbleweed.streaming.judge import judge_batches, judged_stream
+from tumbleweed.streaming.numbering import number_lines, read_text_lines, with_reading_order
 from tumbleweed.streaming.runs import batch_sink, run_available
 
 # The click count as SQL text over a view ``clicks`` with columns ``user``,
@@ -303,6 +304,35 @@ def window_summary_job(spark: SparkSession, folder: str, out: str | None = None,
     return summary
 
 
+def text_feed_job(spark: SparkSession, feed: str, out: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming job: number, parse and keep the ``key,epoch_ms`` lines of landed text files.
+
+    ``feed`` is a folder of UTF-8 text files whose names sort in the order in which
+    they land.  All lines are numbered from 1 without gaps, bad and empty ones
+    included; a restart goes on from the last number.  Events ``line_no, key, ts_ms``
+    go to ``<out>/events`` and bad lines ``line_no, value, reason`` to
+    ``<out>/quarantine``.  Returns the events.
+    """
+    out = out or fresh_folder(spark, "text_feed_job")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        lines = with_reading_order(batch).persist()
+        try:
+            numbered = number_lines(lines, f"{out}/pieces", batch_id, "line_id")
+            events = parsing.parse_keyed_lines(numbered).select(F.col("line_id").alias("line_no"), "key", "ts_ms")
+            write_batch(events, f"{out}/events", batch_id)
+            write_batch(parsing.rejected_keyed_lines(numbered).withColumnRenamed("line_id", "line_no"),
+                        f"{out}/quarantine", batch_id)
+        finally:
+            lines.unpersist()
+
+    run_available(batch_sink(read_text_lines(spark, feed, max_files_per_trigger), step, f"{out}/checkpoint",
+                             mode="append"))
+    schema = T.StructType.fromDDL("line_no long, key string, ts_ms long")
+    return read_batches(spark, f"{out}/events", schema).drop(BATCH_COLUMN)
+
+
 def edit_totals_job(spark: SparkSession, folder: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job: byte totals per editor per 5 s arrival window.
