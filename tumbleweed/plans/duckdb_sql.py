@@ -317,7 +317,14 @@ SELECT line_id, "user" || '|' || strftime(cTime AT TIME ZONE 'UTC', '%H:%M:%S')
 STREAM_WINDOW_LATENESS_FINAL = f"""
 SELECT key, cnt, first_ms, last_ms, w_start, w_end FROM ({WINDOW_FINAL_WITH_LATENESS}) f"""
 
+# The first delivery of each message; all columns but the two of the delivery name it.
+EDIT_FEED_ONCE = """
+SELECT e.* FROM wiki_edits e
+QUALIFY row_number() OVER (PARTITION BY event_ts, channel, title, diff_url, "user", byte_diff, summary,
+  is_minor, is_new, is_unpatrolled, is_bot_edit, is_special, is_talk ORDER BY edit_seq) = 1"""
+
 BY_JOB = {
+    "edit_feed_once_job": EDIT_FEED_ONCE,
     "window_corrections_job": WINDOW_CORRECTIONS,
     "stream_click_counts_sql": CLICK_COUNTS,
     "score_totals_job": SCORE_TOTALS,

@@ -36,6 +36,7 @@ from tumbleweed.session import fresh_folder
 from tumbleweed.sinks.batches import (
     BATCH_COLUMN,
     batch_folder_writer,
+    batch_path,
     last_batch,
     read_batches,
     write_batch,
@@ -46,6 +47,7 @@ from tumbleweed.streaming.changes import sum_layers
 from tumbleweed.streaming.judge import judge_batches, judged_stream
 from tumbleweed.streaming.numbering import number_lines, read_text_lines, with_reading_order
 from tumbleweed.streaming.runs import batch_sink, run_available
+from tumbleweed.streaming.seen import SeenIndex, message_digest
 
 # The click count as SQL text over a view ``clicks`` with columns ``user``,
 # ``cTime``, ``url`` and the event-time column ``rowtime``.  Columns are
@@ -333,6 +335,49 @@ def text_feed_job(spark: SparkSession, feed: str, out: str | None = None,
     return read_batches(spark, f"{out}/events", schema).drop(BATCH_COLUMN)
 
 
+def edit_feed_once_job(spark: SparkSession, folder: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """Streaming job: pass on each wiki edit message once, however often it was delivered.
+
+    Deliveries of one message agree in all columns but ``edit_seq`` and
+    ``arrival_ts``.  The first goes to ``<out>/edits``, each later one to
+    ``<out>/repeats`` as ``edit_seq, first_seq``.  Messages are remembered for good,
+    in ``buckets`` hash buckets (``streaming.seen``).  Ids must rise from batch to
+    batch, as landing ids do.  Returns the first deliveries.
+    """
+    out = out or fresh_folder(spark, "edit_feed_once")
+    edits = streams.feed_stream(spark, folder, "wiki_edits", WIKI_EDITS, max_files_per_trigger)
+    index = SeenIndex(f"{out}/seen", buckets=buckets)
+    digest = message_digest(WIKI_EDITS, ("edit_seq", "arrival_ts"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("digest", digest).persist()
+        messages = batch.groupBy("digest").agg(
+            F.min("edit_seq").alias("here"), F.count(F.lit(1)).alias("deliveries")
+        ).withColumn("bucket", index.bucket("digest")).persist()
+        try:
+            known = messages.join(index.first_deliveries(messages, batch_id - 1), "digest", "left")
+            # Written first, the repeated messages have a known size, by which Spark
+            # decides how to join them.
+            write_batch(known.filter("first_seq IS NOT NULL OR deliveries > 1").select(
+                "digest", F.coalesce("first_seq", "here").alias("first_seq"),
+                F.col("first_seq").isNotNull().alias("known")), f"{out}/repeated", batch_id)
+            repeated = spark.read.schema("digest binary, first_seq long, known boolean").parquet(
+                batch_path(f"{out}/repeated", batch_id))
+            judged = batch.join(repeated, "digest", "left")
+            first = F.coalesce(F.col("first_seq") == F.col("edit_seq"), F.lit(True))
+            write_batch(judged.filter(first).select(*WIKI_EDITS.fieldNames()), f"{out}/edits", batch_id)
+            write_batch(judged.filter(~first).select("edit_seq", "first_seq"), f"{out}/repeats", batch_id)
+            index.add(messages.join(repeated.filter("known"), "digest", "left_anti").select(
+                "bucket", "digest", F.col("here").alias("first_seq")), batch_id)
+        finally:
+            messages.unpersist()
+            batch.unpersist()
+
+    run_available(batch_sink(edits, step, f"{out}/checkpoint", mode="append"))
+    return read_batches(spark, f"{out}/edits", WIKI_EDITS).drop(BATCH_COLUMN)
+
+
 def edit_totals_job(spark: SparkSession, folder: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job: byte totals per editor per 5 s arrival window.

@@ -51,6 +51,10 @@ class Layers:
         values = zip(self._names(self.values), self.combine, strict=True)
         return rows.groupBy(*self._names(self.keys)).agg(*(COMBINE[how](v).alias(v) for v, how in values))
 
+    def write(self, rows: DataFrame, layer: str) -> None:
+        """Write one layer with one row per key of ``rows``."""
+        self.combined(rows).write.mode("overwrite").parquet(f"{self.path}/{layer}")
+
     def _read(self, spark: SparkSession, layers: list[str]) -> DataFrame:
         schema = f"{self.keys}, {self.values}"
         if not layers:
@@ -77,7 +81,7 @@ class Layers:
     def add(self, rows: DataFrame, version: int) -> None:
         """Make ``version`` from the one before it and ``rows``."""
         layer = f"added/version={version}"
-        self.combined(rows).write.mode("overwrite").parquet(f"{self.path}/{layer}")
+        self.write(rows, layer)
         self.commit(rows.sparkSession, [layer], version)
 
     def commit(self, spark: SparkSession, added: list[str], version: int) -> None:
@@ -86,7 +90,7 @@ class Layers:
         size = 0
         while len(full := [layer for s, layer in layers if s == size]) >= FANOUT:
             merged = f"merged/version={version}/size={size + 1}"
-            self.combined(self._read(spark, full)).write.mode("overwrite").parquet(f"{self.path}/{merged}")
+            self.write(self._read(spark, full), merged)
             layers = [(s, layer) for s, layer in layers if s != size] + [(size + 1, merged)]
             size += 1
         listed = [(i, s, layer) for i, (s, layer) in enumerate(layers)]
