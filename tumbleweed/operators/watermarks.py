@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbleweed.functions.times import window_end
+from tumbleweed.functions.times import has_whole_window, window_end
 from tumbleweed.operators.scan import Measure, ordered_prefix, ordered_prefix_of_copies
+from tumbleweed.session import materialize, settled
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -111,23 +112,51 @@ def source_watermarks(events: DataFrame, source: str, delay_ms: int, window_ms:
                          lateness_status("_all", "w_end").alias("status"))
 
 
-def slowest_source_labels(events: DataFrame, source: str, sources: list[str], delay_ms: int,
+def slowest_source_labels(events: DataFrame, source: str, sources: DataFrame, delay_ms: int,
                           window_ms: int, order: str = "line_id",
                           time: str = "ts_ms") -> DataFrame:
     """Events with ``w_end``, ``wm_before`` and ``status`` under the slowest source's watermark.
 
     The watermark is the least, over all ``sources``, of the largest earlier
-    time of each; a source that has sent nothing yet holds it at 0.  The scan
-    carries one maximum per source, which suits a feed's few receivers.
+    time of each; a source that has sent nothing yet holds it at 0.  Only events that
+    raise their source's maximum matter, and what each raises it from: until then the
+    source stood no higher.  So the least maximum before an event is the least value
+    that this or any later event raises a maximum from, or that a source ends with.
+    This takes two scans, whatever the number of sources.
     """
-    maxima = [Measure(f"_seen{i}", "max", f"_time{i}") for i in range(len(sources))]
-    split = events.withColumns({m.value: F.when(F.col(source) == name, F.col(time))
-                                for m, name in zip(maxima, sources)})
-    scanned = ordered_prefix(split, order, maxima)
     zero = F.lit(0).cast("bigint")
-    seen = [F.greatest(zero, F.coalesce(f"{m.name}_before", zero)) for m in maxima]
-    judged = scanned.withColumns({
+    own = ordered_prefix(events, order, [Measure("_own", "max", time)], keys=(source,))
+    own = own.withColumn("_own_before", F.greatest(zero, F.coalesce("_own_before", zero)))
+    rises = own.withColumn("_from", F.when(F.col(time) > F.col("_own_before"), F.col("_own_before"))) \
+        .withColumn("_back", -F.col(order))
+    later = ordered_prefix(rises, "_back", [Measure("_later", "min", "_from")],
+                           bounds_source=events.select((-F.col(order)).alias("_back")))
+    tops = events.groupBy(F.col(source).alias("_source")).agg(F.max(time).alias("top"))
+    end = sources.select(source).distinct().join(
+        tops, F.col(source).eqNullSafe(F.col("_source")), "left"
+    ).agg(F.min(F.greatest(zero, F.coalesce("top", zero)))).first()[0]
+    judged = later.withColumns({
         "w_end": window_end(time, window_ms),
-        "wm_before": F.array_min(F.array(*(seen or [zero]))) - F.lit(delay_ms)})
+        "wm_before": F.least(F.lit(end).cast("bigint"), "_later_before", "_from") - F.lit(delay_ms)})
     return judged.select(*events.columns, "w_end", "wm_before",
                          lateness_status("wm_before", "w_end").alias("status"))
+
+
+def disorder_costs(events: DataFrame, window_ms: int, order: str = "line_id", time: str = "ts_ms") -> DataFrame:
+    """How many events each disorder bound would drop: ``delay_ms, cnt, dropped``.
+
+    ``cnt`` events need a bound of ``delay_ms`` at least to be kept, and ``dropped``
+    need more.  One row per need that occurs; needs may exceed 64 bits.
+    """
+    traced = watermark_trace(events, 0, window_ms, order, time).filter(has_whole_window(time, window_ms))
+    wide = "decimal(20,0)"
+    need = F.greatest(F.lit(0).cast(wide), (
+        F.col("wm_before").cast(wide) - F.col("w_end").cast(wide) + F.lit(2).cast(wide)).cast(wide))
+
+    def costs() -> DataFrame:
+        needs = materialize(traced.groupBy(need.alias("delay_ms")).agg(F.count(F.lit(1)).alias("cnt")), "needs")
+        # From the greatest need down, the rows before a need are those it drops.
+        down = ordered_prefix(needs.withColumn("_down", -F.col("delay_ms")), "_down", [Measure("_more", "sum", "cnt")])
+        return down.select("delay_ms", "cnt", F.coalesce("_more_before", F.lit(0).cast("bigint")).alias("dropped"))
+
+    return settled(events.sparkSession, costs, "disorder-costs")

@@ -28,7 +28,7 @@ from tumbleweed.functions.times import (
 )
 from tumbleweed.operators.scan import Measure, ordered_prefix
 from tumbleweed.operators.watermarks import DROPPED, LATE, ON_TIME, late_labels
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, shuffle_partitions
 
 # Window size and disorder bound of the click count.
 CLICK_WINDOW_MS = 60_000
@@ -326,3 +326,76 @@ def apply_window_function(kept: DataFrame, fn: Callable[[tuple, pd.DataFrame], p
         return pd.concat(parts, ignore_index=True)
 
     return apply_window_batches(kept, per_window, schema, key, window_ms, None, partitions)
+
+
+def walk_windows(rows: DataFrame, fn: Callable, schema: T.StructType | str, keys: list[str],
+                 order: str, partitions: int | None = None) -> DataFrame:
+    """Run ``fn`` through each window's rows in order, a chunk at a time; it may emit any rows.
+
+    ``keys`` name a window.  ``fn(window, chunk, state)`` gets the window's key
+    values, some of its rows as a pandas DataFrame in ascending ``order``, and what it
+    returned before (None at first); it returns rows of ``schema`` (or None) and the
+    state for the next chunk.  After a window's last rows it is called once more
+    with None in place of a chunk.  Spark sorts the rows on disk where memory is
+    short, and only one chunk is held at a time, so a window may be larger than the
+    memory of a worker.
+    """
+    n = partitions or shuffle_partitions(rows.sparkSession)
+    ordered = rows.repartition(n, *keys).sortWithinPartitions(*keys, order)
+
+    def run(chunks):
+        # Runs in the Python workers.
+        window, state = None, None
+        for chunk in chunks:
+            if chunk.empty:
+                continue
+            names = chunk[keys]
+            new = (names.ne(names.shift()) & ~(names.isna() & names.shift().isna())).any(axis=1).to_numpy()
+            new[0] = True
+            cuts = [*new.nonzero()[0], len(chunk)]
+            found = []
+            for start, end in zip(cuts, cuts[1:]):
+                part = chunk.iloc[start:end]
+                here = tuple(None if pd.isna(v) else v for v in part[keys].iloc[0])
+                if window is not None and here != window:
+                    found.append(fn(window, None, state)[0])
+                    state = None
+                window = here
+                result, state = fn(window, part, state)
+                found.append(result)
+            found = [rows for rows in found if rows is not None and len(rows)]
+            if found:
+                yield pd.concat(found, ignore_index=True)
+        if window is not None:
+            last = fn(window, None, state)[0]
+            if last is not None and len(last):
+                yield last
+
+    return ordered.mapInPandas(run, schema)
+
+
+def thin_out(gap: int, columns: list[str], time: str = "ts_ms") -> Callable:
+    """A function for ``walk_windows`` that keeps a row only ``gap`` or more after the last kept one.
+
+    Rows between are merged into the kept one before them.  Emits ``columns``: the
+    window's keys, then the time, number of rows and last time of each kept row.
+    """
+    def step(window, chunk, state):
+        # The state is the last kept row: its time, rows so far, and their last time.
+        if chunk is None:
+            return pd.DataFrame([(*window, *state)], columns=columns), None
+        times, done, at = chunk[time].to_numpy(), [], 0
+        while at < len(times):
+            if state is None:
+                state = (int(times[at]), 0, int(times[at]))
+            # Python integers, since the sum may pass 64 bits.
+            limit = state[0] + gap
+            end = at + int(times[at:].searchsorted(limit)) if limit < 2**63 else len(times)
+            if end > at:
+                state = (state[0], state[1] + end - at, int(times[end - 1]))
+            at = end
+            if at < len(times):
+                done.append((*window, *state))
+                state = None
+        return pd.DataFrame(done, columns=columns), state
+    return step

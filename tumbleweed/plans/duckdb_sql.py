@@ -155,6 +155,50 @@ SELECT key, count(*) AS cnt, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
        w_end - 5000 AS w_start, w_end
 FROM judged WHERE wm < w_end - 1 GROUP BY key, w_end"""
 
+DISORDER_BOUND_COSTS = f"""
+WITH {_KEYED}, {_trace('keyed', 'line_id', 0, 5000)},
+needs AS (SELECT greatest(0, wm_before::HUGEINT - w_end + 2) AS need, count(*) AS cnt FROM trace GROUP BY 1)
+SELECT need::DECIMAL(20,0) AS delay_ms, cnt,
+       CAST(sum(cnt) OVER () - sum(cnt) OVER (ORDER BY need) AS BIGINT) AS dropped FROM needs"""
+
+GATEWAY_LAG_REPORT = f"""
+WITH {_KEYED},
+lags AS (SELECT l.gateway, k.ts_ms - ((k.ts_ms % 3600000) + 3600000) % 3600000 AS w_start, k.ts_ms,
+                epoch_ms(k.arrival_ts) - k.ts_ms AS lag
+         FROM keyed k JOIN keyed_lines l USING (line_id))
+SELECT gateway, w_start, count(*) AS cnt, list_sort(list(ts_ms))[(count(*) + 1) // 2] AS median_ms,
+       list_sort(list(lag))[(count(*) + 1) // 2] AS median_lag_ms,
+       list_sort(list(lag))[(99 * count(*) + 99) // 100] AS p99_lag_ms
+FROM lags GROUP BY gateway, w_start"""
+
+# From each kept event on, the next one at least a minute later is kept.
+THINNED_EVENTS = f"""
+WITH RECURSIVE {_KEYED},
+days AS (SELECT key, ts_ms - ((ts_ms % 86400000) + 86400000) % 86400000 AS w_start, ts_ms, count(*) AS n
+         FROM keyed GROUP BY ALL),
+nexts AS (SELECT key, w_start, ts_ms, min(ts_ms) OVER (PARTITION BY key, w_start ORDER BY ts_ms
+              RANGE BETWEEN 60000 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ms FROM days),
+kept AS (SELECT key, w_start, min(ts_ms) AS ts_ms FROM days GROUP BY ALL
+         UNION ALL
+         SELECT n.key, n.w_start, n.next_ms FROM kept k JOIN nexts n
+           ON n.key = k.key AND n.w_start = k.w_start AND n.ts_ms = k.ts_ms WHERE n.next_ms IS NOT NULL),
+placed AS (SELECT d.key, d.w_start, d.ts_ms AS at, d.n,
+                  max(k.ts_ms) OVER (PARTITION BY d.key, d.w_start ORDER BY d.ts_ms) AS ts_ms
+           FROM days d LEFT JOIN kept k ON k.key = d.key AND k.w_start = d.w_start AND k.ts_ms = d.ts_ms)
+SELECT key, w_start, ts_ms, CAST(sum(n) AS BIGINT) AS cnt, max(at) AS last_ms FROM placed GROUP BY key, w_start, ts_ms"""
+
+# The level is the running sum of removals less its lowest value so far, or zero.
+REMOVAL_ALARMS = """
+WITH edits AS (
+  SELECT edit_seq, "user", epoch_ms(arrival_ts) // 86400000 * 86400000 AS w_start, -byte_diff::BIGINT AS removed
+  FROM wiki_edits),
+sums AS (SELECT *, sum(removed) OVER (PARTITION BY "user", w_start ORDER BY edit_seq) AS total FROM edits),
+levels AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY "user", w_start ORDER BY edit_seq)) AS level
+           FROM sums),
+steps AS (SELECT *, lag(level, 1, 0) OVER (PARTITION BY "user", w_start ORDER BY edit_seq) AS level_before FROM levels)
+SELECT edit_seq, "user", w_start, CAST(level AS BIGINT) AS level FROM steps
+WHERE level_before < 1000 AND level >= 1000"""
+
 WINDOW_CORRECTIONS = f"""
 WITH {_KEYED}, {_trace('keyed', 'line_id', 3000, 5000)}
 SELECT key, w_end - 5000 AS w_start, w_end,
@@ -271,6 +315,9 @@ FROM ({WINDOW_SUMMARY}) s"""
 BY_REPORT = {
     "hot_pages": HOT_PAGES,
     "click_counts_by_collector": CLICK_COUNTS_BY_COLLECTOR,
+    "disorder_bound_costs": DISORDER_BOUND_COSTS,
+    "gateway_lag_report": GATEWAY_LAG_REPORT,
+    "thinned_events": THINNED_EVENTS,
     "window_summary_slowest_gateway": WINDOW_SUMMARY_SLOWEST_GATEWAY,
     "score_totals": SCORE_TOTALS,
     "score_changelog": SCORE_CHANGELOG,
@@ -324,6 +371,7 @@ QUALIFY row_number() OVER (PARTITION BY event_ts, channel, title, diff_url, "use
   is_minor, is_new, is_unpatrolled, is_bot_edit, is_special, is_talk ORDER BY edit_seq) = 1"""
 
 BY_JOB = {
+    "removal_alarms_job": REMOVAL_ALARMS,
     "edit_feed_once_job": EDIT_FEED_ONCE,
     "window_corrections_job": WINDOW_CORRECTIONS,
     "stream_click_counts_sql": CLICK_COUNTS,

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tumbleweed.functions import render
-from tumbleweed.functions.times import has_whole_window
+from tumbleweed.functions.times import has_whole_window, window_start
 from tumbleweed.operators import parsing, totals
+from tumbleweed.operators.levels import running_levels
 from tumbleweed.operators.watermarks import ON_TIME, late_labels
 from tumbleweed.operators.windows import (
     CLICK_DELAY_MS,
@@ -41,6 +42,7 @@ from tumbleweed.sinks.batches import (
     read_batches,
     write_batch,
 )
+from tumbleweed.sinks.layers import Layers
 from tumbleweed.sinks.text import declare_delimited_table, insert_overwrite, write_lines
 from tumbleweed.sources import read_table, table_path
 from tumbleweed.streaming.changes import sum_layers
@@ -378,6 +380,40 @@ def edit_feed_once_job(spark: SparkSession, folder: str, out: str | None = None,
     return read_batches(spark, f"{out}/edits", WIKI_EDITS).drop(BATCH_COLUMN)
 
 
+def removal_alarms_job(spark: SparkSession, folder: str, out: str | None = None, limit: int = 1000,
+                       window_ms: int = 86_400_000, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming job: alarm when an editor has removed many more bytes than they added since.
+
+    Per editor and day of arrival, removals raise a level and additions lower it,
+    never below 0.  The edit that lifts it to ``limit`` or above from below gives a
+    row ``edit_seq, user, w_start, level`` in ``<out>/alarms``.  Ids must rise from
+    batch to batch.  Returns the alarms.
+    """
+    out = out or fresh_folder(spark, "removal_alarms")
+    edits = streams.feed_stream(spark, folder, "wiki_edits", WIKI_EDITS, max_files_per_trigger)
+    table = Layers(f"{out}/levels", "user string, w_start long", "total long, low long", ("sum", "min"))
+    keys = ("user", "w_start")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("edit_seq", "user", window_start(F.unix_millis("arrival_ts"), window_ms).alias("w_start"),
+                            (-F.col("byte_diff").cast("bigint")).alias("removed")).persist()
+        here = rows.select(F.col("user").alias("_user"), F.col("w_start").alias("_start")).distinct()
+        before = table.read(spark, batch_id - 1).join(
+            here, F.col("user").eqNullSafe(F.col("_user")) & (F.col("w_start") == F.col("_start")), "left_semi")
+        levels = running_levels(rows, keys, "removed", "edit_seq", before if batch_id else None).persist()
+        try:
+            write_batch(levels.filter((F.col("level_before") < limit) & (F.col("level") >= limit))
+                        .select("edit_seq", *keys, "level"), f"{out}/alarms", batch_id)
+            table.add(levels.groupBy(*keys).agg(F.sum("removed").alias("total"), F.min("total").alias("low")), batch_id)
+        finally:
+            levels.unpersist()
+            rows.unpersist()
+
+    run_available(batch_sink(edits, step, f"{out}/checkpoint", mode="append"))
+    schema = T.StructType.fromDDL("edit_seq long, user string, w_start long, level long")
+    return read_batches(spark, f"{out}/alarms", schema).drop(BATCH_COLUMN)
+
+
 def edit_totals_job(spark: SparkSession, folder: str, out: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming job: byte totals per editor per 5 s arrival window.

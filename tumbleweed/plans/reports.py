@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleweed.functions import render
-from tumbleweed.functions.times import entry_time_ms, epoch_ms, from_epoch_ms, has_whole_window
+from tumbleweed.functions.times import (
+    entry_time_ms,
+    epoch_ms,
+    from_epoch_ms,
+    has_whole_window,
+    window_start,
+)
 from tumbleweed.operators import changelog as cl
 from tumbleweed.operators import parsing, totals, windows
 from tumbleweed.operators.funnel import funnel_progress
+from tumbleweed.operators.ranks import ranked_values
 from tumbleweed.operators.watermarks import (
     ON_TIME,
+    disorder_costs,
     late_labels,
     slowest_source_labels,
     source_watermarks,
@@ -148,9 +156,8 @@ def window_summary(spark: SparkSession, folder: str) -> DataFrame:
 def window_summary_slowest_gateway(spark: SparkSession, folder: str) -> DataFrame:
     """The window summary where windows wait for the slowest gateway."""
     lines = tables.keyed_lines(spark, folder)
-    gateways = [row[0] for row in lines.select("gateway").distinct().collect()]
     events = parsing.parse_keyed_lines(lines, keep=("gateway",)).drop("arrival_ts")
-    labelled = slowest_source_labels(events, "gateway", gateways, windows.SUMMARY_DELAY_MS,
+    labelled = slowest_source_labels(events, "gateway", lines, windows.SUMMARY_DELAY_MS,
                                      windows.SUMMARY_WINDOW_MS)
     kept = labelled.filter((F.col("status") == ON_TIME)
                            & has_whole_window("ts_ms", windows.SUMMARY_WINDOW_MS))
@@ -159,6 +166,34 @@ def window_summary_slowest_gateway(spark: SparkSession, folder: str) -> DataFram
         (F.col("w_end") - windows.SUMMARY_WINDOW_MS).alias("w_start"), "w_end")
 
 
+def disorder_bound_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every disorder bound, how many keyed events the 5 s windows would drop."""
+    return disorder_costs(tables.keyed_events(spark, folder).select("line_id", "ts_ms"), windows.SUMMARY_WINDOW_MS)
+
+
+def gateway_lag_report(spark: SparkSession, folder: str, window_ms: int = 3_600_000) -> DataFrame:
+    """Per gateway and hour: median event time, and median and 99th percentile of the lag.
+
+    The lag is the time from the event until its line arrived.
+    """
+    events = parsing.parse_keyed_lines(tables.keyed_lines(spark, folder), keep=("gateway",))
+    lags = events.filter(has_whole_window("ts_ms", window_ms)).select(
+        "gateway", window_start("ts_ms", window_ms).alias("w_start"), "ts_ms",
+        F.try_subtract(epoch_ms("arrival_ts"), F.col("ts_ms")).alias("lag")).filter("lag IS NOT NULL")
+    return ranked_values(lags, ["gateway", "w_start"], {
+        "median_ms": ("ts_ms", 50), "median_lag_ms": ("lag", 50), "p99_lag_ms": ("lag", 99)})
+
+
+def thinned_events(spark: SparkSession, folder: str, gap_ms: int = 60_000,
+                   window_ms: int = 86_400_000) -> DataFrame:
+    """Each key's day of events, thinned to at most one per minute."""
+    events = tables.keyed_events(spark, folder).filter(has_whole_window("ts_ms", window_ms)).select(
+        "key", window_start("ts_ms", window_ms).alias("w_start"), "ts_ms")
+    thin = windows.thin_out(gap_ms, ["key", "w_start", "ts_ms", "cnt", "last_ms"])
+    return windows.walk_windows(events, thin, "key string, w_start long, ts_ms long, cnt long, last_ms long",
+                                ["key", "w_start"], "ts_ms")
+
+
 def window_sorted_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per key and 5 s window: all kept times in ascending order."""
     return windows.window_sorted_times(tables.keyed_events(spark, folder))
