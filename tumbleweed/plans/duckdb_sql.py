@@ -182,10 +182,10 @@ kept AS (SELECT key, w_start, min(ts_ms) AS ts_ms FROM days GROUP BY ALL
          UNION ALL
          SELECT n.key, n.w_start, n.next_ms FROM kept k JOIN nexts n
            ON n.key = k.key AND n.w_start = k.w_start AND n.ts_ms = k.ts_ms WHERE n.next_ms IS NOT NULL),
-placed AS (SELECT d.key, d.w_start, d.ts_ms AS at, d.n,
+placed AS (SELECT d.key, d.w_start, d.ts_ms AS event_ms, d.n,
                   max(k.ts_ms) OVER (PARTITION BY d.key, d.w_start ORDER BY d.ts_ms) AS ts_ms
            FROM days d LEFT JOIN kept k ON k.key = d.key AND k.w_start = d.w_start AND k.ts_ms = d.ts_ms)
-SELECT key, w_start, ts_ms, CAST(sum(n) AS BIGINT) AS cnt, max(at) AS last_ms FROM placed GROUP BY key, w_start, ts_ms"""
+SELECT key, w_start, ts_ms, CAST(sum(n) AS BIGINT) AS cnt, max(event_ms) AS last_ms FROM placed GROUP BY key, w_start, ts_ms"""
 
 # The level is the running sum of removals less its lowest value so far, or zero.
 REMOVAL_ALARMS = """

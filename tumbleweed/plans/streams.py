@@ -29,7 +29,6 @@ from tumbleweed.operators.windows import (
     SUMMARY_LATENESS_MS,
     SUMMARY_WINDOW_MS,
     count_windows,
-    lateness_firings,
     processing_time_totals,
     summarise_windows,
 )
@@ -41,17 +40,16 @@ from tumbleweed.schemas import (
     TOTALS_CHANGELOG,
     WIKI_EDITS,
 )
-from tumbleweed.session import fresh_folder, temporary_tables
+from tumbleweed.session import fresh_folder
 from tumbleweed.sinks.batches import read_batches, split_batch_writer, without_batch
 from tumbleweed.sinks.callbacks import ExactlyOnce
 from tumbleweed.sinks.layers import Layers
 from tumbleweed.sources import read_stream
 from tumbleweed.streaming.changes import changes_per_batch, sum_layers
+from tumbleweed.streaming.firings import all_firings, firings_per_batch
 from tumbleweed.streaming.judge import (
     PROGRESS,
-    closed,
     judge_batches,
-    judged_rows,
     window_layers,
     window_results,
 )
@@ -61,8 +59,6 @@ PARSED_CLICKS = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("user", T.StringType()),
     T.StructField("url", T.StringType()), T.StructField("cTime", T.TimestampType()),
 ])
-LATENESS_FIRINGS = ("key string, w_end long, late_seq long, cnt long, first_ms long, "
-                    "last_ms long")
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -216,27 +212,17 @@ def stream_lateness_firings(spark: SparkSession, folder: str, out: str | None =
     """Every firing of each key's 5 s window on the stream, 2 s lateness.
 
     The on-time firing (``late_seq = -1``) and one re-firing per late row:
-    ``key, w_end, late_seq, cnt, first_ms, last_ms``.  The stream labels rows
-    with the exact per-row rules (``streaming.judge``), and the table operator
-    derives the firings from the rows kept so far, which replace those in
-    ``<out>/firings``.  On-time firings of windows still open are included
-    unless ``flush=False``.
+    ``key, w_end, late_seq, cnt, first_ms, last_ms``.  Rows are judged by the exact
+    per-row rules (``streaming.judge``), and each micro-batch writes its own firings
+    to ``<out>/firings`` (``streaming.firings``).  On-time firings of windows still
+    open are included unless ``flush=False``.
     """
     out = out or fresh_folder(spark, "lateness_firings")
     lines = feed_stream(spark, folder, "keyed_lines", KEYED_LINES, max_files_per_trigger)
-    judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS,
-                          SUMMARY_WINDOW_MS, SUMMARY_LATENESS_MS)
+    judge = judge_batches(out, parsing.parse_keyed_lines, None, SUMMARY_DELAY_MS, SUMMARY_WINDOW_MS,
+                          SUMMARY_LATENESS_MS, deliver=firings_per_batch(out, SUMMARY_LATENESS_MS))
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_rows(spark, out)
-    if kept is None:
-        return spark.createDataFrame([], LATENESS_FIRINGS)
-    with temporary_tables(spark):
-        firings = lateness_firings(kept)
-        if not flush:
-            firings = firings.filter((F.col("late_seq") >= 0)
-                                     | closed(spark, out, SUMMARY_DELAY_MS))
-        firings.write.mode("overwrite").parquet(f"{out}/firings")
-    return spark.read.schema(LATENESS_FIRINGS).parquet(f"{out}/firings")
+    return all_firings(spark, out, flush)
 
 
 # --------------------------------------------------------------- changelog

@@ -80,7 +80,9 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                   window_ms: int, lateness_ms: int = 0, order: str = "line_id",
                   time: str = "ts_ms", copies: bool = False, expand: bool = True,
                   summarise: Callable[[DataFrame], DataFrame] | None = None,
-                  windows: Layers | None = None) -> Callable[[DataFrame, int], None]:
+                  windows: Layers | None = None,
+                  deliver: Callable[[DataFrame, int, int], None] | None = None
+                  ) -> Callable[[DataFrame, int], None]:
     """The first stage as a ``foreachBatch`` function writing under ``out``.
 
     ``parse`` turns raw lines into events with ``order`` and ``time``;
@@ -91,7 +93,8 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
     is written once with its count in ``_copies``, to weigh rows by.  With
     ``summarise`` (``windows.count_windows`` or ``summarise_windows``) its
     result over the kept rows is added to the layered table ``windows`` in their
-    place.
+    place.  With ``deliver`` the kept rows go to ``deliver(rows, batch_id,
+    watermark)`` instead, with the watermark after the batch.
     """
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,7 +108,10 @@ def judge_batches(out: str, parse: Callable[[DataFrame], DataFrame],
                                    copies=copies, expand=expand, seed_max=seed)
             labelled.persist()
             kept = labelled.filter(F.col("status") != DROPPED)
-            if summarise is None:
+            if deliver is not None:
+                top = max(seed or 0, labelled.agg(F.max(time)).first()[0] or 0)
+                deliver(kept, batch_id, top - delay_ms)
+            elif summarise is None:
                 write_batch_once(kept, f"{out}/judged", batch_id)
             else:
                 windows.add(summarise(kept), batch_id)
