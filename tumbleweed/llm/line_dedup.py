@@ -26,12 +26,16 @@ def same_doc(left: str, right: str) -> Column:
         & F.col(f"{left}.doc_id").eqNullSafe(F.col(f"{right}.doc_id"))
 
 
+SPACE = " \t\r\x0b\f"
+
+
 def line_blocks(rows: DataFrame) -> DataFrame:
     """One row per line that is not blank: its place ``at`` among all lines,
     ``pos`` among those that are not blank, the hash ``name`` and its words."""
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("name"),
-        F.size(F.split(F.trim(line), " ")).alias("words"), (F.trim(line) == "").alias("blank"))),
+        F.size(F.split(F.btrim(line, F.lit(SPACE)), r"\s+")).alias("words"),
+        (F.btrim(line, F.lit(SPACE)) == "").alias("blank"))),
         lambda x: ~x["blank"])
     return rows.select(*DOC, F.posexplode(lines).alias("pos", "line")).select(
         *DOC, "pos", "line.at", "line.name", "line.words")
@@ -77,17 +81,31 @@ def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
     run = F.col("pos") - F.row_number().over(Window.partitionBy(*DOC).orderBy("pos"))
     cuts = found.withColumn("run", run).groupBy(*DOC, "run").agg(
         F.min("at").alias("from"), F.max("at").alias("to"), F.count("*").alias("lines"))
-    return cuts.groupBy(*DOC).agg(F.collect_list(F.struct("from", "to", "lines")).alias("cuts"))
+    return cuts.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("from", "to", "lines"))).alias("cuts"))
+
+
+def without_cuts(text: str, cuts: Column) -> Column:
+    """The text without the lines of ``cuts``, which are in order and apart."""
+    ends = F.concat(F.array(F.lit(-1)), F.transform(cuts, lambda s: s["to"]))
+
+    def joined(lines: Column) -> Column:
+        starts = F.concat(F.transform(cuts, lambda s: s["from"]), F.array(F.size(lines)))
+        return F.array_join(F.flatten(F.zip_with(
+            ends, starts, lambda end, start: F.slice(lines, end + 2, start - end - 1))), "\n")
+
+    # As an argument, the list of lines is made once.
+    return F.transform(F.array(F.split(text, "\n")), joined)[0]
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 8, count: str = "lines_cut") -> DataFrame:
     """Texts without later copies of repeated runs of lines.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row per row of ``docs``:
-    all its columns, with ``text`` cut, and ``lines_cut``, how many lines went.
-    A run of consecutive lines that holds ``min_words`` words or more and occurs more than once stays where it occurs first, by ``doc_id`` and then
-    by place, and goes everywhere else; blank lines within it go too.  Blank
-    lines never count as repeated.  Null and empty texts stay as they are, null
+    all its columns, with ``text`` cut, and the column ``count``, how many lines went.
+    A run of consecutive lines that holds ``min_words`` words or more and occurs more
+    than once stays where it occurs first, by ``doc_id`` and then by place, and goes
+    everywhere else; blank lines within it go too.  Words stand between runs of white
+    space, and lines of white space only are blank and never count as repeated.  Null and empty texts stay as they are, null
     ids come first in order, and repeated rows count as one document.
     """
     text_key = F.xxhash64(F.col("text"))
@@ -97,17 +115,18 @@ def dedup_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
         cuts.alias("c"), (F.xxhash64(F.col("d.text")) == F.col("c.text_key"))
         & F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")), "left")
     spans = F.col("c.cuts")
-    left = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, i: ~F.exists(
-        spans, lambda s: i.between(s["from"], s["to"]))), "\n")
-    text = F.when(spans.isNull(), F.col("d.text")).otherwise(left)
+    text = F.when(spans.isNull(), F.col("d.text")).otherwise(without_cuts("d.text", spans))
     return joined.select(
         *(text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns),
         F.coalesce(F.aggregate(spans, F.lit(0).cast("long"), lambda a, s: a + s["lines"]),
-                   F.lit(0)).alias("lines_cut"))
+                   F.lit(0)).alias(count))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """``docs`` with texts cut, less the documents of which only blank lines are left."""
-    cut = dedup_lines(docs, min_words)
-    emptied = (F.col("lines_cut") > 0) & ~F.col("text").rlike(r"\S")
+    count = "lines_cut"
+    while count in docs.columns:
+        count += "_"
+    cut = dedup_lines(docs, min_words, count)
+    emptied = (F.col(count) > 0) & ~F.col("text").rlike(r"\S")
     return cut.where(~F.coalesce(emptied, F.lit(False))).select(*(f"`{c}`" for c in docs.columns))

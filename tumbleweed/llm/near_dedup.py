@@ -119,10 +119,10 @@ def symbols_apart(left: str, right: str) -> Column:
 
 def may_link(percent: int) -> Column:
     """Whether classes ``l`` and ``r`` can be similar enough: by their sizes, and
-    by a signature distance within four standard deviations of what the
+    by a signature distance within six standard deviations of what the
     similarity threshold gives."""
     miss = (1 - percent / 100) * (1 - 2 ** -SYMBOL_BITS)
-    most = int(SYMBOLS * miss + 4 * (SYMBOLS * miss * (1 - miss)) ** 0.5)
+    most = int(SYMBOLS * miss + 6 * (SYMBOLS * miss * (1 - miss)) ** 0.5)
     small, large = F.least("l.n_shingles", "r.n_shingles"), F.greatest("l.n_shingles", "r.n_shingles")
     return (small * 100 >= large * percent) & (symbols_apart("l", "r") <= most)
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 # What may be personal data; the later checks decide.
-EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.)+[A-Za-z]{2,24}"
+# A domain name has 127 labels at most; without a bound, endless ones would exhaust the stack.
+EMAIL = r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,24}"
 # A country code or brackets mark a telephone number, whatever digits it has.
 PHONE = (r"(?:\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
          r"|\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,10 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms.
 
-    The environment variable ``PSEUDONYM_KEY`` holds the secret key; a fixed one
-    stands in where it is unset, which suits tests only.
+    The environment variable ``PSEUDONYM_KEY`` holds the secret key.  Where it is
+    unset, each run takes a new random key, and pseudonyms link texts of that run only.
     """
-    key = os.environ.get("PSEUDONYM_KEY", "not a secret")
+    key = os.environ.get("PSEUDONYM_KEY") or token_hex(32)
     return pseudonyms.pseudonymize(table(spark, folder, "documents"), key)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Bytes of text handled at once; numpy's temporary arrays take some 60 times
 # as much.  A longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
