@@ -25,16 +25,20 @@ JOBS = {
     "edit-totals": jobs.edit_totals_job,
     "live-score-totals": streams.live_score_totals_job,
     "lateness-firings": streams.stream_lateness_firings,
+    "text-feed": jobs.text_feed_job,
+    "edit-feed-once": jobs.edit_feed_once_job,
+    "removal-alarms": jobs.removal_alarms_job,
 }
 STREAMING = {"click-feed", "click-counts", "window-summary", "edit-totals",
-             "live-score-totals", "lateness-firings"}
+             "live-score-totals", "lateness-firings", "text-feed", "edit-feed-once",
+             "removal-alarms"}
 FLUSHING = {"click-counts", "window-summary", "lateness-firings"}
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tumbleweed", description=__doc__)
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("input", help="folder holding <table>.parquet feeds")
+    parser.add_argument("input", help="folder holding <table>.parquet feeds, or text files for text-feed")
     parser.add_argument("output", help="folder for results (and checkpoints)")
     parser.add_argument("--max-files-per-trigger", type=int, default=None,
                         help="streaming jobs: files per micro-batch")
