@@ -128,10 +128,8 @@ def may_link(percent: int) -> Column:
 
 
 def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """How many of each class's shingles some other class has too, at most.
-
-    Shingles are told apart by 32 bits, so the count may be too high, never too low.
-    """
+    """Those shingles of each class that some other class has too, by 32 bits of
+    their hashes, and how many more there are of them than different values."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.slices(batch, "text"):
@@ -144,7 +142,9 @@ def shared_shingles(texts: DataFrame, size: int) -> DataFrame:
 
     rows = texts.select("class", "text").mapInArrow(run, "class long, shingle int")
     common = rows.groupBy("shingle").agg(F.count("*").alias("classes")).where("classes > 1")
-    return rows.join(common, "shingle").groupBy("class").agg(F.count("*").alias("shared"))
+    return rows.join(common, "shingle").groupBy("class").agg(
+        F.collect_set("shingle").alias("shared"),
+        (F.count("*") - F.count_distinct("shingle")).alias("merged"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -233,22 +233,22 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     placed = materialize(placed, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = placed.join(mixed.where("low < high").select("key"), "key", "left_semi")
-    # A link takes percent / (100 + percent) of both sizes in common, so a class of
-    # which fewer shingles occur anywhere else cannot have it.  This leaves out the
-    # many near misses around a large group.
-    counts = shared_shingles(texts.join(apart.select("class").distinct(), "class", "left_semi"), size)
-    apart = apart.join(classes.select("class", "keys"), "class")
-    apart = materialize(apart.join(counts, "class").where(
-        (100 + percent) * F.col("shared") >= percent * (1 + percent / 100) * F.col("n_shingles")), "apart")
+    # A link takes percent / (100 + percent) of both sizes in common.  A class of which
+    # fewer shingles occur anywhere else cannot have one, and two classes with fewer in
+    # common are no pair, so the many near misses around a large group never leave the join.
+    lists = shared_shingles(texts.join(apart.select("class").distinct(), "class", "left_semi"), size)
+    lists = materialize(lists.join(classes.select("class", "keys"), "class"), "lists")
+    apart = apart.join(lists, "class").where(
+        (100 + percent) * (F.size("shared") + F.col("merged")) >= percent * (1 + percent / 100) * F.col("n_shingles"))
     once = F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.key")
-    enough = (100 + percent) * F.least("l.shared", "r.shared") \
+    enough = (100 + percent) * (F.size(F.array_intersect("l.shared", "r.shared")) + F.col("l.merged")) \
         >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles"))
     rest = (
         apart.alias("l").join(apart.alias("r"), (F.col("l.key") == F.col("r.key"))
                               & (F.col("l.class") < F.col("r.class"))
-                              & (F.col("l.component") != F.col("r.component")) & enough
-                              & may_link(percent) & once)
-        .select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
+                              & (F.col("l.component") != F.col("r.component"))
+                              & may_link(percent) & once & enough)
+        .select(F.col("l.class").alias("a"), F.col("r.class").alias("b"))
     )
     more = materialize(confirmed(rest, texts, size, percent), "confirmed")
     if more.head(1):
