@@ -184,7 +184,8 @@ def shared_length(a: Column, b: Column) -> Column:
 
 
 def extended(chains: DataFrame, rows: DataFrame) -> DataFrame:
-    """The chains with how many words go on equally ``before`` and ``after`` them."""
+    """The chains with how many words go on equally ``before`` and ``after`` them, and
+    whether the text itself goes on beyond those (``more_before``, ``more_after``)."""
     ends = chains.select(*DOC, "source_id", "source_key", "by", F.explode(F.array("first", "last")).alias("pos"))
     places = ends.select(*DOC, "pos").union(
         ends.select("source_id", "source_key", F.col("pos") - F.col("by")))
@@ -199,12 +200,14 @@ def extended(chains: DataFrame, rows: DataFrame) -> DataFrame:
                   & (place == F.col("o.pos")))
             .join(around.alias("s"), same(("c.source_id", "s.doc_id"), ("c.source_key", "s.text_key"))
                   & (place - F.col("c.by") == F.col("s.pos")))
-            .select("c.*", shared_length(F.col(f"o.{side}"), F.col(f"s.{side}")).alias(side))
+            .select("c.*", shared_length(F.col(f"o.{side}"), F.col(f"s.{side}")).alias(side), f"o.{side}")
+            .toDF(*chains.columns, side, "words").withColumn(f"more_{side}", F.size("words") > F.col(side))
+            .drop("words")
         )
 
-    both = reach("first", "before").withColumn("after", F.lit(None).cast("int")).unionByName(
-        reach("last", "after").withColumn("before", F.lit(None).cast("int")))
-    return both.groupBy(*chains.columns).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    both = reach("first", "before").unionByName(reach("last", "after"), allowMissingColumns=True)
+    return both.groupBy(*chains.columns).agg(
+        *(F.max(c).alias(c) for c in ("before", "after", "more_before", "more_after")))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -225,15 +228,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chains = materialize(chained(matched(kept), "number"), "chains")
     start, end = F.col("first") - F.col("before"), F.col("last") + SEED_WORDS + F.col("after")
     spans = materialize(extended(chains, rows).select(
-        *DOC, "first", "last", "source_id", "by", start.alias("start"), (end - start).alias("n_words")), "spans")
-
-    # The first suffix with a seed may share less with a text than a later one
-    # does.  Where it shares too little, compare whole passages around the seed.
-    short = spans.where(F.col("n_words") < MIN_WORDS).select(
-        *DOC, F.explode(F.array("first", "last")).alias("pos"))
+        *DOC, "first", "last", "source_id", "by", "more_before", "more_after",
+        start.alias("start"), (end - start).alias("n_words")), "spans")
+
+    # The first suffix with a seed may share less with a text than a later one does.
+    # Where the two part at an end, compare whole passages around the seed next to it.
+    parted = spans.select(*DOC, F.explode(F.array(
+        F.when(F.col("more_before"), F.col("first")), F.when(F.col("more_after"), F.col("last")))).alias("pos"))
+    others = kept.groupBy("seed").agg(F.count("*").alias("members")).where("members > 2")
     seeds = kept.alias("k").join(
-        short.alias("s"), same(("k.doc_id", "s.doc_id"), ("k.text_key", "s.text_key"))
-        & (F.col("k.pos") == F.col("s.pos"))).select("k.seed").distinct()
+        parted.alias("s"), same(("k.doc_id", "s.doc_id"), ("k.text_key", "s.text_key"))
+        & (F.col("k.pos") == F.col("s.pos"))).select("k.seed").distinct().join(others, "seed", "left_semi")
     unsure = kept.join(seeds, "seed").select(*DOC, "pos")
     whole = materialize(whole_passages(with_places(rows, unsure)).distinct(), "passages")
     more = chained(matched(whole), "pos").select(
