@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbleweed.llm import words as W
-from tumbleweed.session import materialize
+from tumbleweed.session import materialize, settled
 
 # Kept suffixes are at most WINDOW words apart, so their starts leave no word of a
 # shared passage between them.
@@ -224,12 +224,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
-    kept = materialize(suffixes(rows), "suffixes")
+    return settled(docs.sparkSession, lambda: _passages(rows), "shared-passages")
+
+
+def _first_shared(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """What each text shares with the first documents that have its seeds."""
     chains = materialize(chained(matched(kept), "number"), "chains")
     start, end = F.col("first") - F.col("before"), F.col("last") + SEED_WORDS + F.col("after")
-    spans = materialize(extended(chains, rows).select(
+    return extended(chains, rows).select(
         *DOC, "first", "last", "source_id", "by", "more_before", "more_after",
-        start.alias("start"), (end - start).alias("n_words")), "spans")
+        start.alias("start"), (end - start).alias("n_words"))
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    kept = materialize(suffixes(rows), "suffixes")
+    spans = settled(rows.sparkSession, lambda: _first_shared(rows, kept), "spans")
 
     # The first suffix with a seed may share less with a text than a later one does.
     # Where the two part at an end, compare whole passages around the seed next to it.
