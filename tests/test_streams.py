@@ -131,6 +131,29 @@ def test_sql_text_runs_on_table_and_stream(spark, odd_dir):
     assert _same(jobs.click_counts_sql_stream(spark, odd_dir), table)
 
 
+def test_sql_text_on_a_stream_writes_changed_windows_and_forgets_closed_ones(spark, odd_dir, scratch_dir):
+    feed, out = _feed_folder(scratch_dir), os.path.join(scratch_dir, "out")
+    for _ in _land(spark, odd_dir, "click_lines", "line_id", feed, 3):
+        counts = jobs.stream_click_counts_sql(spark, f"{feed}/*", out, max_files_per_trigger=1)
+    windows = reports.click_counts(spark, odd_dir)
+    assert _same(counts, windows)
+    again = jobs.stream_click_counts_sql(spark, f"{feed}/*", out)
+    assert _same(again, windows)
+    total = windows.count()
+    # Only windows that were open when a run ended are written by the next one too.
+    assert spark.read.parquet(f"{out}/counts").count() < 1.5 * total
+    assert spark.read.format("statestore").load(f"{out}/checkpoint").count() < total / 2
+
+
+def test_sql_text_without_windows_runs_on_a_stream(spark, odd_dir, scratch_dir):
+    feed, out = _feed_folder(scratch_dir), os.path.join(scratch_dir, "out")
+    sql = "SELECT c.user, count(c.url) AS clicks FROM clicks c GROUP BY c.user"
+    for _ in _land(spark, odd_dir, "click_lines", "line_id", feed, 2):
+        counts = jobs.click_counts_sql_stream(spark, f"{feed}/*", out, sql, keys=("user",))
+    expected = reports.click_counts(spark, odd_dir).groupBy("user").agg(F.sum("cnt").alias("clicks"))
+    assert _same(counts, expected)
+
+
 def test_changelog_applied_equals_stream_totals(spark, odd_dir):
     log = streams.live_score_totals_job(spark, odd_dir)
     assert _same(cl.apply_changelog(log), streams.stream_score_totals(spark, odd_dir))

@@ -39,6 +39,7 @@ from tumbleweed.sinks.batches import (
     batch_folder_writer,
     batch_path,
     last_batch,
+    latest_per_key,
     read_batches,
     write_batch,
 )
@@ -186,10 +187,13 @@ def register_clicks_view(clicks: DataFrame, name: str = "clicks") -> None:
 
     A table's view holds the clicks that the 1 s disorder bound keeps; a stream
     brings rows judged by the same rules, so that the same SQL text gives the
-    same windows on both.
+    same windows on both.  A stream's ``rowtime`` has the bound as its watermark,
+    which lets Spark forget windows that no later row can change.
     """
     rows = clicks.select("user", "cTime", "url", F.col("cTime").alias("rowtime"))
-    if not clicks.isStreaming:
+    if clicks.isStreaming:
+        rows = rows.withWatermark("rowtime", f"{CLICK_DELAY_MS} milliseconds")
+    else:
         labelled = late_labels(
             clicks.select("line_id", "user", "cTime", "url",
                           F.unix_millis("cTime").alias("ts_ms")),
@@ -208,28 +212,38 @@ def click_counts_sql(spark: SparkSession, folder: str,
 
 def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None = None,
                             sql: str = CLICK_COUNTS_WINDOW_SQL,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            keys: tuple[str, ...] = ("user", "endT"),
+                            types: list[str] | None = None) -> DataFrame:
     """The same SQL text over the ``clicks`` view of the click stream.
 
     The view holds the clicks that the exact per-row rules keep (the first
-    stage of ``streaming.judge``).  ``sql`` must aggregate; each micro-batch
-    writes its whole result anew, and the last one is returned.
+    stage of ``streaming.judge``).  ``sql`` must aggregate, and ``keys`` name the
+    columns of its result that tell its rows apart.  Each run writes only the rows
+    that its new clicks change, windows still open included, and keeps no state of
+    windows that the watermark has passed.  Returns the latest row of each key.
+    Where ``types`` are given, a result of other column types is an error before
+    any of it is computed.
     """
     out = out or fresh_folder(spark, "click_counts_sql")
     lines = streams.feed_stream(spark, folder, "click_lines", CLICK_LINES, max_files_per_trigger)
     judge = judge_batches(out, parsing.click_events, parsing.rejected_click_lines,
                           CLICK_DELAY_MS, CLICK_WINDOW_MS, copies=True)
     run_available(batch_sink(lines, judge, f"{out}/checkpoint-judge", mode="append"))
-    kept = judged_stream(spark, out, max_files_per_trigger)
+    # All rows judged since the last run come as one batch.  In several, Spark could take
+    # a row for late that stands behind a newer one in arrival order but is read after it.
+    kept = judged_stream(spark, out)
     if kept is None:
         return spark.createDataFrame([], "user string, endT timestamp, cnt long")
     register_clicks_view(kept)
     counts = spark.sql(sql)
-    run_available(batch_sink(counts, batch_folder_writer(f"{out}/counts"), f"{out}/checkpoint",
-                             mode="complete"))
-    batches = read_batches(spark, f"{out}/counts", counts.schema)
-    last = batches.agg(F.max(BATCH_COLUMN)).first()[0]
-    return batches.filter(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
+    found = [t for _, t in counts.dtypes]
+    if types is not None and found != types:
+        raise TypeError(f"the result must have the column types {types}, not {found}")
+    run_available(batch_sink(counts, batch_folder_writer(f"{out}/counts"), f"{out}/checkpoint"))
+    values = [name for name in counts.columns if name not in keys]
+    return latest_per_key(read_batches(spark, f"{out}/counts", counts.schema), list(keys), values).select(
+        counts.columns)
 
 
 # ---------------------------------------------------------- streaming jobs
@@ -237,21 +251,21 @@ def click_counts_sql_stream(spark: SparkSession, folder: str, out: str | None =
 def stream_click_counts_sql(spark: SparkSession, folder: str, out: str | None = None,
                          sql: str = CLICK_COUNTS_WINDOW_SQL, sink_table: str | None = None,
                          columns: str = "user STRING, endT TIMESTAMP, cnt BIGINT",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         keys: tuple[str, ...] = ("user", "endT")) -> DataFrame:
     """Streaming job: SQL text over the click stream, inserted into a named table.
 
     ``sink_table`` is declared with ``columns`` at ``<out>/sink`` unless it
     exists, and its contents are replaced.  A result of other types is an error
-    and leaves the table as it was.  Returns the table.
+    and leaves the table as it was.  ``keys`` are the key columns of the result.
+    Returns the table.
     """
     out = out or fresh_folder(spark, "stream_click_counts_sql")
-    counts = click_counts_sql_stream(spark, folder, out, sql, max_files_per_trigger)
     sink_table = sink_table or f"click_counts_sql_{uuid.uuid5(uuid.NAMESPACE_URL, out).hex}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {sink_table} ({columns}) USING parquet "
               f"LOCATION '{out}/sink'")
-    sink = spark.table(sink_table)
-    if [t for _, t in counts.dtypes] != [t for _, t in sink.dtypes]:
-        raise TypeError(f"{sink_table} takes {sink.dtypes}, not {counts.dtypes}")
+    counts = click_counts_sql_stream(spark, folder, out, sql, max_files_per_trigger, keys,
+                                     [t for _, t in spark.table(sink_table).dtypes])
     counts.write.insertInto(sink_table, overwrite=True)
     return spark.table(sink_table)
 
