@@ -1,10 +1,10 @@
 """Replace personal data in texts by pseudonyms of the same format.
 
-Card numbers, telephone numbers, IPv4 addresses, social security numbers, dates
-and the names in e-mail addresses are found by pattern and checked for
+Card and account numbers (IBAN), telephone numbers, IPv4 addresses, social security
+numbers, dates and the names in e-mail addresses are found by pattern and checked for
 validity.  A keyed Feistel network then permutes each kind of value within its
 valid values: equal values get equal pseudonyms in every document, different
-ones differ, and card numbers keep a valid check digit.  All of it is built
+ones differ, and card and account numbers keep valid check digits.  All of it is built
 from SQL expressions.
 """
 
@@ -27,9 +27,18 @@ DATE = r"(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}"
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
 CARD = (r"[0-9]{13,19}|[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4}|[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{4}"
         r"|[0-9]{4} [0-9]{6} [0-9]{5}|[0-9]{4}-[0-9]{6}-[0-9]{5}")
+# Numbers of other countries than +1 have 8 to 15 digits with the country code.
+FOREIGN_PHONE = r"\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}"
+NUMERIC_DATE = r"[0-9]{2}([/.])[0-9]{2}\1(?:19|20)[0-9]{2}"
+WRITTEN_DATE = (r"(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+                r" [1-9][0-9]?, (?:19|20)[0-9]{2}")
+# Groups after the first hold a digit, unlike a word that follows the number.
+IBAN = r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?: ?(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?"
 CANDIDATE = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}"
-             rf"|(?<![A-Za-z0-9+]|[0-9][.-])(?:{PHONE}|{IPV4}|{DATE}|{SSN}|{CARD})"
-             r"(?![A-Za-z0-9]|[.-][0-9])")
+             rf"|(?<![A-Za-z0-9+]|[0-9][.-])(?:{DATE}(?=T[0-9]{{2}}:)"
+             rf"|(?:{PHONE}|{FOREIGN_PHONE}|{IPV4}|{DATE}|(?<![0-9]/){NUMERIC_DATE}(?!/[0-9])|{WRITTEN_DATE}"
+             rf"|{SSN}|{IBAN}|{CARD})"
+             r"(?![A-Za-z0-9]|[.-][0-9]))")
 
 # Dates run from 1900 to 2099.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -115,6 +124,41 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return refilled(value, bound(new, lambda p: F.concat(p, check_digit(p))))
 
 
+def permuted_digits(digits: Column, key: str) -> Column:
+    """A keyed permutation of the digit strings of one length, from 2 to 36."""
+    low = (F.length(digits) / 2).cast("int")
+    high = F.length(digits) - low
+    sizes = F.pow(F.lit(10), high).cast("long"), F.pow(F.lit(10), low).cast("long")
+    return bound(permuted(part(digits, 1, high), part(digits, high + 1, low), sizes, key),
+                 lambda new: F.concat(padded(new["high"], high), padded(new["low"], low)))
+
+
+def foreign_phone_pseudonym(value: Column, key: str) -> Column:
+    """Permutes all digits after the first three, which hold the country code."""
+    return refilled(value, bound(F.substring(F.regexp_replace(value, "[^0-9]", ""), 4, 12),
+                                 lambda digits: permuted_digits(digits, key + "foreign phone")))
+
+
+def account_remainder(account: Column) -> Column:
+    """An account number modulo 97, with its country and check digits moved to the end
+    and letters counting from A = 10.  Valid numbers give 1."""
+    chars = F.split(F.concat(F.substring(account, 5, 30), F.substring(account, 1, 4)), "")
+    return F.aggregate(chars, F.lit(0), lambda sum_, c: F.when(
+        c.between("0", "9"), (sum_ * 10 + c.cast("int")) % 97).otherwise((sum_ * 100 + F.ascii(c) - 55) % 97))
+
+
+def account_pseudonym(value: Column, key: str) -> Column:
+    """Permutes the digits after the check digits, which are set anew; letters stay."""
+    def checked(account: Column, digits: Column) -> Column:
+        blank = F.concat(F.substring(account, 1, 2), F.lit("00"), refilled(F.substring(account, 5, 30), digits))
+        return F.concat(padded(98 - account_remainder(blank), 2), digits)
+
+    account = F.regexp_replace(value, " ", "")
+    digits = F.regexp_replace(F.substring(account, 5, 30), "[^0-9]", "")
+    return refilled(value, bound(
+        bound(digits, lambda d: permuted_digits(d, key + "account")), lambda new: checked(account, new)))
+
+
 def phone_pseudonym(value: Column, key: str) -> Column:
     """Permutes area, exchange and line number; the country code stays.
 
@@ -159,12 +203,47 @@ def ssn_pseudonym(value: Column, key: str) -> Column:
         padded(F.floor(new["low"] / 9_999) + 1, 2), padded(new["low"] % 9_999 + 1, 4)))
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
+def permuted_day(date: Column, key: str) -> Column:
     """Permutes the days of two centuries."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
     new = permuted(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key + "date")
     return bound(new, lambda new: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (new["high"] * DAYS[1] + new["low"]).cast("int")).cast("string"))
+        F.lit(FIRST_DAY).cast("date"), (new["high"] * DAYS[1] + new["low"]).cast("int")))
+
+
+def date_pseudonym(value: Column, key: str) -> Column:
+    return permuted_day(F.try_to_date(value, "yyyy-MM-dd"), key).cast("string")
+
+
+def written_date_pseudonym(value: Column, key: str) -> Column:
+    """Gives a date the same pseudonym as in digits."""
+    return F.date_format(permuted_day(F.try_to_date(value, "MMMM d, yyyy"), key), "MMMM d, yyyy")
+
+
+def numeric_date(value: Column) -> Column:
+    """The date of ``dd/MM/yyyy``, or else of ``MM/dd/yyyy``; null if neither is one."""
+    value = F.translate(value, ".", "/")
+    return F.coalesce(F.try_to_date(value, "dd/MM/yyyy"), F.try_to_date(value, "MM/dd/yyyy"))
+
+
+def numeric_date_pseudonym(value: Column, key: str) -> Column:
+    """Permutes dates with the day or the month first.
+
+    Days up to 12 stay among such days and later ones among later ones, since only
+    the latter tell which number is the day.  The permutation is repeated until it
+    arrives there, which keeps it a permutation.
+    """
+    def arrived(date: Column) -> Column:
+        late = F.dayofmonth(date) > 12
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(99)), F.struct(date.alias("date"), F.lit(False).alias("done")),
+            lambda s, _: F.when(s["done"], s).otherwise(bound(permuted_day(s["date"], key), lambda new: F.struct(
+                new.alias("date"), ((F.dayofmonth(new) > 12) == late).alias("done")))),
+            lambda s: s["date"])
+
+    month_first = part(value, 4, 2) > 12
+    return bound(bound(numeric_date(value), arrived), lambda new: refilled(value, F.when(
+        month_first, F.date_format(new, "MMddyyyy")).otherwise(F.date_format(new, "ddMMyyyy"))))
 
 
 def name_pseudonym(value: Column, key: str) -> Column:
@@ -202,7 +281,13 @@ def kind_of(value: Column) -> Column:
         .when(value.rlike(f"^{DATE}$"), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), "date"))
         .when(value.rlike(f"^{SSN}$"), F.when(
             ~value.rlike("^(000|666|9)|-00-|0000$"), "ssn"))
+        .when(value.rlike(f"^{NUMERIC_DATE}$"), F.when(numeric_date(value).isNotNull(), "numeric date"))
+        .when(value.rlike("^[A-Z][a-z]"), F.when(
+            F.try_to_date(value, "MMMM d, yyyy").isNotNull(), "written date"))
+        .when(value.rlike("^[A-Z]"), F.when(
+            (account_remainder(F.regexp_replace(value, " ", "")) == 1) & (F.length(digits) >= 8), "account"))
         .when(value.rlike(f"^(?:{PHONE})$"), "phone")
+        .when(value.startswith("+"), "foreign phone")
         .when(F.call_function("luhn_check", digits) & ~digits.rlike("^0+$"), "card")
     )
 
@@ -213,7 +298,8 @@ def pseudonymize(docs: DataFrame, key: str, id: str = "doc_id", text: str = "tex
     Returns one row per row of ``docs``: ``doc_id``, ``text`` and ``n_replaced``.
     Texts without personal data stay as they are, null included; a null id stays
     null.  Numbers that fail their check (an impossible date, a wrong check
-    digit) are not personal data and stay.  Who holds ``key`` can undo the
+    digit) are not personal data and stay.  IPv6 addresses and e-mail addresses with
+    letters beyond A to Z are not looked for.  Who holds ``key`` can undo the
     permutations, so keep it as a secret.
     """
     def pseudonym(value: Column) -> Column:
@@ -221,6 +307,10 @@ def pseudonymize(docs: DataFrame, key: str, id: str = "doc_id", text: str = "tex
             F.when(kind == "email", name_pseudonym(value, key))
             .when(kind == "ipv4", address_pseudonym(value, key))
             .when(kind == "date", date_pseudonym(value, key))
+            .when(kind == "numeric date", numeric_date_pseudonym(value, key))
+            .when(kind == "written date", written_date_pseudonym(value, key))
+            .when(kind == "account", account_pseudonym(value, key))
+            .when(kind == "foreign phone", foreign_phone_pseudonym(value, key))
             .when(kind == "ssn", ssn_pseudonym(value, key))
             .when(kind == "phone", phone_pseudonym(value, key))
             .when(kind == "card", card_pseudonym(value, key))
