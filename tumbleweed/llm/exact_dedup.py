@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from tumbleweed.session import fresh_folder, materialize
 
 
+# A bucket of a new index is sorted by one task, which so many digests of some 80 bytes suit.
+DIGESTS_PER_BUCKET = 2_000_000
+
+
 def text_digest(text: Column | str) -> Column:
     """SHA-256 of a text's UTF-8 bytes in lowercase hex; null counts as empty."""
     text = F.col(text) if isinstance(text, str) else text
@@ -71,8 +75,12 @@ def dedup_batch(docs: DataFrame, index: str, buckets: int = 64) -> DataFrame:
     )
 
 
-def dedup_fresh(docs: DataFrame, buckets: int = 64) -> DataFrame:
-    """Deduplicate ``docs`` alone, over a new index in the shared work folder."""
+def dedup_fresh(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Deduplicate ``docs`` alone, over a new index in the shared work folder.
+
+    Unless given, the number of buckets follows the number of documents, from 64 on.
+    """
     spark = docs.sparkSession
+    buckets = buckets or max(64, -(-docs.count() // DIGESTS_PER_BUCKET))
     index = open_index(spark, fresh_folder(spark, "digest-index"), buckets)
     return dedup_batch(docs, index, buckets)
