@@ -301,6 +301,17 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_words_of_a_single_text_count_among_many_texts(spark):
+    items = [" ".join(prose(400 + i, 30)) + "." for i in range(12)]
+    common = [" ".join(f"common{i}x{j}" for j in range(20)) for i in range(5)]
+    many = spark.range(30_000).select("id", F.element_at(F.lit(common), (F.col("id") % 5 + 1).cast("int")))
+    held = spark.createDataFrame([(30_000 + i, " ".join(f"w{i}{w}" for w in items[i].split())) for i in range(12)])
+    docs = many.union(held).toDF("doc_id", "text")
+    found = decontaminate.find_leaks(docs, held.toDF("item_id", "text")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(30_000 + i, 30_000 + i) for i in range(12)}
+    assert min(r.similarity for r in found) > 0.9
+
+
 def test_short_reworded_leaks_equal_a_check_of_every_place(spark):
     items = [" ".join(prose(200 + i, 15 + i)) + "." for i in range(24)]
     texts = []

@@ -99,15 +99,33 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return np.log((counts.sum() / PASSAGE + 1) / (counts + 1)).clip(0.05).astype(np.float32)
 
 
+def bucket_sums(buckets: np.ndarray, block: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that have words, and the sum of the vectors of each one's words,
+    ``block`` naming each word's vector."""
+    order = np.argsort(buckets.astype(np.uint16), kind="stable")  # numpy sorts 16 bits fastest
+    block = block[order]
+    used, first, counts = np.unique(buckets[order], return_index=True, return_counts=True)
+    by_count = np.argsort(-counts, kind="stable")
+    used, first, counts = used[by_count], first[by_count], counts[by_count]
+    sums = np.zeros((len(used), vectors.shape[1]), np.float32)
+    frequent = int(np.count_nonzero(counts >= 64))
+    for i in range(frequent):
+        sums[i] = vectors[block[first[i]:first[i] + counts[i]]].sum(axis=0)
+    for k in range(counts[frequent] if frequent < len(used) else 0):  # the k-th word of all other buckets
+        end = int(np.count_nonzero(counts > k))
+        sums[frequent:end] += vectors[block[first[frequent:end] + k]]
+    return used, sums
+
+
 def latent_basis(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix, each
-    divided by its singular value and with the word weights multiplied in.
-
-    In a first pass every task multiplies its passages with random directions
-    and back, and the sum over all tasks is made orthogonal.  A second pass
-    projects the passages there and sums their products, whose eigenvectors and
-    eigenvalues give the singular vectors and values.  Without the division, what
-    all texts of a language share would outweigh what tells them apart.
+    """The leading right singular vectors of the TF-IDF matrix of all texts' passages,
+    each divided by its singular value and with the word weights multiplied in.
+
+    One pass over the texts is enough: every task multiplies its passages, scaled to
+    equal length, with random directions and back.  Those products and the directions
+    themselves give the Nystrom approximation of the matrix's square, whose
+    eigenvectors and eigenvalues are the singular vectors and squared values.  Without
+    the division, what all texts of a language share would outweigh what tells them apart.
     """
     random = np.random.default_rng(seed).standard_normal((BUCKETS, LATENT)).astype(np.float32)
     random *= weights[:, None]
@@ -119,35 +137,23 @@ def latent_basis(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.nd
                 words = W.split_words(part.column("text"))
                 if not len(words.hashes):
                     continue
-                vectors = normalised(latent_vectors(words, random))
+                vectors = latent_vectors(words, random)
+                vectors /= (vectors ** 2).sum(axis=1, keepdims=True) + 1e-9  # once for each side of the square
                 starts, _, _ = passages(words)
-                block = np.searchsorted(starts, np.arange(len(words.hashes)), "right") - 1
-                buckets = buckets_of(words.hashes)
-                order = np.argsort(buckets, kind="stable")
-                rows, first = np.unique(buckets[order], return_index=True)
-                for a in range(0, len(rows), 4_000):
-                    low, high = first[a], first[a + 4_000] if a + 4_000 < len(rows) else len(order)
-                    part_rows = vectors[block[order[low:high]]]
-                    total[rows[a:a + 4_000]] += np.add.reduceat(part_rows, first[a:a + 4_000] - low, axis=0)
-        yield matrix_rows(total)
-
-    found = summed(texts.select("text").mapInArrow(spread, MATRIX)) * weights[:, None]
-    basis = (np.linalg.qr(found)[0] * weights[:, None]).astype(np.float32)
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((LATENT, LATENT))
-        for batch in batches:
-            for part in W.slices(batch, "text"):
-                words = W.split_words(part.column("text"))
-                if len(words.hashes):
-                    vectors = normalised(latent_vectors(words, basis))
-                    total += vectors.T @ vectors
+                block = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words.hashes)))
+                used, sums = bucket_sums(buckets_of(words.hashes), block, vectors)
+                total[used] += sums
         yield matrix_rows(total)
 
-    squares, turn = np.linalg.eigh(summed(texts.select("text").mapInArrow(products, MATRIX), LATENT))
-    strong = squares > squares.max(initial=0) * 1e-6
-    scale = np.where(strong, 1 / np.sqrt(np.where(strong, squares, 1)), 0)
-    return (basis @ (turn * scale)).astype(np.float32)
+    found = summed(texts.select("text").mapInArrow(spread, MATRIX))
+    squares, turn = np.linalg.eigh(random.T @ found)
+    strong = squares > squares.max(initial=0) * 1e-5  # less is rounding
+    root = found * weights[:, None] @ (turn[:, strong] / np.sqrt(squares[strong]))
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    strong = values ** 2 > values.max(initial=0) ** 2 * 1e-5
+    basis = np.zeros((BUCKETS, LATENT), np.float32)
+    basis[:, :strong.sum()] = vectors[:, strong] / values[strong] * weights[:, None]
+    return basis
 
 
 def word_bits(hashes: np.ndarray, row: np.ndarray, rows: int, lanes: int) -> np.ndarray:
@@ -279,8 +285,7 @@ def search(texts: DataFrame, items: Items, basis: np.ndarray, covered: float, ce
     return texts.select("doc_id", "text").mapInArrow(run, LEAK)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.6, certain: float = 0.8,
-               sample: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.6, certain: float = 0.8) -> DataFrame:
     """Which documents hold which benchmark items.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
@@ -290,15 +295,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.6, cert
     there) and ``similarity`` (the highest cosine, in the latent space, of a passage
     there), one row per row of ``docs`` and item it holds.  An item counts as held from a coverage of
     ``certain`` on, or of ``covered`` if half of its answer is there.  Null and
-    empty texts and items hold and match nothing.  Word weights come from all
-    documents; the latent directions are fitted on about ``sample`` of them,
-    chosen by a hash of the text.
+    empty texts and items hold and match nothing.  Word weights and latent
+    directions come from all documents.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     weights = word_weights(texts)
-    share = min(1.0, sample / max(texts.count(), 1))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))
-    basis = latent_basis(texts.where(chosen), weights)
+    basis = latent_basis(texts, weights)
     known = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")) \
         .where(F.col("text").isNotNull()).distinct()
     blocks = max(1, -(-known.count() // ITEMS_AT_ONCE))
