@@ -91,6 +91,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and remove its shuffle files at once, which nothing reads
+    again.  Otherwise they stay until the JVM happens to collect the query's objects."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 # Folders written by ``materialize`` inside the innermost ``temporary_tables``.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
@@ -110,7 +125,7 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     written = _written.get()
     if written is not None:
         written.append(path)
-    df.write.parquet(path)
+    _write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -145,5 +160,5 @@ def settled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str)
         written.append(path)
     with temporary_tables(spark):
         result = compute()
-        result.write.parquet(path)
+        _write_table(result, path)
     return spark.read.schema(result.schema).parquet(path)
