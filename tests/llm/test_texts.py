@@ -151,6 +151,17 @@ def test_toxicity_on_held_out_documents(spark, sf_mid):
     assert all(0 <= r.score <= 1 for r in scored)
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Texts made up for the test; the toxic ones are the last of many in the order of their ids' hashes.
+    ids = [r.id for r in spark.range(20_200).orderBy(F.xxhash64("id")).collect()]
+    toxic = set(ids[-200:])
+    docs = spark.createDataFrame(pa.table({
+        "doc_id": ids, "text": ["you blorfing snerk" if i in toxic else "a walk by the sea" for i in ids]}))
+    labels = spark.createDataFrame(pa.table({"doc_id": ids, "toxic": [int(i in toxic) for i in ids]}))
+    kept = toxicity.without_toxic(docs, labels).select("doc_id").collect()
+    assert {r.doc_id for r in kept} == set(ids) - toxic
+
+
 def test_digest_index_has_more_buckets_for_more_documents(spark, monkeypatch):
     docs = docs_of(spark, [f"text {i % 300}" for i in range(900)])
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_BUCKET", 10)

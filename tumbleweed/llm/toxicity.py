@@ -28,6 +28,8 @@ SECOND_PERSON = frozenset(
     b"you your yours yourself youre u ur du dich dir dein deine deiner ihr euch euer "
     b"tu te toi ton ta tes vous votre vos usted ustedes ti tus".split())
 NEAR_WORDS = 5
+# Distinct terms that a task counts before it hands them on, which bounds its memory.
+TERMS_AT_ONCE = 200_000
 
 # Digits and signs that stand for letters in disguised words, after lower-casing.
 LOOKALIKES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ013457@$",
@@ -62,13 +64,16 @@ def learn_lexicon(labelled: DataFrame, size: int, least: int) -> dict[bytes, flo
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 seen[toxic].update(terms_of(words_of((text.as_py() or "").encode())))
-        terms = list(seen[1])
-        others = [seen[0][t] for t in terms]
-        terms += (rest := [t for t in seen[0] if t not in seen[1]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.binary()),
-             pa.array([seen[1][t] for t in terms], pa.int64()),
-             pa.array(others + [seen[0][t] for t in rest], pa.int64())],
+                if len(seen[0]) + len(seen[1]) >= TERMS_AT_ONCE:
+                    yield counted(seen)
+                    seen = {0: Counter(), 1: Counter()}
+        yield counted(seen)
+
+    def counted(seen: dict[int, Counter]) -> pa.RecordBatch:
+        terms = list(seen[0].keys() | seen[1].keys())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(terms, pa.binary()), *(pa.array([seen[toxic][t] for t in terms], pa.int64())
+                                             for toxic in (1, 0))],
             ["term", "toxic", "clean"])
 
     totals = labelled.groupBy("toxic").count().collect()
@@ -157,15 +162,14 @@ def fold_of(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4
 
 
-def train(docs: DataFrame, labels: DataFrame, held_out: int | None = 2, sample: int = 20_000,
+def train(docs: DataFrame, labels: DataFrame, held_out: int | None = 2,
           lexicon_size: int = 2_000, least: int = 5) -> ToxicityModel:
-    """Learn from the labelled documents outside the fold ``held_out``.
+    """Learn from all labelled documents outside the fold ``held_out``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
-    (0 or 1; other labels and null ids are left out, and 1 wins over 0).  At
-    most ``sample`` labelled documents are used, chosen by a hash of their id,
-    which bounds the work whatever the size of the corpus.  One fold of them
-    calibrates the scores.  Without labels of both kinds every score is 0.
+    (0 or 1; other labels and null ids are left out, and 1 wins over 0).  A
+    quarter of the labelled documents calibrates the scores, the others fit the
+    trees.  Without labels of both kinds every score is 0.
     """
     known = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -174,12 +178,10 @@ def train(docs: DataFrame, labels: DataFrame, held_out: int | None = 2, sample:
     )
     if held_out is not None:
         known = known.where(fold_of("doc_id") != held_out)
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    labelled = materialize(texts.join(F.broadcast(chosen), "doc_id"), "labelled")
+    labelled = materialize(texts.join(known, "doc_id"), "labelled")
     lexicon = learn_lexicon(labelled, lexicon_size, least)
-    table = materialize(
-        text_features(labelled.select("doc_id", "text", "toxic"), lexicon).coalesce(2), "features")
+    table = materialize(text_features(labelled.select("doc_id", "text", "toxic"), lexicon), "features")
     calibrating = F.xxhash64("doc_id") % 4 == 0
     fitting = table.where(~calibrating)
     if fitting.select("toxic").distinct().count() < 2:
@@ -188,9 +190,11 @@ def train(docs: DataFrame, labels: DataFrame, held_out: int | None = 2, sample:
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(vectors)
     margins = with_margin(trees, table.where(calibrating) if table.where(calibrating).head(1)
                           else table)
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic",
+    # Many texts share a margin; one weighted row stands for all of them.
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic", weightCol="texts",
                                      predictionCol="calibrated").fit(
-        margins.withColumn("toxic", F.col("toxic").cast("double")))
+        margins.groupBy("margin").agg(F.avg("toxic").alias("toxic"),
+                                      F.count("*").cast("double").alias("texts")))
     return ToxicityModel(lexicon, trees, calibration)
 
 
