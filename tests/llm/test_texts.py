@@ -162,6 +162,16 @@ def test_toxicity_learns_from_every_label(spark):
     assert {r.doc_id for r in kept} == set(ids) - toxic
 
 
+def test_toxicity_labels_are_never_broadcast(spark, monkeypatch):
+    docs = docs_of(spark, ["you blorfing snerk", "a walk by the sea"] * 20)  # made up for the test
+    labels = spark.range(40).selectExpr("id doc_id", "int(id % 2 = 0) toxic")
+    plans = {}
+    monkeypatch.setattr(toxicity, "materialize", lambda df, purpose, real=toxicity.materialize: (
+        plans.update({purpose: df._jdf.queryExecution().executedPlan().toString()}), real(df, purpose))[1])
+    toxicity.train(docs, labels)
+    assert "SortMergeJoin" in plans["labelled"] and "Broadcast" not in plans["labelled"]
+
+
 def test_digest_index_has_more_buckets_for_more_documents(spark, monkeypatch):
     docs = docs_of(spark, [f"text {i % 300}" for i in range(900)])
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_BUCKET", 10)

@@ -179,7 +179,8 @@ def train(docs: DataFrame, labels: DataFrame, held_out: int | None = 2,
     if held_out is not None:
         known = known.where(fold_of("doc_id") != held_out)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    labelled = materialize(texts.join(known, "doc_id"), "labelled")
+    # Labels grow with the documents: broadcasting them would pass them all through the driver.
+    labelled = materialize(texts.join(known.hint("merge"), "doc_id"), "labelled")
     lexicon = learn_lexicon(labelled, lexicon_size, least)
     table = materialize(text_features(labelled.select("doc_id", "text", "toxic"), lexicon), "features")
     calibrating = F.xxhash64("doc_id") % 4 == 0
