@@ -333,6 +333,24 @@ def test_words_of_a_single_text_count_among_many_texts(spark):
     assert min(r.similarity for r in found) > 0.9
 
 
+def test_partial_matrices_do_not_grow_with_the_number_of_partitions(spark, monkeypatch):
+    rows, summed = [], decontaminate.summed
+
+    def counted(parts, *args):
+        if len(parts.columns) > 2:
+            rows.append(parts.count())
+        return summed(parts, *args)
+
+    monkeypatch.setattr(decontaminate, "summed", counted)
+    item = " ".join(prose(500, 40)) + "."
+    docs = docs_of(spark, [*(" ".join(prose(501 + i, 100)) for i in range(60)), item])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for partitions in (1, 30):
+        found = decontaminate.find_leaks(docs.repartition(partitions), benchmark).collect()
+        assert [(r.doc_id, r.item_id) for r in found] == [(60, 1)]
+    assert rows[0] == rows[1] > 0
+
+
 def test_short_reworded_leaks_equal_a_check_of_every_place(spark):
     items = [" ".join(prose(200 + i, 15 + i)) + "." for i in range(24)]
     texts = []

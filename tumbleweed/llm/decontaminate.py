@@ -29,6 +29,8 @@ BLOCK = 16
 PASSAGE = 2 * BLOCK
 # Items searched for in one pass over the documents, which bounds what tasks get.
 ITEMS_AT_ONCE = 5_000
+# Words for each partial matrix of up to 16 MB, which keeps their sum's shuffle below the texts' size.
+WORDS_PER_MATRIX = 4_000_000
 
 LEAK = "doc_id long, item_id long, coverage double, answer double, similarity double"
 
@@ -84,8 +86,9 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)
 
 
-def word_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket, over passages' words of all texts."""
+def word_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Inverse document frequency of each bucket, over passages' words of all texts,
+    and how many words there are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS)
         for batch in batches:
@@ -96,7 +99,8 @@ def word_weights(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["row", "n"])
 
     counts = summed(texts.select("text").mapInArrow(run, "row long, n double"))[:, 0]
-    return np.log((counts.sum() / PASSAGE + 1) / (counts + 1)).clip(0.05).astype(np.float32)
+    weights = np.log((counts.sum() / PASSAGE + 1) / (counts + 1)).clip(0.05).astype(np.float32)
+    return weights, int(counts.sum())
 
 
 def bucket_sums(buckets: np.ndarray, block: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +121,7 @@ def bucket_sums(buckets: np.ndarray, block: np.ndarray, vectors: np.ndarray) ->
     return used, sums
 
 
-def latent_basis(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.ndarray:
+def latent_basis(texts: DataFrame, weights: np.ndarray, n_words: int, seed: int = 11) -> np.ndarray:
     """The leading right singular vectors of the TF-IDF matrix of all texts' passages,
     each divided by its singular value and with the word weights multiplied in.
 
@@ -126,6 +130,8 @@ def latent_basis(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.nd
     themselves give the Nystrom approximation of the matrix's square, whose
     eigenvectors and eigenvalues are the singular vectors and squared values.  Without
     the division, what all texts of a language share would outweigh what tells them apart.
+    Many small partitions share a task, so that the tasks' matrices grow with the
+    ``n_words`` words of the texts and not with the number of partitions.
     """
     random = np.random.default_rng(seed).standard_normal((BUCKETS, LATENT)).astype(np.float32)
     random *= weights[:, None]
@@ -145,7 +151,8 @@ def latent_basis(texts: DataFrame, weights: np.ndarray, seed: int = 11) -> np.nd
                 total[used] += sums
         yield matrix_rows(total)
 
-    found = summed(texts.select("text").mapInArrow(spread, MATRIX))
+    tasks = -(-n_words // WORDS_PER_MATRIX)
+    found = summed(texts.select("text").coalesce(max(tasks, 1)).mapInArrow(spread, MATRIX))
     squares, turn = np.linalg.eigh(random.T @ found)
     strong = squares > squares.max(initial=0) * 1e-5  # less is rounding
     root = found * weights[:, None] @ (turn[:, strong] / np.sqrt(squares[strong]))
@@ -299,8 +306,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.6, cert
     directions come from all documents.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    weights = word_weights(texts)
-    basis = latent_basis(texts, weights)
+    weights, n_words = word_weights(texts)
+    basis = latent_basis(texts, weights, n_words)
     known = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")) \
         .where(F.col("text").isNotNull()).distinct()
     blocks = max(1, -(-known.count() // ITEMS_AT_ONCE))
