@@ -98,6 +98,24 @@ def test_click_feed_file_holds_every_parsed_click(spark, odd_dir, scratch_dir):
     assert len(written) == reports.parse_click_lines(spark, odd_dir).count()
 
 
+def test_no_task_reads_all_lines_of_a_single_file(spark, scratch_dir, monkeypatch):
+    from pyspark.sql import DataFrame
+    from pyspark.sql import functions as F
+
+    from tumbleweed.sinks.text import write_lines
+
+    def repartition(*args):
+        raise AssertionError("all lines go to one task")
+
+    monkeypatch.setattr(DataFrame, "repartition", repartition)
+    lines = spark.range(0, 5000, 1, 7).select(F.concat(F.lit("é|,"), "id").alias("line"))
+    for rows in (lines, lines.where("id % 3 = 0"), lines.where("id < 0")):  # each replaces the one before
+        write_lines(rows, f"{scratch_dir}/a b")
+        want = [r.line for r in rows.collect()]
+        assert _text_lines(f"{scratch_dir}/a b") == want
+        assert spark.read.text(f"{scratch_dir}/a b").count() == len(want)
+
+
 def test_edit_totals_job_prints_pairs(spark, odd_dir, scratch_dir):
     totals = jobs.edit_totals_job(spark, odd_dir, scratch_dir)
     expected = reports.edit_totals(spark, odd_dir)

@@ -2,13 +2,19 @@
 
 Lines are rendered with column expressions first (``functions.render``), so
 fields are written verbatim: no header, quoting or escaping.  A single output
-file is one writer task by nature; it is offered because a downstream reader
-expects one file, and the rows are repartitioned (not coalesced) so that the
-work before the write keeps its parallelism.
+file is offered because a downstream reader expects one.  In a shared folder all
+tasks write their own stretch of it.  Other file systems only append to files, so
+there one task writes it; the rows are then repartitioned (not coalesced) so that
+the work before the write keeps its parallelism.
 """
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +30,43 @@ def write_lines(lines: DataFrame, path: str, column: str = "line",
     single writer.
     """
     out = lines.select(column)
-    if files is not None:
+    spark = lines.sparkSession
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    in_folder = files == 1 and system.getUri().getScheme() == "file"
+    if files is not None and not in_folder:
         out = out.repartition(files)
     out.write.mode("overwrite").text(path)
+    if in_folder:
+        _join_files(spark, system.makeQualified(target).toUri().getPath())
+
+
+def _join_files(spark: SparkSession, folder: str) -> None:
+    """Make one file of those that were just written to ``folder``, in their order.
+
+    Each task copies one of them to its place in the whole, so none handles all lines.
+    """
+    parts = sorted(glob.glob(f"{glob.escape(folder)}/part-*"))
+    if len(parts) < 2:
+        return
+    whole = f"{folder}/_whole"
+    open(whole, "xb").close()
+
+    def copy(part: tuple[str, int]) -> None:
+        # Written through: a network folder's cache writes full pages, also over a neighbour's bytes.
+        place = os.open(whole, os.O_WRONLY | os.O_DSYNC)
+        with open(part[0], "rb") as source, open(place, "wb") as out:
+            out.seek(part[1])
+            shutil.copyfileobj(source, out, 8 << 20)
+
+    starts = accumulate(map(os.path.getsize, parts), initial=0)
+    spark.sparkContext.parallelize(list(zip(parts, starts)), len(parts)).foreach(copy)
+    for part in parts:
+        os.remove(part)
+        checksum = f"{folder}/.{os.path.basename(part)}.crc"
+        if os.path.exists(checksum):
+            os.remove(checksum)
+    os.rename(whole, parts[0])
 
 
 def declare_delimited_table(spark: SparkSession, name: str, columns: str, path: str,
